@@ -9,6 +9,7 @@ for local runs and tests; on a cluster the caller supplies its own session.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,14 +54,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory).  There is deliberately no fallback to a machine-local
-    temporary folder: on a cluster such a folder is lost with its executor.
+    directory).  Only a local-mode session, whose one machine is the whole
+    cluster, falls back to a fresh temporary folder; on a cluster a
+    machine-local folder would be lost with its executor, so an unset
+    setting is an error there.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if root:
             spark.sparkContext.setCheckpointDir(root)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own disk is the whole cluster.
+        root = tempfile.mkdtemp(prefix="lotwise-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

@@ -9,6 +9,10 @@ key, sorted within each partition (an external sort that spills), and a
 carrying only the small state of the current group.  No group is ever held
 in memory as a whole, and the output keeps the input's partitioning, so
 later per-group steps need no new shuffle.
+
+Integer columns handed to a fold must hold no nulls: Arrow converts an
+integer column with nulls to floating point in pandas, which would round
+64-bit ids.  Callers fill such columns with sentinels first.
 """
 
 from __future__ import annotations

@@ -175,3 +175,113 @@ def validate_product_records(data_dir):
                     "description": _v(r.description) or None, "unit": _v(r.unit) or "piece"})
     return pd.DataFrame(out, columns=["seq", "op", "product_id", "valid", "reason", "sku", "name", "category",
                                       "description", "unit"])
+
+
+def _posted(data_dir):
+    """Posted ledger from the reference SQL: lots after posting, sales, allocations."""
+    after = run_sql(data_dir, ledger_sql.LOT_STOCK_AFTER_SALES_SQL)
+    lots_raw = _read(data_dir, "purchase_batches").set_index("id")
+    alloc = run_sql(data_dir, ledger_sql.FIFO_ALLOCATIONS_SQL)
+    sales = run_sql(data_dir, ledger_sql.SALE_PROFIT_SQL)
+    lots = {}
+    for r in after.itertuples():
+        b = lots_raw.loc[r.id]
+        cost = b.unit_price_aud * b.exchange_rate + b.shipping_aud * b.exchange_rate / b.quantity \
+            + b.customs_php / b.quantity
+        lots[int(r.id)] = {"product": int(r.product_id), "remaining": int(r.remaining_qty_after),
+                           "key": (b.purchase_date, int(r.id)), "cost": cost}
+    allocs = {}
+    for a in alloc.itertuples():
+        allocs.setdefault(int(a.sale_id), []).append((int(a.batch_id), int(a.units_taken), a.landed_cost_per_unit_php))
+    posted = {int(s.id): {"product": int(s.product_id), "allocs": allocs.get(int(s.id), [])} for s in sales.itertuples()}
+    return lots, posted
+
+
+def _edit_reason(r):
+    pid, d, q, p = _v(r.product_id), _v(r.sale_date), _v(r.quantity_sold), _v(r.sale_price_php)
+    if not pid or not d or not q or not p:
+        return "missing_field"
+    if q < 0:
+        return "bad_quantity"
+    if strict_date(d) is None:
+        return "bad_date"
+    return None
+
+
+def sale_changes(data_dir, ops):
+    """Apply voids and/or edits one by one; returns outcome rows."""
+    products = set(_read(data_dir, "products").id)
+    lots, sales = _posted(data_dir)
+    by_product = {}
+    for lid, lot in lots.items():
+        by_product.setdefault(lot["product"], []).append(lid)
+    for pid in by_product:
+        by_product[pid].sort(key=lambda lid: lots[lid]["key"])
+
+    def open_units(pid):
+        return sum(max(lots[lid]["remaining"], 0) for lid in by_product.get(pid, []) if lots[lid]["remaining"] > 0)
+
+    changes = _read(data_dir, "sale_changes").drop_duplicates("seq").sort_values("seq")
+    out = []
+    for r in changes[changes.op.isin(ops)].itertuples():
+        sid = int(r.sale_seq)
+        sale = sales.get(sid)
+        row = {"seq": r.seq, "op": r.op, "sale_seq": sid}
+        if r.op == "void":
+            if sale is None:
+                row.update(status="rejected", reason="not_found", units=0, cogs=0.0, cogs_after=None)
+            else:
+                for lid, u, _c in sale["allocs"]:
+                    lots[lid]["remaining"] += u
+                row.update(status="voided", reason=None, units=sum(u for _l, u, _c in sale["allocs"]),
+                           cogs=sum(u * c for _l, u, c in sale["allocs"]), cogs_after=None)
+                del sales[sid]
+        else:
+            cur = None if sale is None else sum(u * c for _l, u, c in sale["allocs"])
+            reason = "not_found" if sale is None else _edit_reason(r)
+            if reason is None and _v(r.product_id) not in products:
+                reason = "unknown_product"
+            if reason is None:
+                for lid, u, _c in sale["allocs"]:
+                    lots[lid]["remaining"] += u
+                pid, need = int(r.product_id), int(r.quantity_sold)
+                if open_units(pid) < need:
+                    for lid, u, _c in sale["allocs"]:
+                        lots[lid]["remaining"] -= u
+                    reason = "insufficient_stock"
+                else:
+                    new = []
+                    for lid in by_product.get(pid, []):
+                        if need == 0:
+                            break
+                        if lots[lid]["remaining"] <= 0:
+                            continue
+                        t = min(need, lots[lid]["remaining"])
+                        lots[lid]["remaining"] -= t
+                        need -= t
+                        new.append((lid, t, lots[lid]["cost"]))
+                    sales[sid] = {"product": pid, "allocs": new}
+                    cogs = sum(u * c for _l, u, c in new)
+                    row.update(status="edited", reason=None, cogs=cogs, lots_used=len(new), cogs_after=cogs)
+            if reason is not None:
+                row.update(status="rejected", reason=reason, cogs=None, lots_used=0, cogs_after=cur)
+        out.append(row)
+    return pd.DataFrame(out)
+
+
+def void_sales(data_dir):
+    d = sale_changes(data_dir, ("void",))
+    return pd.DataFrame({"seq": d.seq, "sale_seq": d.sale_seq, "status": d.status, "reason": d.reason,
+                         "units_returned": d.units, "cogs_reversed": d.cogs})
+
+
+def edit_sales(data_dir):
+    d = sale_changes(data_dir, ("edit",))
+    return pd.DataFrame({"seq": d.seq, "sale_seq": d.sale_seq, "status": d.status, "reason": d.reason,
+                         "new_cogs": d.cogs.where(d.status == "edited"), "lots_used": d.lots_used})
+
+
+def apply_sale_changes(data_dir):
+    d = sale_changes(data_dir, ("void", "edit"))
+    return pd.DataFrame({"seq": d.seq, "op": d.op, "sale_seq": d.sale_seq, "status": d.status,
+                         "reason": d.reason, "cogs_after": d.cogs_after})

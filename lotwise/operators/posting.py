@@ -54,6 +54,7 @@ from pyspark.sql.types import (
 
 from lotwise.functions.exprs import landed_cost
 from lotwise.operators.validate import validate_sales
+from lotwise.session import materialize
 from lotwise.sources.ledger import Ledger
 
 KIND_PRODUCT, KIND_LOT, KIND_SALE = 0, 1, 2
@@ -358,13 +359,19 @@ def deplete(lots: DataFrame, allocations: DataFrame, now=None) -> DataFrame:
     )
 
 
-def post_sales(ledger: Ledger, requests: DataFrame, now=None) -> Posting:
+def post_sales(ledger: Ledger, requests: DataFrame, now=None, materialize_fold: bool = False) -> Posting:
     """Validate, admit and allocate raw sale requests against a ledger.
 
     ``requests`` has the layout of the ``sale_requests`` table.  Repeated
-    ``seq`` rows count once.
+    ``seq`` rows count once.  With ``materialize_fold`` the fold's output
+    (one narrow row per request and open lot) is checkpointed once, so the
+    sales, allocations, lots and decisions built from it do not each re-run
+    the shuffle and the fold.  The checkpoint keeps the fold's hash
+    partitioning by product, so the allocation sweep still needs no shuffle.
     """
     validated = validate_sales(requests)
     valid = validated.filter(F.col("valid"))
     folded = admission_stream(ledger.products, ledger.purchase_batches, valid)
+    if materialize_fold:
+        folded = materialize(folded)
     return Posting(ledger=ledger, validated=validated, folded=folded, now=now)

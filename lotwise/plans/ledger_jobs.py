@@ -23,9 +23,13 @@ from lotwise.sources.tables import read_table, write_report, write_table
 
 
 def posting(spark: SparkSession, data_dir: str) -> Posting:
-    """Post every sale request of ``data_dir`` against its opening ledger."""
+    """Post every sale request of ``data_dir`` against its opening ledger.
+
+    The fold's output is materialized once, since nearly every job reads
+    it more than once (sales, allocations, depleted lots).
+    """
     ledger = read_ledger(spark, data_dir)
-    return post_sales(ledger, read_table(spark, data_dir, "sale_requests"))
+    return post_sales(ledger, read_table(spark, data_dir, "sale_requests"), materialize_fold=True)
 
 
 def _profit_rows(spark, data_dir, product_id=None, start=None, end=None, keep=()):

@@ -53,6 +53,9 @@ from pyspark.sql.types import (
 )
 
 from lotwise.functions.exprs import landed_cost
+from lotwise.operators.folds import sorted_fold
+from lotwise.operators.prefix import ROWS_PER_CHUNK, chunk_of, chunked_running_sum
+from lotwise.operators.ranges import bucket_width, overlap_join
 from lotwise.operators.validate import validate_sales
 from lotwise.session import materialize
 from lotwise.sources.ledger import Ledger
@@ -245,26 +248,49 @@ def allocation_sweep(folded: DataFrame) -> DataFrame:
     )
 
 
+_DECIDED_COLS = (
+    "seq", "product_id", "quantity_sold", "accepted", "reason", "available", "lo",
+    "sale_date", "sale_price_php", "delivery_cost_php", "notes", "received_at",
+)
+
+
+def fold_decisions(folded: DataFrame) -> DataFrame:
+    """Request rows of the admission fold in the common decided layout."""
+    return folded.filter(F.col("kind") == KIND_SALE).select(
+        F.col("key").alias("seq"),
+        "product_id",
+        F.col("qty").alias("quantity_sold"),
+        "accepted",
+        "reason",
+        "available",
+        "lo",
+        "sale_date",
+        "sale_price_php",
+        "delivery_cost_php",
+        "notes",
+        "received_at",
+    )
+
+
 @dataclass(frozen=True)
 class Posting:
-    """Result of posting sale requests; every member is a lazy DataFrame."""
+    """Result of posting sale requests; every member is a lazy DataFrame.
+
+    ``decided`` holds one row per valid request: its decision, the units
+    accepted before it on its product's unit line (``lo``, when accepted)
+    and its typed fields.  ``allocation_rows`` holds the allocations.
+    """
 
     ledger: Ledger
     validated: DataFrame
-    folded: DataFrame
+    decided: DataFrame
+    allocation_rows: DataFrame
     now: object = None
 
     @cached_property
     def decisions(self) -> DataFrame:
         """Requests that reached admission: seq, product_id, accepted, reason, available."""
-        return self.folded.filter(F.col("kind") == KIND_SALE).select(
-            F.col("key").alias("seq"),
-            "product_id",
-            F.col("qty").alias("quantity_sold"),
-            "accepted",
-            "reason",
-            "available",
-        )
+        return self.decided.select("seq", "product_id", "quantity_sold", "accepted", "reason", "available")
 
     @cached_property
     def admission(self) -> DataFrame:
@@ -276,16 +302,16 @@ class Posting:
     @cached_property
     def allocations(self) -> DataFrame:
         """One row per (sale_id, batch_id) with units taken and frozen unit cost."""
-        return allocation_sweep(self.folded)
+        return self.allocation_rows
 
     @cached_property
     def sales(self) -> DataFrame:
         """Posted sales in the ledger's ``sales`` layout; id is the request seq."""
-        return self.folded.filter((F.col("kind") == KIND_SALE) & F.col("accepted")).select(
-            F.col("key").alias("id"),
+        return self.decided.filter(F.col("accepted")).select(
+            F.col("seq").alias("id"),
             "product_id",
             "sale_date",
-            F.col("qty").alias("quantity_sold"),
+            "quantity_sold",
             "sale_price_php",
             "delivery_cost_php",
             "notes",
@@ -359,19 +385,200 @@ def deplete(lots: DataFrame, allocations: DataFrame, now=None) -> DataFrame:
     )
 
 
-def post_sales(ledger: Ledger, requests: DataFrame, now=None, materialize_fold: bool = False) -> Posting:
+def _tail_fold(batches):
+    """Accept tail requests in seq order while the product's small remainder covers them."""
+    current = None
+    left = 0
+    for pdf in batches:
+        pids = pdf["product_id"].tolist()
+        qtys = pdf["quantity_sold"].tolist()
+        starts = pdf["a_f"].tolist()
+        accepted = []
+        for pid, q, a_f in zip(pids, qtys, starts):
+            if pid != current:
+                current, left = pid, a_f
+            if q <= left:
+                accepted.append(True)
+                left -= q
+            else:
+                accepted.append(False)
+        yield pd.DataFrame({"seq": pdf["seq"], "tail_accepted": accepted})
+
+
+_TAIL_OUT = StructType([StructField("seq", LongType()), StructField("tail_accepted", BooleanType())])
+
+
+def split_admission(products: DataFrame, lots: DataFrame, valid: DataFrame, rows_per_chunk: int) -> DataFrame:
+    """Admission without holding a product in one task.
+
+    With ``C`` the running total of requested units in seq order and ``S``
+    the product's open units, every request before the first one with
+    ``C > S`` is accepted.  From that first overflow on, the availability
+    ``a_f`` only shrinks, so only requests with ``quantity <= a_f`` can ever
+    be accepted; those few go through a sequential fold, and everything
+    else in the tail is refused.  Running totals are chunked, so a hot
+    product spreads over many tasks.
+    """
+    known = products.select(F.col("id").alias("_known")).distinct()
+    fields = [c for c in _DECIDED_COLS if c not in ("accepted", "reason", "available", "lo")]
+    candidates = valid.join(known, F.col("product_id") == F.col("_known"), "left_semi").select(*fields)
+    unknown = valid.join(known, F.col("product_id") == F.col("_known"), "left_anti").select(
+        *fields,
+        F.lit(False).alias("accepted"),
+        F.lit("unknown_product").alias("reason"),
+        F.lit(None).cast("long").alias("available"),
+        F.lit(None).cast("long").alias("lo"),
+    )
+    stock = open_lots(lots).groupBy(F.col("product_id").alias("_sp")).agg(
+        F.sum("remaining_qty").cast("long").alias("_stock")
+    )
+    chunked = candidates.withColumn("_chunk", chunk_of(candidates, "seq", rows_per_chunk))
+    cum = chunked_running_sum(chunked, "product_id", "_chunk", ["seq"], "quantity_sold", "_cum")
+    cum = cum.join(stock, F.col("product_id") == F.col("_sp"), "left").withColumn(
+        "_stock", F.coalesce("_stock", F.lit(0).cast("long"))
+    ).withColumn("_before", F.col("_cum") - F.col("quantity_sold"))
+    first = cum.filter(F.col("_cum") > F.col("_stock")).groupBy(F.col("product_id").alias("_fp")).agg(
+        F.min_by(F.struct(F.col("seq").alias("s"), F.col("_before").alias("b")), F.col("seq")).alias("_f")
+    )
+    cum = cum.join(first, F.col("product_id") == F.col("_fp"), "left").select(
+        "*", F.col("_f.s").alias("_f_seq"), F.col("_f.b").alias("_f_before")
+    ).drop("_fp", "_f")
+    head = cum.filter(F.col("_f_seq").isNull() | (F.col("seq") < F.col("_f_seq"))).select(
+        *fields,
+        F.lit(True).alias("accepted"),
+        F.lit(None).cast("string").alias("reason"),
+        (F.col("_stock") - F.col("_before")).alias("available"),
+        F.col("_before").alias("lo"),
+    )
+    tail = cum.filter(F.col("seq") >= F.col("_f_seq")).withColumn(
+        "_a_f", F.col("_stock") - F.col("_f_before")
+    )
+    reachable = tail.filter(F.col("quantity_sold") <= F.col("_a_f")).select(
+        "product_id", "seq", "quantity_sold", F.col("_a_f").alias("a_f")
+    )
+    picked = sorted_fold(reachable, ["product_id"], ["seq"], _tail_fold, _TAIL_OUT).filter("tail_accepted")
+    flagged = tail.join(picked.select(F.col("seq").alias("_ps")), F.col("seq") == F.col("_ps"), "left").withColumn(
+        "_acc_q", F.when(F.col("_ps").isNotNull(), F.col("quantity_sold")).otherwise(F.lit(0).cast("long"))
+    )
+    tcum = chunked_running_sum(flagged.drop("_cum"), "product_id", "_chunk", ["seq"], "_acc_q", "_tcum")
+    taken_in_tail = F.col("_tcum") - F.col("_acc_q")
+    accepted = F.col("_ps").isNotNull()
+    tail_rows = tcum.select(
+        *fields,
+        accepted.alias("accepted"),
+        F.when(accepted, F.lit(None).cast("string")).otherwise(F.lit("insufficient_stock")).alias("reason"),
+        (F.col("_a_f") - taken_in_tail).alias("available"),
+        F.when(accepted, F.col("_f_before") + taken_in_tail).alias("lo"),
+    )
+    return head.unionByName(tail_rows).unionByName(unknown)
+
+
+def lot_intervals(lots: DataFrame, rows_per_chunk: int) -> DataFrame:
+    """Open lots on each product's unit line, FIFO order: ``product_id, batch_id, lo, hi, cost``."""
+    open_ = open_lots(lots).withColumn("_day", F.unix_date("purchase_date").cast("long"))
+    chunked = open_.withColumn("_chunk", chunk_of(open_, "_day", rows_per_chunk))
+    cum = chunked_running_sum(chunked, "product_id", "_chunk", ["purchase_date", "id"], "remaining_qty", "_hi")
+    return cum.select(
+        "product_id",
+        F.col("id").alias("batch_id"),
+        (F.col("_hi") - F.col("remaining_qty")).alias("lo"),
+        F.col("_hi").alias("hi"),
+        landed_cost().alias("cost"),
+    )
+
+
+def allocate_intervals(decided: DataFrame, line: DataFrame) -> DataFrame:
+    """Allocations as overlaps of accepted sales with lots on the unit line."""
+    sales = decided.filter(F.col("accepted")).select(
+        "product_id", F.col("seq").alias("sale_id"), "lo", (F.col("lo") + F.col("quantity_sold")).alias("hi")
+    )
+    pairs = overlap_join(sales, line, "product_id", bucket_width(line, "product_id"))
+    return pairs.select(
+        "sale_id",
+        "batch_id",
+        "product_id",
+        F.col("overlap").alias("units_taken"),
+        F.col("cost").alias("landed_cost_per_unit_php"),
+    )
+
+
+def post_sales(
+    ledger: Ledger,
+    requests: DataFrame,
+    now=None,
+    materialize_fold: bool = False,
+    method: str = "auto",
+    rows_per_chunk: int = ROWS_PER_CHUNK,
+    hot_threshold: int | None = None,
+) -> Posting:
     """Validate, admit and allocate raw sale requests against a ledger.
 
-    ``requests`` has the layout of the ``sale_requests`` table.  Repeated
-    ``seq`` rows count once.  With ``materialize_fold`` the fold's output
-    (one narrow row per request and open lot) is checkpointed once, so the
-    sales, allocations, lots and decisions built from it do not each re-run
-    the shuffle and the fold.  The checkpoint keeps the fold's hash
-    partitioning by product, so the allocation sweep still needs no shuffle.
+    ``requests`` has the layout of the ``sale_requests`` table; repeated
+    ``seq`` rows count once.
+
+    Two plans give the same result:
+
+    * ``'fold'``: one shuffle, one ordered fold per product and a boundary
+      sweep.  Fewest shuffles, but each product stays in one task.
+    * ``'split'``: chunked running totals, a sequential fold only over the
+      few requests that could still pass after a product's first overflow,
+      and an interval-overlap join; every product, however hot, spreads
+      over many tasks, at the price of more shuffles.
+
+    ``'auto'`` (the default) counts requests per product and sends products
+    with more than ``hot_threshold`` (default ``rows_per_chunk``) requests
+    through the split plan and all others through the fold; with no hot
+    product it is the fold alone.
+
+    With ``materialize_fold`` the fold's output is checkpointed once, so the
+    outputs built from it do not each recompute it; the split plan's
+    decisions and allocations are always checkpointed.
     """
     validated = validate_sales(requests)
-    valid = validated.filter(F.col("valid"))
-    folded = admission_stream(ledger.products, ledger.purchase_batches, valid)
-    if materialize_fold:
-        folded = materialize(folded)
-    return Posting(ledger=ledger, validated=validated, folded=folded, now=now)
+    valid = validated.filter(F.col("valid")).drop("valid")
+    products, lots = ledger.products, ledger.purchase_batches
+    hot = None
+    if method == "auto":
+        threshold = hot_threshold if hot_threshold is not None else rows_per_chunk
+        # Raw rows suffice for a hotness threshold (retried copies are few),
+        # and counting them needs only a pruned scan and partial aggregation.
+        counts = requests.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+        hot = counts.filter(F.col("_n") > threshold).select(F.col("product_id").alias("_hot"))
+        if hot.isEmpty():
+            method, hot = "fold", None
+        else:
+            method = "hybrid"
+
+    def keep(df: DataFrame, col: str, how: str) -> DataFrame:
+        return df if hot is None else df.join(hot, F.col(col) == F.col("_hot"), how)
+
+    decided_parts, alloc_parts = [], []
+    if method in ("fold", "hybrid"):
+        folded = admission_stream(
+            keep(products, "id", "left_anti"), keep(lots, "product_id", "left_anti"),
+            keep(valid, "product_id", "left_anti"),
+        )
+        if materialize_fold:
+            folded = materialize(folded)
+        decided_parts.append(fold_decisions(folded))
+        alloc_parts.append(allocation_sweep(folded))
+    if method in ("split", "hybrid"):
+        hot_products = keep(products, "id", "left_semi")
+        hot_lots = keep(lots, "product_id", "left_semi")
+        decided = split_admission(hot_products, hot_lots, keep(valid, "product_id", "left_semi"), rows_per_chunk)
+        if method == "hybrid":
+            # Requests naming no product are never hot (their product has no
+            # marker), so they are decided by the fold above.
+            decided = decided.filter(F.col("reason").isNull() | (F.col("reason") != "unknown_product"))
+        # The split plan is many joins deep; its lineage is always cut.
+        decided = materialize(decided)
+        allocations = materialize(allocate_intervals(decided, lot_intervals(hot_lots, rows_per_chunk)))
+        decided_parts.append(decided)
+        alloc_parts.append(allocations)
+    if not decided_parts:
+        raise ValueError(f"unknown posting method {method!r}")
+    decided, allocations = decided_parts[0], alloc_parts[0]
+    for d, a in zip(decided_parts[1:], alloc_parts[1:]):
+        decided = decided.unionByName(d)
+        allocations = allocations.unionByName(a)
+    return Posting(ledger=ledger, validated=validated, decided=decided, allocation_rows=allocations, now=now)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     DoubleType,
@@ -120,28 +121,35 @@ def lot_line(lots: DataFrame) -> DataFrame:
     )
 
 
+STATE_BUCKETS = 256
+
+
 def _admit(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    taken = state.get[0] if state.exists else 0
-    frames = [b for b in batches]
-    pdf = pd.concat(frames, ignore_index=True).sort_values("seq", kind="mergesort")
+    """Admit one bucket of products' requests, in seq order per product.
+
+    State: parallel arrays of product ids and units accepted so far.
+    """
+    taken = dict(zip(*state.get)) if state.exists else {}
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["product_id", "seq"], kind="mergesort")
     decided = []
-    for vreason, known, stock, q in zip(
-        pdf["reason"].tolist(), pdf["known"].tolist(), pdf["open_units"].tolist(), pdf["quantity_sold"].tolist()
+    for pid, vreason, known, stock, q in zip(
+        pdf["product_id"].tolist(), pdf["reason"].tolist(), pdf["known"].tolist(),
+        pdf["open_units"].tolist(), pdf["quantity_sold"].tolist(),
     ):
         if vreason is not None:
             decided.append(("rejected", vreason, None, None))
         elif not known:
             decided.append(("rejected", "unknown_product", None, None))
         else:
-            avail = int(stock) - taken
+            before = taken.get(pid, 0)
+            avail = int(stock) - before
             if q <= avail:
-                decided.append(("accepted", None, avail, taken))
-                taken += int(q)
+                decided.append(("accepted", None, avail, before))
+                taken[pid] = before + int(q)
             else:
                 decided.append(("rejected", "insufficient_stock", avail, None))
     status, reason, available, lo = (list(c) for c in zip(*decided)) if decided else ([], [], [], [])
-    if key[0] is not None:
-        state.update((taken,))
+    state.update((list(taken.keys()), list(taken.values())))
     yield pd.DataFrame(
         {
             "seq": pdf["seq"],
@@ -160,8 +168,13 @@ def _admit(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[
     )
 
 
-def decision_stream(requests: DataFrame, products: DataFrame, lots: DataFrame) -> DataFrame:
-    """Admission decisions for a stream of raw requests, per product in seq order."""
+def decision_stream(requests: DataFrame, products: DataFrame, lots: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
+    """Admission decisions for a stream of raw requests, per product in seq order.
+
+    State is kept per hash bucket of products (``buckets`` groups), each
+    holding its products' accepted units: one Python call per bucket and
+    micro-batch rather than one per product.
+    """
     checked = validate_sales(requests.dropDuplicates(["seq"]), dedupe=False)
     known = products.select(F.col("id").alias("_kid")).distinct()
     stock = lots.filter(F.col("remaining_qty") > 0).groupBy(F.col("product_id").alias("_sp")).agg(
@@ -171,8 +184,9 @@ def decision_stream(requests: DataFrame, products: DataFrame, lots: DataFrame) -
         checked.join(known, F.col("product_id") == F.col("_kid"), "left")
         .join(stock, F.col("product_id") == F.col("_sp"), "left")
         .select(
+            F.pmod(F.xxhash64(F.coalesce("product_id", F.lit(-1).cast("long"))), F.lit(buckets)).alias("bucket"),
             "seq",
-            "product_id",
+            F.coalesce("product_id", F.lit(-1).cast("long")).alias("product_id"),
             F.coalesce("quantity_sold", F.lit(0).cast("long")).alias("quantity_sold"),
             "reason",
             F.col("_kid").isNotNull().alias("known"),
@@ -184,12 +198,11 @@ def decision_stream(requests: DataFrame, products: DataFrame, lots: DataFrame) -
             "received_at",
         )
     )
-    return tagged.groupBy("product_id").applyInPandasWithState(
-        _admit,
-        DECISION_SCHEMA,
-        StructType([StructField("taken", LongType())]),
-        "append",
-        GroupStateTimeout.NoTimeout,
+    state_schema = StructType(
+        [StructField("products", ArrayType(LongType())), StructField("taken", ArrayType(LongType()))]
+    )
+    return tagged.groupBy("bucket").applyInPandasWithState(
+        _admit, DECISION_SCHEMA, state_schema, "append", GroupStateTimeout.NoTimeout
     )
 
 

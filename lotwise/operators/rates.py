@@ -177,22 +177,21 @@ def rate_as_of(rows: DataFrame, ts_col: str, kept: DataFrame) -> DataFrame:
     """Attach to each row the latest kept quote (of one pair) at or before ``ts_col``.
 
     As-of join without a window over the fact side: each quote is valid
-    from its ``fetched_at`` until the next one; validity intervals are cut
-    into UTC days and equi-joined to the rows on the day, and the range
-    predicate picks the one quote in force, so the work spreads by day.
-    Rows after the last quote's day take the last quote, found with a
-    one-row global aggregate.  Adds ``quote_id, quote_rate,
-    quote_fetched_at, quote_age_minutes``.
+    from its ``fetched_at`` until the next one (the last one until the
+    rows' last day); validity intervals are cut into UTC days and
+    equi-joined to the rows on the day, and the range predicate picks the
+    one quote in force, so the work spreads by day.  Adds ``quote_id,
+    quote_rate, quote_fetched_at, quote_age_minutes``.
     """
+    last_day = rows.agg(F.max(utc_date(ts_col))).first()[0]
     valid = quote_validity(kept)
+    until_day = F.coalesce(utc_date("valid_until"), F.lit(last_day).cast("date"), utc_date("fetched_at"))
     days = valid.select(
         F.col("id").alias("_qid"),
         F.col("fetched_at").alias("_qts"),
         F.col("rate").alias("_qrate"),
         F.col("valid_until").alias("_quntil"),
-        F.explode(
-            F.sequence(utc_date("fetched_at"), utc_date(F.coalesce("valid_until", "fetched_at")))
-        ).alias("_qday"),
+        F.explode(F.sequence(utc_date("fetched_at"), F.greatest(utc_date("fetched_at"), until_day))).alias("_qday"),
     )
     ts = F.col(ts_col)
     in_force = (
@@ -200,25 +199,11 @@ def rate_as_of(rows: DataFrame, ts_col: str, kept: DataFrame) -> DataFrame:
         & (F.col("_qts") <= ts)
         & (F.col("_quntil").isNull() | (ts < F.col("_quntil")))
     )
-    # Exactly one row: the last kept quote, for rows on later days.
-    last = kept.agg(
-        F.max_by(F.struct("id", "fetched_at", "rate"), F.struct("fetched_at", "id")).alias("_last")
-    ).select(
-        F.lit(1).alias("_one"),
-        F.col("_last.id").alias("_lid"),
-        F.col("_last.fetched_at").alias("_lts"),
-        F.col("_last.rate").alias("_lrate"),
-    )
-    keyed = rows.withColumn("_day", utc_date(ts_col)).withColumn("_one", F.lit(1))
-    matched = keyed.join(days, in_force, "left").join(F.broadcast(last), "_one", "left")
-    after_last = F.col("_qid").isNull() & F.col("_lts").isNotNull() & (F.col("_day") > utc_date("_lts"))
-    qid = F.when(after_last, F.col("_lid")).otherwise(F.col("_qid"))
-    qts = F.when(after_last, F.col("_lts")).otherwise(F.col("_qts"))
-    qrate = F.when(after_last, F.col("_lrate")).otherwise(F.col("_qrate"))
+    matched = rows.withColumn("_day", utc_date(ts_col)).join(days, in_force, "left")
     return matched.select(
         *rows.columns,
-        qid.alias("quote_id"),
-        qrate.alias("quote_rate"),
-        qts.alias("quote_fetched_at"),
-        minutes_between(ts, qts).alias("quote_age_minutes"),
+        F.col("_qid").alias("quote_id"),
+        F.col("_qrate").alias("quote_rate"),
+        F.col("_qts").alias("quote_fetched_at"),
+        minutes_between(ts, F.col("_qts")).alias("quote_age_minutes"),
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lotwise.operators import catalogue as C
 from lotwise.operators import lot_changes as LC
 from lotwise.operators import quality as Q
+from lotwise.operators.replay import replay_changes
 from lotwise.operators.validate import distinct_records, validate_lots, validate_products
 from lotwise.plans.ledger_jobs import posting
 from lotwise.sources.tables import read_table, write_table
@@ -119,3 +120,19 @@ def availability_check(spark: SparkSession, data_dir: str) -> DataFrame:
         available.alias("available"),
         (F.col("quantity_sold").isNotNull() & (available >= F.col("quantity_sold"))).alias("enough"),
     )
+
+
+def replay_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lot, sale and sale-change record replayed together in arrival order.
+
+    Catalogue records settle first (they depend on nothing else); added
+    products exist from their add's ``seq``.  Returns one outcome row per
+    distinct record of ``lot_changes``, ``sale_requests`` and
+    ``sale_changes``.
+    """
+    t = {n: read_table(spark, data_dir, n) for n in (
+        "products", "purchase_batches", "product_changes", "lot_changes", "sale_requests", "sale_changes")}
+    return replay_changes(
+        t["products"], t["purchase_batches"], t["product_changes"], t["lot_changes"], t["sale_requests"],
+        t["sale_changes"],
+    )

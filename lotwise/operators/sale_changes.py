@@ -28,7 +28,7 @@ from __future__ import annotations
 import bisect
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -42,6 +42,7 @@ from pyspark.sql.types import (
 from lotwise.functions.exprs import empty_to_null, landed_cost, strict_date
 from lotwise.operators.folds import sorted_fold
 from lotwise.operators.graph import connected_components
+from lotwise.operators.prefix import chunk_of, chunked_running_sum
 from lotwise.operators.validate import distinct_records, sale_reason
 
 K_PRODUCT, K_LOT, K_ALLOC, K_SALE, K_CHANGE = 0, 1, 2, 3, 4
@@ -276,13 +277,14 @@ def apply_sale_changes(
         F.col("pid").alias("product_id"), F.coalesce("_open", F.lit(0)).cast("long").alias("qty")
     )
     demand = movable.groupBy(F.col("product_id").alias("_dp")).agg(F.sum("quantity_sold").alias("_demand"))
-    fifo = Window.partitionBy("product_id").orderBy("purchase_date", "id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    demanded = open_lots.join(demand, F.col("product_id") == F.col("_dp"))
+    # Running totals in chunks of purchase days, so a product with very
+    # many lots is not one task.
+    demanded = demanded.withColumn("_day", F.unix_date("purchase_date").cast("long"))
+    demanded = demanded.withColumn("_chunk", chunk_of(demanded, "_day"))
     prefix = (
-        open_lots.join(demand, F.col("product_id") == F.col("_dp"))
-        .withColumn("_start", F.sum("remaining_qty").over(fifo) - F.col("remaining_qty"))
-        .filter(F.col("_start") < F.col("_demand"))
+        chunked_running_sum(demanded, "product_id", "_chunk", ["purchase_date", "id"], "remaining_qty", "_end")
+        .filter(F.col("_end") - F.col("remaining_qty") < F.col("_demand"))
         .select("id")
     )
     referenced = affected_allocs.select(F.col("batch_id").alias("id"))

@@ -19,7 +19,7 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
@@ -34,7 +34,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from lotwise.functions.exprs import landed_cost
+from lotwise.operators.posting import lot_intervals
+from lotwise.operators.prefix import ROWS_PER_CHUNK
 from lotwise.operators.ranges import bucket_width, overlap_join
 from lotwise.operators.validate import validate_sales
 from lotwise.sources.schemas import SALES
@@ -105,20 +106,13 @@ def validation_stream(requests: DataFrame, valid_sink: str, quarantine_sink: str
     return checked.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
 
 
-def lot_line(lots: DataFrame) -> DataFrame:
-    """Opening open lots on each product's unit line: ``product_id, lot_id, lo, hi, cost``."""
-    fifo = Window.partitionBy("product_id").orderBy("purchase_date", "id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    open_ = lots.filter(F.col("remaining_qty") > 0)
-    hi = F.sum("remaining_qty").over(fifo)
-    return open_.select(
-        "product_id",
-        F.col("id").alias("lot_id"),
-        (hi - F.col("remaining_qty")).alias("lo"),
-        hi.alias("hi"),
-        landed_cost().alias("cost"),
-    )
+def lot_line(lots: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Opening open lots on each product's unit line: ``product_id, batch_id, lo, hi, cost``.
+
+    Built with chunked running totals, so a product with very many lots
+    still spreads over many tasks.
+    """
+    return lot_intervals(lots, rows_per_chunk)
 
 
 STATE_BUCKETS = 256
@@ -211,7 +205,7 @@ def allocate_batch(decisions: DataFrame, line: DataFrame, widths: DataFrame) ->
     accepted = decisions.filter(F.col("status") == "accepted").select(
         "product_id", F.col("seq").alias("sale_id"), "lo", (F.col("lo") + F.col("quantity_sold")).alias("hi")
     )
-    pairs = overlap_join(accepted, line.withColumnRenamed("lot_id", "batch_id"), "product_id", widths)
+    pairs = overlap_join(accepted, line, "product_id", widths)
     return pairs.select(
         "sale_id",
         "batch_id",

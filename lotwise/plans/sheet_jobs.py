@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.exprs import landed_cost
 from lotwise.operators import sheet_import as SI
 from lotwise.operators import sheets as SH
+from lotwise.session import materialize
 from lotwise.sources.ledger import read_ledger, write_ledger
 from lotwise.sources.tables import read_table, write_table
 
@@ -36,7 +37,8 @@ class SheetImport:
 
     @cached_property
     def rows(self) -> DataFrame:
-        return SH.normalize_rows(self.parsed)
+        # Typed rows feed every later step several times; cut here once.
+        return materialize(SH.normalize_rows(self.parsed))
 
     @cached_property
     def filled(self) -> DataFrame:
@@ -64,7 +66,7 @@ class SheetImport:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return SI.resolve_products(self.importable, self.catalogue)
+        return materialize(SI.resolve_products(self.importable, self.catalogue))
 
     @cached_property
     def lots(self) -> DataFrame:

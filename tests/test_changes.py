@@ -44,6 +44,7 @@ def test_update_can_take_a_sku_freed_earlier(spark):
 
     from lotwise.operators import catalogue as C
 
+    # Two products and five update records, made up for the test.
     t = dt.datetime(2024, 1, 1)
     products = spark.createDataFrame(
         [(1, "A", "One", None, None, "piece", True, t, t), (2, "B", "Two", None, None, "piece", True, t, t)],

@@ -50,6 +50,7 @@ def _quotes(spark, rows):
 
 
 def test_sixty_minute_rule_worked_example(spark):
+    # Quotes and lookup times made up for the test.
     day = dt.datetime(2024, 5, 1)
     q = _quotes(spark, [
         ("AUD/PHP", 1, day.replace(hour=10), 38.0),
@@ -71,6 +72,7 @@ def test_sixty_minute_rule_worked_example(spark):
 
 
 def test_just_under_an_hour_is_dropped_and_later_days_see_last_quote(spark):
+    # Quotes made up for the test.
     t0 = dt.datetime(2024, 5, 1, 10)
     q = _quotes(spark, [
         ("AUD/PHP", 1, t0, 38.0),

@@ -7,7 +7,7 @@ find their sales.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotwise.operators import catalogue as C
@@ -16,6 +16,7 @@ from lotwise.operators import quality as Q
 from lotwise.operators.replay import replay_changes
 from lotwise.operators.validate import distinct_records, validate_lots, validate_products
 from lotwise.plans.ledger_jobs import posting
+from lotwise.session import materialize
 from lotwise.sources.tables import read_table, write_table
 
 
@@ -136,3 +137,90 @@ def replay_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
         t["products"], t["purchase_batches"], t["product_changes"], t["lot_changes"], t["sale_requests"],
         t["sale_changes"],
     )
+
+
+def apply_catalogue_and_write(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Apply product adds, updates and archives; write the products and the rejects.
+
+    Added products take ids above the catalogue's highest, in arrival order,
+    with ``created_at`` = the record's arrival; updates replace the five
+    editable fields (last success wins) and archives clear ``is_active``,
+    both moving ``updated_at``.  Returns every record's outcome.
+    """
+    products = read_table(spark, data_dir, "products")
+    changes = read_table(spark, data_dir, "product_changes")
+    high = products.agg(F.max("id")).first()[0] or 0
+    adds = C.add_products(products, changes)
+    added = adds.filter(F.col("status") == "added").withColumn(
+        "id", (F.lit(high) + F.row_number().over(Window.orderBy("seq"))).cast("long")
+    )
+    new_rows = added.select(
+        "id", "sku", "name", "category", "description", "unit", F.lit(True).alias("is_active"),
+        F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"),
+    )
+    updates = C.apply_updates(products, changes).filter(F.col("status") == "updated")
+    arrival = changes.select(F.col("seq").alias("_us"), F.col("received_at").alias("_uat"))
+    last_update = updates.join(arrival, F.col("seq") == F.col("_us")).groupBy(F.col("product_id").alias("_up")).agg(
+        F.max_by(F.struct("sku", "name", "category", "description", "unit", F.col("_uat").alias("at")), "seq")
+        .alias("_u")
+    )
+    archives = C.archive_products(products, changes).filter(F.col("status") == "archived").select(
+        F.col("product_id").alias("_ap"), F.col("received_at").alias("_aat")
+    )
+    current = (
+        products.join(last_update, F.col("id") == F.col("_up"), "left")
+        .join(archives, F.col("id") == F.col("_ap"), "left")
+        .select(
+            "id",
+            F.coalesce("_u.sku", "sku").alias("sku"),
+            F.when(F.col("_up").isNotNull(), F.col("_u.name")).otherwise(F.col("name")).alias("name"),
+            F.when(F.col("_up").isNotNull(), F.col("_u.category")).otherwise(F.col("category")).alias("category"),
+            F.when(F.col("_up").isNotNull(), F.col("_u.description")).otherwise(F.col("description"))
+            .alias("description"),
+            F.when(F.col("_up").isNotNull(), F.col("_u.unit")).otherwise(F.col("unit")).alias("unit"),
+            (F.col("is_active") & F.col("_ap").isNull()).alias("is_active"),
+            "created_at",
+            F.greatest("updated_at", "_u.at", "_aat").alias("updated_at"),
+        )
+    )
+    write_table(current.unionByName(new_rows), out_dir, "products")
+    outcomes = (
+        adds.select("seq", F.lit("add").alias("op"), F.lit(None).cast("long").alias("product_id"), "status", "reason")
+        .unionByName(updates.select("seq", F.lit("update").alias("op"), "product_id", "status", "reason"))
+        .unionByName(C.apply_updates(products, changes).filter(F.col("status") == "rejected")
+                     .select("seq", F.lit("update").alias("op"), "product_id", "status", "reason"))
+        .unionByName(C.archive_products(products, changes)
+                     .select("seq", F.lit("archive").alias("op"), "product_id", "status", "reason"))
+    )
+    write_table(outcomes.filter(F.col("status") == "rejected"), out_dir, "product_rejects")
+    return outcomes
+
+
+def apply_lot_changes_and_write(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Post sales, apply lot records in order, write the lots and the rejects.
+
+    A lot whose last applied record is an add or update takes that record's
+    fields with ``remaining_qty`` reset to its quantity and ``updated_at``
+    at the record's arrival; a deleted lot is dropped; other lots keep
+    their posted state.  Returns every record's outcome.
+    """
+    p = posting(spark, data_dir)
+    raw = read_table(spark, data_dir, "lot_changes")
+    outcomes = materialize(LC.apply_lot_changes(p.lots, p.allocations, p.ledger.products, raw))
+    records = validate_lots(raw)
+    applied = outcomes.filter(F.col("status") == "applied").select("seq", "lot_id", "op")
+    last = applied.groupBy(F.col("lot_id").alias("_lid")).agg(F.max_by(F.struct("seq", "op"), "seq").alias("_last"))
+    final = last.join(records.drop("op", "lot_id"), F.col("_last.seq") == F.col("seq"))
+    replaced = final.filter(F.col("_last.op") != "delete").select(
+        F.col("_lid").alias("id"), "product_id", "purchase_date", "quantity",
+        F.col("quantity").alias("remaining_qty"), "unit_price_aud", "exchange_rate", "shipping_aud",
+        "customs_php", "notes", F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"),
+    )
+    untouched = p.lots.join(last, F.col("id") == F.col("_lid"), "left_anti")
+    kept_created = p.lots.select(F.col("id").alias("_cid"), F.col("created_at").alias("_cat"))
+    replaced = replaced.join(kept_created, F.col("id") == F.col("_cid"), "left").withColumn(
+        "created_at", F.coalesce("_cat", "created_at")
+    ).drop("_cid", "_cat")
+    write_table(untouched.unionByName(replaced), out_dir, "purchase_batches")
+    write_table(outcomes.filter(F.col("status") == "rejected").drop("exists_after"), out_dir, "lot_rejects")
+    return outcomes.drop("exists_after")

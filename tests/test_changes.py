@@ -68,3 +68,30 @@ def test_update_can_take_a_sku_freed_earlier(spark):
     assert (got[12].status, got[12].sku, got[12].category, got[12].unit) == ("updated", "A", "Cat", "box")
     assert (got[13].reason, got[13].sku) == ("missing_field", "C")
     assert (got[14].reason, got[14].sku) == ("not_found", None)
+
+
+def test_catalogue_and_lot_writers(spark, small_dir, tmp_path):
+    import pandas as pd
+
+    out = str(tmp_path / "catalogue")
+    outcomes = J.apply_catalogue_and_write(spark, small_dir, out).toPandas()
+    products = pd.read_parquet(f"{out}/products.parquet")
+    before = pd.read_parquet(f"{small_dir}/products.parquet")
+    added = (outcomes.op == "add") & (outcomes.status == "added")
+    assert len(products) == len(before) + added.sum()
+    assert products.id.is_unique and products.sku.notna().all()
+    archived = outcomes[(outcomes.op == "archive") & (outcomes.status == "archived")].product_id
+    assert not products.set_index("id").loc[archived.tolist()].is_active.any()
+
+    out = str(tmp_path / "lots")
+    lot_outcomes = J.apply_lot_changes_and_write(spark, small_dir, out).toPandas()
+    lots = pd.read_parquet(f"{out}/purchase_batches.parquet")
+    assert lots.id.is_unique
+    final = lot_outcomes.sort_values("seq").drop_duplicates("lot_id", keep="last").set_index("lot_id")
+    present = set(lots.id)
+    for lot_id, row in final.iterrows():
+        if row.remaining_qty is not None and not pd.isna(row.remaining_qty):
+            assert lot_id in present
+            assert lots.set_index("id").loc[lot_id].remaining_qty == row.remaining_qty
+        else:
+            assert lot_id not in present

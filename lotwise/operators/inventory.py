@@ -224,3 +224,26 @@ def cost_conservation(after: DataFrame) -> DataFrame:
     return agg.withColumn(
         "difference", F.col("opening_value") - F.col("cogs") - F.col("closing_value")
     )
+
+
+# Age bands of open stock, in days since purchase: upper bounds, inclusive.
+AGE_BANDS = ((30, "0-30"), (90, "31-90"), (180, "91-180"), (365, "181-365"))
+OLDEST_BAND = "over-365"
+
+
+def stock_aging(lots: DataFrame, as_of) -> DataFrame:
+    """Open units and value per product and age band of their lots on ``as_of``.
+
+    Slow stock shows up as units in the older bands; value is at frozen
+    landed cost.
+    """
+    age = F.datediff(F.lit(as_of).cast("date"), F.col("purchase_date"))
+    band = F.lit(OLDEST_BAND)
+    for upper, label in reversed(AGE_BANDS):
+        band = F.when(age <= upper, F.lit(label)).otherwise(band)
+    open_ = lots.filter(F.col("remaining_qty") > 0)
+    return open_.groupBy("product_id", band.alias("age_band")).agg(
+        F.count(F.lit(1)).alias("open_lots"),
+        F.sum("remaining_qty").alias("units"),
+        F.sum(F.col("remaining_qty") * landed_cost()).alias("value_php"),
+    )

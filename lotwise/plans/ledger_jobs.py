@@ -311,3 +311,15 @@ def backdated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         keep=("received_at",),
     )
     return rep.backdated_sales(rows)
+
+
+def stock_aging(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Open stock per product by lot age band after posting.
+
+    ``as_of`` defaults to the latest purchase date in the lots, so the
+    report is reproducible for a given data folder.
+    """
+    p = posting(spark, data_dir)
+    if as_of is None:
+        as_of = p.ledger.purchase_batches.agg(F.max("purchase_date")).first()[0]
+    return inv.stock_aging(p.lots, as_of)

@@ -342,3 +342,18 @@ SELECT seq,
        CASE WHEN coalesce(quantity_sold, 0) <> 0 AND coalesce(sale_price_php, 0) <> 0
             THEN quantity_sold * sale_price_php - delivery_cost_php END AS net_after_delivery
 FROM v"""
+
+STOCK_AGING_SQL = _POSTING + """,
+as_of_day AS (SELECT max(purchase_date) AS d FROM purchase_batches),
+aged AS (
+    SELECT a.product_id, a.remaining_after, a.cost,
+           CASE WHEN date_diff('day', a.purchase_date, as_of_day.d) <= 30 THEN '0-30'
+                WHEN date_diff('day', a.purchase_date, as_of_day.d) <= 90 THEN '31-90'
+                WHEN date_diff('day', a.purchase_date, as_of_day.d) <= 180 THEN '91-180'
+                WHEN date_diff('day', a.purchase_date, as_of_day.d) <= 365 THEN '181-365'
+                ELSE 'over-365' END AS age_band
+    FROM after a, as_of_day WHERE a.remaining_after > 0
+)
+SELECT product_id, age_band, count(*) AS open_lots, sum(remaining_after)::BIGINT AS units,
+       sum(remaining_after * cost) AS value_php
+FROM aged GROUP BY product_id, age_band"""

@@ -37,6 +37,7 @@ CASES = [
     (J.avg_revenue_per_sale, S.AVG_REVENUE_PER_SALE_SQL, None, False),
     (J.dashboard_kpis, S.DASHBOARD_KPIS_SQL, None, False),
     (J.backdated_sales, S.BACKDATED_SALES_SQL, ["lag_days"], False),
+    (J.stock_aging, S.STOCK_AGING_SQL, ["product_id", "age_band"], False),
 ]
 
 

@@ -17,7 +17,7 @@ edit; the sale requests themselves stream through.
 
 from __future__ import annotations
 
-import bisect
+import heapq
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -55,50 +55,66 @@ def _replay_fold(batches):
     st = None
 
     def fresh():
-        return {"exists_from": {}, "lots": {}, "order": {}, "sales": {}}
+        # lots: id -> product, day, remaining, cost, allocs; heap: per product,
+        # (day, id) of lots that may hold units (checked when popped);
+        # open: per product, units in lots with remaining > 0.
+        return {"exists_from": {}, "lots": {}, "heap": {}, "open": {}, "sales": {}}
 
     def known(pid, seq):
         start = st["exists_from"].get(pid)
         return start is not None and start < seq
 
-    def open_units(pid):
-        return sum(st["lots"][lid]["remaining"] for _d, lid in st["order"].get(pid, [])
-                   if st["lots"][lid]["remaining"] > 0)
+    def add_open(lot, delta_before, delta_after):
+        st["open"][lot["product"]] = st["open"].get(lot["product"], 0) - max(delta_before, 0) + max(delta_after, 0)
 
-    def place(lid, pid, day):
-        st["order"].setdefault(pid, [])
-        bisect.insort(st["order"][pid], (day, lid))
+    def place(lid):
+        lot = st["lots"][lid]
+        add_open(lot, 0, lot["remaining"])
+        heapq.heappush(st["heap"].setdefault(lot["product"], []), (lot["day"], lid))
 
     def unplace(lid):
         lot = st["lots"][lid]
-        st["order"][lot["product"]].remove((lot["day"], lid))
+        add_open(lot, lot["remaining"], 0)
+
+    def open_units(pid):
+        return st["open"].get(pid, 0)
 
     def allocate(pid, need):
+        heap = st["heap"].get(pid, [])
         allocs = []
-        for _day, lid in st["order"].get(pid, []):
-            if need == 0:
-                break
-            lot = st["lots"][lid]
-            if lot["remaining"] <= 0:
+        while need > 0 and heap:
+            day, lid = heap[0]
+            lot = st["lots"].get(lid)
+            if lot is None or lot["product"] != pid or lot["day"] != day or lot["remaining"] <= 0:
+                heapq.heappop(heap)
                 continue
             units = min(need, lot["remaining"])
             lot["remaining"] -= units
             lot["allocs"] += 1
+            st["open"][pid] -= units
             allocs.append((lid, units, lot["cost"]))
             need -= units
+            if lot["remaining"] <= 0:
+                heapq.heappop(heap)
         return allocs
 
     def release(allocs):
         for lid, units, _c in allocs:
             lot = st["lots"][lid]
+            before = lot["remaining"]
             lot["remaining"] += units
             lot["allocs"] -= 1
+            add_open(lot, before, lot["remaining"])
+            if before <= 0 < lot["remaining"]:
+                heapq.heappush(st["heap"].setdefault(lot["product"], []), (lot["day"], lid))
 
     def retake(allocs):
         for lid, units, _c in allocs:
             lot = st["lots"][lid]
+            before = lot["remaining"]
             lot["remaining"] -= units
             lot["allocs"] += 1
+            add_open(lot, before, lot["remaining"])
 
     rows = []
     for pdf in batches:
@@ -114,7 +130,7 @@ def _replay_fold(batches):
                 lid, pid = cols["target"][i], cols["product_id"][i]
                 st["lots"][lid] = {"product": pid, "day": cols["day"][i], "remaining": cols["qty"][i],
                                    "cost": cols["cost"][i], "allocs": 0}
-                place(lid, pid, cols["day"][i])
+                place(lid)
                 continue
             source, op, target = cols["source"][i], cols["op"][i], cols["target"][i]
             pid, qty, vreason = cols["product_id"][i], cols["qty"][i], cols["vreason"][i]
@@ -129,14 +145,14 @@ def _replay_fold(batches):
                     if reason is None:
                         st["lots"][target] = {"product": pid, "day": cols["day"][i], "remaining": qty,
                                               "cost": cols["cost"][i], "allocs": 0}
-                        place(target, pid, cols["day"][i])
+                        place(target)
                 elif op == "update":
                     reason = "not_found" if lot is None else ("locked" if lot["allocs"] > 0 else None)
                     reason = reason or vreason or (None if known(pid, seq) else "unknown_product")
                     if reason is None:
                         unplace(target)
                         lot.update(product=pid, day=cols["day"][i], remaining=qty, cost=cols["cost"][i])
-                        place(target, pid, cols["day"][i])
+                        place(target)
                 elif op == "delete":
                     reason = "not_found" if lot is None else ("locked" if lot["allocs"] > 0 else None)
                     if reason is None:

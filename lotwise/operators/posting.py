@@ -82,11 +82,6 @@ _FOLD_OUT = StructType(
 )
 
 
-def with_landed_cost(lots: DataFrame) -> DataFrame:
-    """Add ``landed_cost_per_unit_php`` to a lots DataFrame."""
-    return lots.withColumn("landed_cost_per_unit_php", landed_cost())
-
-
 def open_lots(lots: DataFrame) -> DataFrame:
     """Lots with units left (``remaining_qty > 0``)."""
     return lots.filter(F.col("remaining_qty") > 0)

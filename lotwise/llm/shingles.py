@@ -64,12 +64,8 @@ def _word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return words, np.searchsorted(starts, bounds)
 
 
-def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """For each text its distinct ``width``-word shingles as sorted 64-bit hashes.
-
-    A text with fewer words gives its whole word sequence as one shingle; a
-    null, empty or blank text gives none.
-    """
+def word_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of texts: their bytes, where each text begins in them, word hashes, and each text's first word."""
     texts = texts.cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
@@ -78,16 +74,23 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1)
         last = min(last, len(texts))
-        yield from _block_sets(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], width)
+        block, bounds = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+        words, firsts = _word_hashes(block, bounds) if len(block) else (np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64))
+        yield block, bounds, words, firsts
         first = last
 
 
-def _block_sets(data: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:
-    none = np.zeros(0, np.uint64)
-    if not len(data):
-        yield from (none for _ in range(len(bounds) - 1))
-        return
-    words, firsts = _word_hashes(data, bounds)
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """For each text its distinct ``width``-word shingles as sorted 64-bit hashes.
+
+    A text with fewer words gives its whole word sequence as one shingle; a
+    null, empty or blank text gives none.
+    """
+    for _, _, words, firsts in word_blocks(texts):
+        yield from _block_sets(words, firsts, width)
+
+
+def _block_sets(words: np.ndarray, firsts: np.ndarray, width: int) -> Iterator[np.ndarray]:
     n = max(0, len(words) - width + 1)
     rolled = words[:n].copy()
     for k in range(1, width):
@@ -103,4 +106,4 @@ def _block_sets(data: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[np
                 h = mix(np.asarray(h * _BASE + w, np.uint64))
             yield np.atleast_1d(h)
         else:
-            yield none
+            yield np.zeros(0, np.uint64)

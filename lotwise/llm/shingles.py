@@ -101,9 +101,9 @@ def _block_sets(words: np.ndarray, firsts: np.ndarray, width: int) -> Iterator[n
             s = np.sort(rolled[a : b - width + 1])
             yield s[np.concatenate(([True], s[1:] != s[:-1]))]
         elif b > a:
-            h = np.uint64(b - a)
-            for w in words[a:b]:
-                h = mix(np.asarray(h * _BASE + w, np.uint64))
-            yield np.atleast_1d(h)
+            whole = np.array([b - a], np.uint64)
+            for k in range(a, b):
+                whole = mix(whole * _BASE + words[k])
+            yield whole
         else:
             yield np.zeros(0, np.uint64)

@@ -5,16 +5,24 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotwise.llm.decontamination import find_benchmark_items
 from lotwise.llm.length_buckets import bucket_batches
 from lotwise.llm.near_duplicates import near_duplicate_groups
+from lotwise.llm.packing import pack_documents
 from lotwise.llm.pseudonyms import replace_personal_values
 from lotwise.llm.quality import score_quality
+from lotwise.llm.slot_sharding import edit_slot_map, place_in_shards, save_slot_map, sized
+from lotwise.llm.storage import stored
 from lotwise.llm.token_counts import count_tokens
+from lotwise.llm.top_scores import integer_vectors, top_scores
+from lotwise.session import new_location
 from lotwise.sources.tables import table_path
 
 OVER_LIMIT = 4096
+SHARDS = 16
+RANKS, RANKS_END = "byte_bpe_50k.tiktoken", 50256
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -61,3 +69,24 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, learnt from the labelled ones."""
     return score_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as packed token sequences of fixed length."""
+    return pack_documents(table(spark, data_dir, "documents"), tokenizer_file(RANKS), end_id=RANKS_END)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal bytes, by way of a stored slot map."""
+    records = stored(sized(table(spark, data_dir, "documents")), "sized")
+    slot_map = save_slot_map(edit_slot_map(records, SHARDS), new_location(spark, "slot-maps"))
+    return place_in_shards(records, slot_map).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", F.col("version").alias("map_version"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth one."""
+    vectors = integer_vectors(table(spark, data_dir, "embeddings"))
+    return top_scores(vectors, vectors.where("vec_id % 50 = 0"), k=5)

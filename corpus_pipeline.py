@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm.decontamination import find_benchmark_items
+from lotwise.llm.id_filter import without_ids
 from lotwise.llm.jobs import PIECE_MODEL, pseudonym_key, table, tokenizer_file
 from lotwise.llm.length_buckets import bucket_batches
 from lotwise.llm.near_duplicates import near_duplicate_groups
@@ -32,7 +33,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each near-duplicate group; of repeated rows, one for each text."""
-    kept = without(docs, near_duplicate_groups(docs).where("not kept"))
+    kept = without_ids(docs, near_duplicate_groups(docs).where("not kept"))
     repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
     if repeated.isEmpty():
         return kept
@@ -42,7 +43,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return without(docs, find_benchmark_items(docs, table(spark, sf_dir, "benchmark")))
+    return without_ids(docs, find_benchmark_items(docs, table(spark, sf_dir, "benchmark")))
 
 
 def hide_personal_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,11 +66,6 @@ STAGES = [
 ]
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` whose ``doc_id`` is not among ``rejected``."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-
-
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over ``documents``; each reads what the one before it has written."""
     docs = table(spark, sf_dir, "documents")

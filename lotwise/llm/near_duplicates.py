@@ -34,12 +34,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.components import component_labels
+from lotwise.llm.id_filter import id_test
 from lotwise.llm.shingles import mix, shingle_sets
 from lotwise.llm.storage import stored
 
 CIRCLE_BITS = 20
 BANDS, ROWS = 32, 5
-FILTER_BITS = 26
 PART_SHINGLES = 4_000_000
 """Shingles of one part of a bucket: 32 MB of sets."""
 
@@ -92,28 +92,14 @@ def _signer(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 
 
 def sets_of(texts: DataFrame, members: DataFrame, width: int) -> DataFrame:
-    """``member, shingles`` for the documents among ``members``, and few others.
-
-    A bitmap of fixed size tells where each text is read whether it can be
-    needed, so texts are not shuffled.  If members outgrow the bitmap, more
-    of the other documents pass it; a join drops them.
-    """
-    place = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << FILTER_BITS))
-    bits = members.select(place("member").alias("place")).groupBy(F.shiftright("place", 15).alias("block"))
-    bitmap = np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8)
-    for block, found in bits.agg(F.bitmap_construct_agg(F.col("place").bitwiseAND(0x7FFF))).collect():
-        bitmap[block] = np.frombuffer(found, np.uint8)
-    sent = texts.sparkSession.sparkContext.broadcast(bitmap.ravel())
+    """``member, shingles`` for the documents among ``members``, and perhaps a few others; texts are not shuffled."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column(2).to_numpy()
-            batch = batch.filter(pa.array((sent.value[at >> 3] >> (at & 7)).astype(np.uint8) & 1 == 1))
             found = [s.tobytes() for s in shingle_sets(batch.column(1), width)]
             yield pa.record_batch([batch.column(0), pa.array(found, pa.binary())], names=["member", "shingles"])
 
-    placed = texts.where("doc_id is not null").select("doc_id", "text", place("doc_id").alias("place"))
-    return placed.mapInArrow(sets, "member long, shingles binary")
+    return texts.where(id_test(members.select("member"))("doc_id")).mapInArrow(sets, "member long, shingles binary")
 
 
 def links_within(members: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:

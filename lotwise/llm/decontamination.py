@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.llm.storage import text_rows
+
 CHARS_PER_EDIT = 16
 BLOCK_CHARS = 4_000_000
 """Items are searched in blocks of about this many characters, one pass over the documents each."""
@@ -108,7 +110,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, block_chars
     spark = documents.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where("text is not null").distinct()
     blocks = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars))
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("text <> ''")
+    rows = text_rows(documents).where("text <> ''")
     found = []
     for block in range(blocks):
         name = uuid.uuid4().hex

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,25 +12,33 @@ from lotwise.llm.storage import stored
 FILTER_BITS = 26
 
 
-def id_test(ids: DataFrame) -> Callable[[str], Column]:
-    """A test of an id column: true for all in the one column of ``ids``, rarely for others, false for null.
+class IdBitmap:
+    """The ids in the one column of a table, as a broadcast bitmap of 8 MB whatever their number.
 
-    The ids go into a bitmap of 8 MB, whatever their number.  If they outgrow
-    it, more other ids pass; exact steps after the test drop them.
+    All ids of the table pass its test, and few others do.  If the ids outgrow
+    the bitmap, more others pass; exact steps after the test drop them.
     """
-    place = lambda c: F.pmod(F.xxhash64(F.col(c).cast("long")), F.lit(1 << FILTER_BITS))
-    bits = ids.where(F.col(ids.columns[0]).isNotNull()).select(place(ids.columns[0]).alias("place")).groupBy(F.shiftright("place", 15).alias("block"))
-    bitmap = np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8)
-    for block, found in bits.agg(F.bitmap_construct_agg(F.col("place").bitwiseAND(0x7FFF))).collect():
-        bitmap[block] = np.frombuffer(found, np.uint8)
-    sent = ids.sparkSession.sparkContext.broadcast(bitmap.ravel())
 
-    @F.arrow_udf("boolean")
-    def holds(places: pa.Array) -> pa.Array:
-        at = places.to_numpy(zero_copy_only=False)
-        return pa.array((sent.value[at >> 3] >> (at & 7)).astype(np.uint8) & 1 == 1)
+    def __init__(self, ids: DataFrame):
+        name = ids.columns[0]
+        places = ids.where(F.col(name).isNotNull()).select(self.place(name))
+        blocks = places.groupBy(F.shiftright("place", 15).alias("block")).agg(F.bitmap_construct_agg(F.col("place").bitwiseAND(0x7FFF)))
+        bitmap = np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8)
+        for block, found in blocks.collect():
+            bitmap[block] = np.frombuffer(found, np.uint8)
+        self.bitmap = ids.sparkSession.sparkContext.broadcast(bitmap.ravel())
+
+    @staticmethod
+    def place(name: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(name).cast("long")), F.lit(1 << FILTER_BITS)).alias("place")
+
+    def holds(self, places: np.ndarray) -> np.ndarray:
+        return (self.bitmap.value[places >> 3] >> (places & 7)) & 1 == 1
 
-    return lambda c: holds(place(c)) & F.col(c).isNotNull()
+    def test(self, name: str) -> Column:
+        """The test as a column; false for null."""
+        holds = F.arrow_udf(lambda places: pa.array(self.holds(places.to_numpy(zero_copy_only=False))), "boolean")
+        return holds(self.place(name)) & F.col(name).isNotNull()
 
 
 def without_ids(documents: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -42,7 +48,7 @@ def without_ids(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     compared exactly, and those passed by chance are few.
     """
     rejected = stored(rejected.select("doc_id").distinct(), "rejected")
-    test = id_test(rejected)
+    test = IdBitmap(rejected).test
     by_chance = stored(documents.select("doc_id").where(test("doc_id")).distinct().join(rejected, "doc_id", "left_anti"), "by-chance")
     spared = documents.where(test("doc_id")).join(by_chance, "doc_id", "left_semi").select(documents.columns)
     return documents.where(~test("doc_id")).unionByName(spared)

@@ -34,9 +34,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.components import component_labels
-from lotwise.llm.id_filter import id_test
+from lotwise.llm.id_filter import IdBitmap
 from lotwise.llm.shingles import mix, shingle_sets
-from lotwise.llm.storage import stored
+from lotwise.llm.storage import stored, text_rows
 
 CIRCLE_BITS = 20
 BANDS, ROWS = 32, 5
@@ -93,13 +93,16 @@ def _signer(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 
 def sets_of(texts: DataFrame, members: DataFrame, width: int) -> DataFrame:
     """``member, shingles`` for the documents among ``members``, and perhaps a few others; texts are not shuffled."""
+    wanted = IdBitmap(members.select("member"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(wanted.holds(batch.column(2).to_numpy())))
             found = [s.tobytes() for s in shingle_sets(batch.column(1), width)]
             yield pa.record_batch([batch.column(0), pa.array(found, pa.binary())], names=["member", "shingles"])
 
-    return texts.where(id_test(members.select("member"))("doc_id")).mapInArrow(sets, "member long, shingles binary")
+    rows = texts.where("doc_id is not null").select("doc_id", "text", wanted.place("doc_id"))
+    return rows.mapInArrow(sets, "member long, shingles binary")
 
 
 def links_within(members: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -178,7 +181,7 @@ def near_duplicate_groups(
     row without ``doc_id`` joins the component of documents with an equal set
     and is kept only if there is none.  Other columns are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = text_rows(documents)
     signed = stored(
         texts.mapInArrow(_signer(width), "doc_id long, n_shingles long, digest binary, bands array<long>"), "signatures"
     )

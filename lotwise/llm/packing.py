@@ -20,7 +20,8 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from lotwise.llm.storage import text_rows
 
 LENGTH = 2048
 WINDOW_TOKENS = 2_000_000
@@ -135,7 +136,7 @@ def pack_documents(documents: DataFrame, rank_file: str, end_id: int, length: in
                     waiting, held = [], 0
         yield from rows(full + [[waiting[k] for k in s] for s in best_fit([len(p[2]) for p in waiting], length)])
 
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = text_rows(documents)
     return rows.mapInArrow(pack, PACKED)
 
 

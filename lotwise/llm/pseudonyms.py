@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.llm.storage import limit_batches
+
 ROUNDS = 10
 _FIRST_DAY, _DAYS = date(1900, 1, 1).toordinal(), 270 * 271
 _ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
@@ -185,6 +187,7 @@ def replace_personal_values(documents: DataFrame, key: bytes) -> DataFrame:
         found = [(None, 0) if t is None else pseudonymise(t, key) for t in texts]
         return pd.DataFrame(found, columns=["text", "n_replaced"])
 
+    limit_batches(documents.sparkSession)
     # Texts that cannot hold a value do not leave the JVM.
     columns = [c for c in documents.columns if c != "n_replaced"]
     changed = documents.select(*columns, replace(F.when(F.col("text").rlike(MAY_HOLD), F.col("text"))).alias("_new"))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.shingles import mix, word_blocks
-from lotwise.llm.storage import stored
+from lotwise.llm.storage import stored, text_rows
 
 FEATURES = 300
 RIDGE = 1e-3
@@ -86,7 +86,7 @@ def document_statistics(documents: DataFrame) -> DataFrame:
             ends = pa.array(np.arange(0, found.size + 1, len(STATISTICS), dtype=np.int32))
             yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(ends, pa.array(found.ravel()))], names=["doc_id", "stats"])
 
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = text_rows(documents)
     return rows.mapInArrow(measure, "doc_id long, stats array<double>")
 
 

@@ -1,8 +1,9 @@
-"""Intermediate tables in the shared checkpoint folder."""
+"""How operators read texts and keep intermediate tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotwise.session import new_location
 
@@ -16,3 +17,21 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_location(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in batches of 4 MB, unless the session has a limit of its own.
+
+    Otherwise a batch has ten thousand rows, however long their texts are.
+    """
+    if BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(BATCH_SETTING, "4m")
+
+
+def text_rows(documents: DataFrame) -> DataFrame:
+    """``doc_id`` as long and ``text`` as string, read in batches of limited size."""
+    limit_batches(documents.sparkSession)
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

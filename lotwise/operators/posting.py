@@ -448,7 +448,12 @@ def split_admission(products: DataFrame, lots: DataFrame, valid: DataFrame, rows
     tail = cum.filter(F.col("seq") >= F.col("_f_seq")).withColumn(
         "_a_f", F.col("_stock") - F.col("_f_before")
     )
-    reachable = tail.filter(F.col("quantity_sold") <= F.col("_a_f")).select(
+    # Stock only falls from here, so of each size only the first
+    # floor(units left / size) requests can still pass.
+    same_size = Window.partitionBy("product_id", "quantity_sold").orderBy("seq")
+    reachable = tail.withColumn("_nth", F.row_number().over(same_size)).filter(
+        F.col("_nth") * F.col("quantity_sold") <= F.col("_a_f")
+    ).select(
         "product_id", "seq", "quantity_sold", F.col("_a_f").alias("a_f")
     )
     picked = sorted_fold(reachable, ["product_id"], ["seq"], _tail_fold, _TAIL_OUT).filter("tail_accepted")
@@ -561,10 +566,6 @@ def post_sales(
         hot_products = keep(products, "id", "left_semi")
         hot_lots = keep(lots, "product_id", "left_semi")
         decided = split_admission(hot_products, hot_lots, keep(valid, "product_id", "left_semi"), rows_per_chunk)
-        if method == "hybrid":
-            # Requests naming no product are never hot (their product has no
-            # marker), so they are decided by the fold above.
-            decided = decided.filter(F.col("reason").isNull() | (F.col("reason") != "unknown_product"))
         # The split plan is many joins deep; its lineage is always cut.
         decided = materialize(decided)
         allocations = materialize(allocate_intervals(decided, lot_intervals(hot_lots, rows_per_chunk)))

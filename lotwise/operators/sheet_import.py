@@ -59,6 +59,8 @@ def greedy_creators(free: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         pending = materialize(rest)
     else:
         raise RuntimeError("product resolution did not settle")
+    if not chosen_parts:
+        return pending
     out = chosen_parts[0]
     for part in chosen_parts[1:]:
         out = out.unionByName(part)

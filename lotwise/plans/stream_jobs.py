@@ -83,14 +83,9 @@ def stream_product_totals(
 def product_totals(spark: SparkSession, data_dir: str, totals_sink: str) -> DataFrame:
     """Final totals: the latest complete totals batch joined to opening stock."""
     schema = "product_id long, units_sold long, revenue double, cogs double, delivery_costs double"
-    try:
-        written = spark.read.parquet(totals_sink)
-        latest = written.agg(F.max("batch").alias("_b"))
-        totals = written.join(latest, F.col("batch") == F.col("_b")).select(
-            "product_id", "units_sold", "revenue", "cogs", "delivery_costs"
-        )
-    except Exception:
-        totals = spark.createDataFrame([], schema)
+    written = read_sink(spark, totals_sink, f"{schema}, batch int")
+    latest = written.agg(F.max("batch").alias("_b"))
+    totals = written.join(latest, F.col("batch") == F.col("_b")).drop("batch", "_b")
     lots = read_table(spark, data_dir, "purchase_batches")
     stock = lots.groupBy(F.col("product_id").alias("_lp")).agg(
         F.coalesce(F.sum(F.when(F.col("remaining_qty") > 0, F.col("remaining_qty"))), F.lit(0)).alias("_open")

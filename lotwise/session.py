@@ -76,9 +76,20 @@ def checkpoint_root(spark: SparkSession) -> str:
             "(for example an object-store or HDFS path) before running jobs "
             "that cut lineage"
         )
+    remove_at_exit(spark, spark.sparkContext.getCheckpointDir())
     return root
 
 
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have the session's checkpoint folder removed when its JVM ends.
+
+    Spark makes that folder anew for every session, below the shared one, so
+    it holds nothing but this session's intermediate tables.
+    """
+    at = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    at.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).deleteOnExit(at)
+
+
 def new_location(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for one materialised table."""
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex}")

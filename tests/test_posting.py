@@ -154,3 +154,16 @@ def test_laws_hold(spark, small_dir):
         for i in range(len(avail) - 1):
             step = grp.quantity_sold.iloc[i] if grp.accepted.iloc[i] else 0
             assert avail[i + 1] == avail[i] - step
+
+
+def test_busy_unknown_product_keeps_every_request(spark, small_dir):
+    """Requests for an id outside the catalogue are refused, however many there are."""
+    from lotwise.sources.ledger import read_ledger
+
+    requests = read_table(spark, small_dir, "sale_requests").limit(0)
+    row = dict(product_id=987654321, sale_date="2024-01-01", quantity_sold=1, sale_price_php=1.0)
+    made = spark.createDataFrame([{"seq": k, **row} for k in range(9)] + [{"seq": 9, **row, "product_id": 1}], "seq long, product_id long, sale_date string, quantity_sold long, sale_price_php double")
+    p = post_sales(read_ledger(spark, small_dir), requests.unionByName(made, allowMissingColumns=True), hot_threshold=2)
+    decided = {r.seq: r.reason for r in p.decided.collect()}
+    assert set(decided) == set(range(10))
+    assert {decided[k] for k in range(9)} == {"unknown_product"}

@@ -128,3 +128,14 @@ def test_catalogue_sku_beats_name(spark):
     assert res[3] == ("sku", 7)
     assert res[2] == ("name", 3)
     assert res[4] == ("name", 3)
+
+
+def test_rows_that_all_match_the_catalogue_create_nothing(spark):
+    from lotwise.operators.sheet_import import resolve_products
+
+    rows = "sheet_id string, row_no long, uploaded_at timestamp, sku string, name string"
+    at = dt.datetime(2024, 1, 1)
+    catalogue = spark.createDataFrame([(5, "A-1", "Lamp")], "id long, sku string, name string")
+    got = resolve_products(spark.createDataFrame([("s", 1, at, "A-1", "x"), ("s", 2, at, "B-1", "Lamp")], rows), catalogue)
+    assert [(r.row_no, r.matched_by, r.product_id) for r in got.orderBy("row_no").collect()] == [(1, "sku", 5), (2, "name", 5)]
+    assert resolve_products(spark.createDataFrame([], rows), catalogue).collect() == []

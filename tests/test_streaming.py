@@ -97,3 +97,16 @@ def test_stream_sheet_import_equals_batch(spark, request, tmp_path, which):
     got = S.stream_sheet_import(spark, data, str(tmp_path / "work"), max_files_per_trigger=1).toPandas()
     want = SJ.import_sheets(spark, src).toPandas()
     assert_same_rows(got, want, key=["sheet_id"])
+
+
+def test_streamed_folder_is_read_by_uri(spark, small_dir, tmp_path):
+    from lotwise.sources.tables import read_table
+    from lotwise.streaming.common import run_until_caught_up, stream_table
+
+    table = read_table(spark, small_dir, "rate_payloads")
+    table.repartition(3).write.parquet(str(tmp_path / "data" / "rate_payloads.parquet"))
+    for folder, out in ((tmp_path / "data", "folder"), (small_dir, "file")):
+        rows = stream_table(spark, f"file://{folder}", "rate_payloads")
+        writer = rows.writeStream.option("checkpointLocation", str(tmp_path / out / "state")).trigger(availableNow=True)
+        run_until_caught_up(writer.start(str(tmp_path / out / "rows")))
+        assert spark.read.parquet(str(tmp_path / out / "rows")).count() == table.count()

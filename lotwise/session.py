@@ -76,23 +76,29 @@ def checkpoint_root(spark: SparkSession) -> str:
             "(for example an object-store or HDFS path) before running jobs "
             "that cut lineage"
         )
-    remove_at_exit(spark, spark.sparkContext.getCheckpointDir())
     return root
 
 
-def remove_at_exit(spark: SparkSession, folder: str) -> None:
-    """Have the session's checkpoint folder removed when its JVM ends.
+_own_folders: dict[str, str] = {}
 
-    Spark makes that folder anew for every session, below the shared one, so
-    it holds nothing but this session's intermediate tables.
-    """
+
+def _remove_at_exit(spark: SparkSession, folder: str, make: bool = False) -> None:
+    """Have ``folder``, which this library makes, removed when the session's JVM ends."""
     at = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    at.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).deleteOnExit(at)
+    files = at.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if make:
+        files.mkdirs(at)
+    files.deleteOnExit(at)
 
 
 def new_location(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the checkpoint root for one materialised table."""
-    return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex}")
+    """A fresh place for one table, in a folder of this session's own under the checkpoint root."""
+    root = checkpoint_root(spark)
+    if root not in _own_folders:
+        folder = os.path.join(root, f"lotwise-{uuid.uuid4().hex}")
+        _remove_at_exit(spark, folder, make=True)
+        _own_folders[root] = folder
+    return os.path.join(_own_folders[root], f"{label}-{uuid.uuid4().hex}")
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -102,5 +108,10 @@ def materialize(df: DataFrame) -> DataFrame:
     a lost executor recomputes from the checkpoint rather than from the
     first round.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    cut = df.checkpoint(eager=True)
+    written = cut._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
+    if written.isDefined():
+        _remove_at_exit(spark, written.get())
+    return cut

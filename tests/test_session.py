@@ -18,4 +18,5 @@ def test_checkpoints_are_removed_at_the_end(tmp_path):
     (tmp_path / "shared" / "other").write_text("not ours")
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     subprocess.run([sys.executable, "-c", MAKE_TABLES, str(tmp_path / "shared")], check=True, cwd=root, timeout=300)
-    assert os.listdir(tmp_path / "shared") == ["other"]
+    left = [name for _, _, names in os.walk(tmp_path / "shared") for name in names]
+    assert left == ["other"]

@@ -68,9 +68,7 @@ def parse_sheet_lines(lines: DataFrame) -> DataFrame:
 def sheet_line_counts(lines: DataFrame) -> DataFrame:
     """Non-blank lines per sheet; ``empty`` flags sheets with under two."""
     distinct = lines.dropDuplicates(["sheet_id", "line_no"])
-    counts = distinct.filter(utrim("line") != "").groupBy("sheet_id").agg(
-        F.count(F.lit(1)).alias("nonblank_lines")
-    )
+    counts = distinct.groupBy("sheet_id").agg(F.count_if(utrim("line") != "").alias("nonblank_lines"))
     return counts.withColumn("empty", F.col("nonblank_lines") < 2)
 
 

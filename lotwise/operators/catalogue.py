@@ -1,19 +1,21 @@
 """Catalogue maintenance from product change records: add, update, archive.
 
 Records are applied in arrival order (``seq``), each seeing the ones before
-it.  Adds and archives need no loop: an add succeeds exactly when it is
-valid and the earliest valid add of a SKU the catalogue does not hold, and
-an archive exactly when it is the earliest archive of an active product.
-Updates can free a SKU for a later update, so they are settled in rounds
-(see ``apply_updates``).
+it.  On their own, adds and archives need no loop: an add succeeds exactly
+when it is valid and the earliest valid add of a SKU the catalogue does not
+hold, and an archive exactly when it is the earliest archive of an active
+product.  Updates can free a SKU for a later record, so claims on SKUs are
+settled in rounds (see ``apply_records``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.operators.validate import validate_products
+from lotwise.operators.validate import distinct_records, validate_products
 from lotwise.session import materialize
 
 
@@ -83,160 +85,115 @@ def archive_products(catalogue: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def apply_updates(catalogue: DataFrame, changes: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Outcome of each update record, each seeing the updates before it.
-
-    Static rejections come first: 'missing_field' (blank SKU or name),
-    'not_found' (not an active product).  The rest are settled in rounds.
-    An update only needs three things settled: its product's current SKU,
-    who owns its new SKU, and nothing earlier that could change either.  So
-    a pending update is decided in a round when no earlier pending update
-    touches its product, has the same new SKU, or belongs to the product
-    that currently owns that SKU.  Updates decided in one round never
-    interfere, every round decides at least the earliest pending update,
-    and lineage is cut between rounds.
+def _settle_skus(catalogue: DataFrame, claims: DataFrame) -> DataFrame:
+    """Which of the ``claims`` (``seq, actor, sku``) on a SKU succeed: ``seq, taken``.
 
-    Returns ``seq, product_id, status, reason, sku, name, category,
-    description, unit`` -- the product's fields after the record.
+    An actor is a product, or an add record.  A claim succeeds unless another
+    actor holds the SKU at that moment; the actor then gives up the one it had.
+    So a claim can be settled once no earlier open claim is by the same actor,
+    for the same SKU, by the actor that holds this SKU now, or for the SKU
+    that its own actor would give up.  Every round
+    settles at least the earliest open claim, and mostly almost all.  Only
+    products that claim a SKU or hold a claimed one take part.
     """
-    ups = _trimmed(changes, "update")
-    active = catalogue.filter("is_active").select(F.col("id").alias("_aid"))
-    checked = ups.join(active, F.col("product_id") == F.col("_aid"), "left")
-    static_reason = F.when(~F.col("valid") & (F.col("reason") == "missing_field"), F.lit("missing_field")).when(
-        F.col("_aid").isNull(), F.lit("not_found")
-    )
-    checked = checked.withColumn("_static", static_reason)
-
-    state = materialize(
-        catalogue.select(
-            F.col("id").alias("pid"), F.col("sku").alias("cur_sku"), "name", "category", "description", "unit"
-        )
-    )
-    pending = materialize(
-        checked.filter(F.col("_static").isNull()).select(
-            "seq", "product_id", "sku", "name", "category", "description", "unit"
-        )
+    claims = materialize(claims)
+    held = catalogue.select(_actor("id").alias("actor"), "sku")
+    held = materialize(
+        held.join(claims.select("sku").distinct(), "sku", "left_semi")
+        .unionByName(held.join(claims.select("actor").distinct(), "actor", "left_semi"))
+        .distinct()
     )
-    decided_parts = []
-    for _ in range(max_rounds):
-        if pending.isEmpty():
-            break
-        owners = state.select(F.col("pid").alias("_owner"), F.col("cur_sku").alias("_owned"))
-        with_owner = pending.join(owners, F.col("sku") == F.col("_owned"), "left")
-        # Earliest pending seq per product, per new SKU.
-        first_by_product = pending.groupBy(F.col("product_id").alias("_p")).agg(F.min("seq").alias("_first_p"))
-        first_by_sku = pending.groupBy(F.col("sku").alias("_s")).agg(F.min("seq").alias("_first_s"))
-        flagged = (
-            with_owner.join(first_by_product, F.col("product_id") == F.col("_p"))
-            .join(first_by_sku, F.col("sku") == F.col("_s"))
-            .join(
-                first_by_product.select(F.col("_p").alias("_op"), F.col("_first_p").alias("_first_owner")),
-                F.col("_owner") == F.col("_op"),
-                "left",
-            )
+    waiting, settled = claims, []
+    while not waiting.isEmpty():
+        by_actor = waiting.groupBy("actor").agg(F.min("seq").alias("first_by_actor"))
+        by_sku = waiting.groupBy("sku").agg(F.min("seq").alias("first_by_sku"))
+        holders = held.join(by_actor, "actor", "left").select(
+            "sku", F.col("actor").alias("holder"), F.col("first_by_actor").alias("first_by_holder")
         )
-        ready = (
-            (F.col("seq") == F.col("_first_p"))
-            & (F.col("seq") == F.col("_first_s"))
-            & (
-                F.col("_first_owner").isNull()
-                | (F.col("_owner") == F.col("product_id"))
-                | (F.col("seq") < F.col("_first_owner"))
+        given_up = held.join(by_sku, "sku").select("actor", F.col("first_by_sku").alias("first_for_given_up"))
+        ready = (F.col("seq") == F.col("first_by_actor")) & (F.col("seq") == F.col("first_by_sku"))
+        ready &= F.coalesce((F.col("holder") == F.col("actor")) | (F.col("seq") < F.col("first_by_holder")), F.lit(True))
+        ready &= F.coalesce(F.col("seq") <= F.col("first_for_given_up"), F.lit(True))
+        judged = materialize(
+            waiting.join(by_actor, "actor").join(by_sku, "sku").join(holders, "sku", "left").join(given_up, "actor", "left").select(
+                "seq", "actor", "sku", ready.alias("ready"), F.coalesce(F.col("holder") != F.col("actor"), F.lit(False)).alias("taken")
             )
         )
-        flagged = materialize(flagged.withColumn("_ready", ready))
-        now = flagged.filter("_ready").select(
-            "seq",
-            "product_id",
-            "sku",
-            "name",
-            "category",
-            "description",
-            "unit",
-            F.when(F.col("_owner").isNull() | (F.col("_owner") == F.col("product_id")), F.lit(None).cast("string"))
-            .otherwise(F.lit("sku_exists"))
-            .alias("reason"),
-        )
-        decided_parts.append(now)
-        applied = now.filter(F.col("reason").isNull()).select(
-            F.col("product_id").alias("_up"),
-            F.col("sku").alias("_sku"),
-            F.col("name").alias("_name"),
-            F.col("category").alias("_cat"),
-            F.col("description").alias("_desc"),
-            F.col("unit").alias("_unit"),
-        )
-        state = materialize(
-            state.join(applied, F.col("pid") == F.col("_up"), "left").select(
-                "pid",
-                F.coalesce("_sku", "cur_sku").alias("cur_sku"),
-                F.when(F.col("_up").isNotNull(), F.col("_name")).otherwise(F.col("name")).alias("name"),
-                F.when(F.col("_up").isNotNull(), F.col("_cat")).otherwise(F.col("category")).alias("category"),
-                F.when(F.col("_up").isNotNull(), F.col("_desc")).otherwise(F.col("description")).alias("description"),
-                F.when(F.col("_up").isNotNull(), F.col("_unit")).otherwise(F.col("unit")).alias("unit"),
-            )
-        )
-        pending = materialize(flagged.filter(~F.col("_ready")).select(*pending.columns))
-    else:
-        raise RuntimeError("catalogue updates did not settle")
-
-    decided = decided_parts[0] if decided_parts else None
-    for part in decided_parts[1:]:
-        decided = decided.unionByName(part)
-    # Fields after each decided record: a rejected record leaves the fields
-    # as they stood; those are the fields after the last earlier success.
-    return _fields_after(catalogue, checked, decided)
-
-
-def _fields_after(catalogue: DataFrame, checked: DataFrame, decided: DataFrame | None) -> DataFrame:
-    """Attach to every update record the product's fields after it."""
-    base = catalogue.select(
-        F.col("id").alias("_bid"),
-        F.struct(
-            F.col("sku").alias("sku"),
-            F.col("name").alias("name"),
-            F.col("category").alias("category"),
-            F.col("description").alias("description"),
-            F.col("unit").alias("unit"),
-        ).alias("_base"),
+        now = judged.where("ready")
+        settled.append(now.select("seq", "taken"))
+        if len(settled) == 20:
+            # Long chains of records take many rounds; their plans must not add up.
+            settled = [materialize(reduce(DataFrame.unionByName, settled))]
+        moved = now.where("not taken").select("actor", "sku")
+        held = materialize(held.join(moved, "actor", "left_anti").unionByName(moved))
+        waiting = judged.where("not ready").select("seq", "actor", "sku")
+    return reduce(DataFrame.unionByName, settled, claims.select("seq", F.lit(False).alias("taken")).limit(0))
+
+
+def _actor(product_id: str) -> Column:
+    return F.concat(F.lit("product "), F.col(product_id).cast("string"))
+
+
+FIELDS = ("sku", "name", "category", "description", "unit")
+
+
+def apply_records(catalogue: DataFrame, changes: DataFrame) -> DataFrame:
+    """Outcome of every catalogue record, each seeing all earlier ones, whatever their kind.
+
+    Reasons, in this order: 'bad_op' (neither add, update nor archive),
+    'missing_field' (blank SKU or name), 'not_found' (no active product of
+    ``catalogue``) and 'sku_exists' (another product holds the SKU then).
+    Archived products keep their SKU.
+
+    Returns ``seq, op, product_id, status ('applied' or 'rejected'), reason,
+    sku, name, category, description, unit, is_active, received_at``: the
+    fields, after the record, of the product added or else of the one that
+    ``product_id`` names; null if there is none.
+    """
+    base = catalogue.select(F.col("id").alias("product_id"), F.struct(*FIELDS).alias("base"), F.col("is_active").alias("was_active"))
+    archived = changes.where("op = 'archive'").groupBy("product_id").agg(F.min("seq").alias("archived_at"))
+    records = distinct_records(validate_products(changes)).withColumn("fields", F.struct(*FIELDS)).drop("valid", *FIELDS[1:])
+    records = records.join(base, "product_id", "left").join(archived, "product_id", "left")
+    # An archive succeeds if it is the first one of an active product, so it needs no rounds.
+    active = F.coalesce(F.col("was_active") & (F.col("archived_at").isNull() | (F.col("seq") <= F.col("archived_at"))), F.lit(False))
+    early = F.when(F.col("reason").isin("bad_op", "missing_field"), F.col("reason")).when((F.col("op") != "add") & ~active, F.lit("not_found"))
+    records = materialize(records.withColumn("early", early))
+    actor = F.when(F.col("op") == "add", F.concat(F.lit("add "), F.col("seq").cast("string"))).otherwise(_actor("product_id"))
+    claims = records.where("early is null and op <> 'archive'").select("seq", actor.alias("actor"), "sku")
+    judged = records.join(_settle_skus(catalogue, claims), "seq", "left").withColumn(
+        "reason", F.coalesce("early", F.when(F.col("taken"), F.lit("sku_exists")))
     )
-    all_records = checked.select(
-        "seq", "product_id", F.col("_static").alias("reason"), F.col("_aid").isNotNull().alias("_found")
+    so_far = Window.partitionBy("product_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    updated = F.last(F.when((F.col("op") == "update") & F.col("reason").isNull(), F.col("fields")), ignorenulls=True).over(so_far)
+    added = F.when(F.col("reason").isNull(), F.col("fields"))
+    after = F.when(F.col("op") == "add", added).when(F.col("base").isNotNull(), F.coalesce(updated, "base"))
+    is_active = F.when(F.col("op") == "add", F.when(F.col("reason").isNull(), F.lit(True))).otherwise(
+        F.col("was_active") & (F.col("archived_at").isNull() | (F.col("seq") < F.col("archived_at")))
     )
-    if decided is not None:
-        outcome = decided.select(
-            F.col("seq").alias("_dseq"),
-            F.col("reason").alias("_dreason"),
-            F.when(
-                F.col("reason").isNull(),
-                F.struct("sku", "name", "category", "description", "unit"),
-            ).alias("_fields"),
-        )
-        all_records = all_records.join(outcome, F.col("seq") == F.col("_dseq"), "left").select(
-            "seq", "product_id", F.coalesce("reason", "_dreason").alias("reason"), "_found", "_fields"
-        )
-    else:
-        all_records = all_records.withColumn("_fields", F.lit(None).cast(
-            "struct<sku:string,name:string,category:string,description:string,unit:string>"))
-    # Last successful fields at or before each record, per product.
-    w = Window.partitionBy("product_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = all_records.withColumn("_carry", F.last("_fields", ignorenulls=True).over(w))
-    out = carried.join(base, F.col("product_id") == F.col("_bid"), "left")
-    fields = F.when(~F.col("_found"), F.lit(None)).otherwise(F.coalesce("_carry", "_base"))
-    return out.select(
+    return judged.withColumn("after", after).select(
         "seq",
+        "op",
         "product_id",
-        F.when(F.col("reason").isNull(), F.lit("updated")).otherwise(F.lit("rejected")).alias("status"),
+        F.when(F.col("reason").isNull(), F.lit("applied")).otherwise(F.lit("rejected")).alias("status"),
         "reason",
-        fields.alias("_f"),
-    ).select(
+        *(F.col(f"after.{c}").alias(c) for c in FIELDS),
+        is_active.alias("is_active"),
+        "received_at",
+    )
+
+
+def apply_updates(catalogue: DataFrame, changes: DataFrame) -> DataFrame:
+    """Outcome of each update record when no other records are applied.
+
+    Returns ``seq, product_id, status ('updated' or 'rejected'), reason, sku,
+    name, category, description, unit``: the fields of the active product
+    after the record, null if there is none.
+    """
+    out = apply_records(catalogue, changes.where("op = 'update'"))
+    return out.select(
         "seq",
         "product_id",
-        "status",
+        F.when(F.col("status") == "applied", F.lit("updated")).otherwise(F.col("status")).alias("status"),
         "reason",
-        F.col("_f.sku").alias("sku"),
-        F.col("_f.name").alias("name"),
-        F.col("_f.category").alias("category"),
-        F.col("_f.description").alias("description"),
-        F.col("_f.unit").alias("unit"),
+        *(F.when(F.col("is_active"), F.col(c)).alias(c) for c in FIELDS),
     )

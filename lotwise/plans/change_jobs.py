@@ -7,7 +7,7 @@ find their sales.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.operators import catalogue as C
@@ -139,61 +139,39 @@ def replay_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def apply_product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of every catalogue record in one arrival order, and the product's fields after it."""
+    out = C.apply_records(read_table(spark, data_dir, "products"), read_table(spark, data_dir, "product_changes"))
+    return out.drop("received_at")
+
+
 def apply_catalogue_and_write(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Apply product adds, updates and archives; write the products and the rejects.
+    """Apply product adds, updates and archives in one order; write the products and the rejects.
 
-    Added products take ids above the catalogue's highest, in arrival order,
-    with ``created_at`` = the record's arrival; updates replace the five
-    editable fields (last success wins) and archives clear ``is_active``,
-    both moving ``updated_at``.  Returns every record's outcome.
+    Added products take ids above the catalogue's highest, rising with
+    arrival, and ``created_at`` from the record's arrival.  Applied updates
+    and archives move ``updated_at`` to theirs.  Returns every record's outcome
+    with ``status`` 'added', 'updated', 'archived' or 'rejected'.
     """
     products = read_table(spark, data_dir, "products")
-    changes = read_table(spark, data_dir, "product_changes")
-    high = products.agg(F.max("id")).first()[0] or 0
-    adds = C.add_products(products, changes)
-    added = adds.filter(F.col("status") == "added").withColumn(
-        "id", (F.lit(high) + F.row_number().over(Window.orderBy("seq"))).cast("long")
-    )
-    new_rows = added.select(
-        "id", "sku", "name", "category", "description", "unit", F.lit(True).alias("is_active"),
+    outcomes = materialize(C.apply_records(products, read_table(spark, data_dir, "product_changes")))
+    applied = outcomes.where("status = 'applied'")
+    above = (products.agg(F.max("id")).first()[0] or 0) + 1 - (outcomes.agg(F.min("seq")).first()[0] or 0)
+    added = applied.where("op = 'add'").select(
+        (F.col("seq") + above).alias("id"), *C.FIELDS, "is_active",
         F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"),
     )
-    updates = C.apply_updates(products, changes).filter(F.col("status") == "updated")
-    arrival = changes.select(F.col("seq").alias("_us"), F.col("received_at").alias("_uat"))
-    last_update = updates.join(arrival, F.col("seq") == F.col("_us")).groupBy(F.col("product_id").alias("_up")).agg(
-        F.max_by(F.struct("sku", "name", "category", "description", "unit", F.col("_uat").alias("at")), "seq")
-        .alias("_u")
-    )
-    archives = C.archive_products(products, changes).filter(F.col("status") == "archived").select(
-        F.col("product_id").alias("_ap"), F.col("received_at").alias("_aat")
-    )
-    current = (
-        products.join(last_update, F.col("id") == F.col("_up"), "left")
-        .join(archives, F.col("id") == F.col("_ap"), "left")
-        .select(
-            "id",
-            F.coalesce("_u.sku", "sku").alias("sku"),
-            F.when(F.col("_up").isNotNull(), F.col("_u.name")).otherwise(F.col("name")).alias("name"),
-            F.when(F.col("_up").isNotNull(), F.col("_u.category")).otherwise(F.col("category")).alias("category"),
-            F.when(F.col("_up").isNotNull(), F.col("_u.description")).otherwise(F.col("description"))
-            .alias("description"),
-            F.when(F.col("_up").isNotNull(), F.col("_u.unit")).otherwise(F.col("unit")).alias("unit"),
-            (F.col("is_active") & F.col("_ap").isNull()).alias("is_active"),
-            "created_at",
-            F.greatest("updated_at", "_u.at", "_aat").alias("updated_at"),
-        )
+    last = applied.where("op <> 'add'").groupBy(F.col("product_id").alias("id")).agg(
+        F.max_by(F.struct(*C.FIELDS, "is_active", F.col("received_at").alias("updated_at")), "seq").alias("now")
     )
-    write_table(current.unionByName(new_rows), out_dir, "products")
-    outcomes = (
-        adds.select("seq", F.lit("add").alias("op"), F.lit(None).cast("long").alias("product_id"), "status", "reason")
-        .unionByName(updates.select("seq", F.lit("update").alias("op"), "product_id", "status", "reason"))
-        .unionByName(C.apply_updates(products, changes).filter(F.col("status") == "rejected")
-                     .select("seq", F.lit("update").alias("op"), "product_id", "status", "reason"))
-        .unionByName(C.archive_products(products, changes)
-                     .select("seq", F.lit("archive").alias("op"), "product_id", "status", "reason"))
+    changed = products.select("id", "created_at").join(last, "id").select(
+        "id", *(f"now.{c}" for c in (*C.FIELDS, "is_active")), "created_at", "now.updated_at"
     )
-    write_table(outcomes.filter(F.col("status") == "rejected"), out_dir, "product_rejects")
-    return outcomes
+    untouched = products.join(last, "id", "left_anti")
+    write_table(untouched.unionByName(changed).unionByName(added), out_dir, "products")
+    write_table(outcomes.where("status = 'rejected'"), out_dir, "product_rejects")
+    done = F.when(F.col("op") == "add", "added").when(F.col("op") == "update", "updated").otherwise("archived")
+    return outcomes.withColumn("status", F.when(F.col("status") == "applied", done).otherwise(F.col("status"))).drop("received_at")
 
 
 def apply_lot_changes_and_write(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

@@ -182,6 +182,34 @@ def apply_records(catalogue: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def catalogue_after(products: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """``products`` after the records judged in ``outcomes`` (:func:`apply_records`), added ones included.
+
+    Added products take ids above the catalogue's highest, rising with
+    arrival, and ``created_at`` from the record's arrival.  Applied updates
+    and archives move ``updated_at`` to theirs.
+    """
+    applied = outcomes.where("status = 'applied'")
+    above = (products.agg(F.max("id")).first()[0] or 0) + 1 - (outcomes.agg(F.min("seq")).first()[0] or 0)
+    added = applied.where("op = 'add'").select(
+        (F.col("seq") + above).alias("id"), *FIELDS, "is_active",
+        F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"),
+    )
+    last = applied.where("op <> 'add'").groupBy(F.col("product_id").alias("id")).agg(
+        F.max_by(F.struct(*FIELDS, "is_active", F.col("received_at").alias("updated_at")), "seq").alias("now")
+    )
+    changed = products.select("id", "created_at").join(last, "id").select(
+        "id", *(f"now.{c}" for c in (*FIELDS, "is_active")), "created_at", "now.updated_at"
+    )
+    return products.join(last, "id", "left_anti").unionByName(changed).unionByName(added)
+
+
+def still_active(products: DataFrame, changes: DataFrame) -> DataFrame:
+    """``id`` of the ``products`` that are active after all catalogue records: an archive of an active one always succeeds."""
+    archived = changes.where("op = 'archive'").select(F.col("product_id").alias("id"))
+    return products.where("is_active").select("id").join(archived, "id", "left_anti")
+
+
 def apply_updates(catalogue: DataFrame, changes: DataFrame) -> DataFrame:
     """Outcome of each update record when no other records are applied.
 

@@ -1,40 +1,50 @@
-"""Replaying every change table together, in arrival order.
-
-Catalogue records (adds, updates, archives) depend only on the catalogue,
-so they are settled by the catalogue operators; an added product takes the
-next id above the catalogue, in arrival order, and exists from its add's
-``seq``.  Lot records, sale requests, voids and edits interact through the
-lots of a product: a sale takes stock that earlier lot adds created, locks
-the lots it takes from, and a void unlocks them again.  Those four tables
-are folded together per connected component of products -- products are
-linked when a lot update or a sale edit may move a lot or a sale between
-them -- in ``seq`` order, components in parallel.
-
-The state of a component is its lots, the per-lot allocation counts that
-lock them, and the allocations of the sales that later records void or
-edit; the sale requests themselves stream through.
+"""Replaying lot, sale, void and edit records together, in arrival order.
+
+A sale takes stock that earlier lot records created and locks the lots it
+takes from; a void unlocks them again.  So the records of a product are folded
+in ``seq`` order.  Products are folded together where a valid record may move a
+lot or a sale from one to the other; all other products go in parallel.
+
+Catalogue records play no part: archived products still trade, and no record
+can name a product that the catalogue did not hold at the start.
+
+The state of a fold is its lots, the number of allocations that lock each of
+them, and the sales that later records void or edit; all other sales leave it
+as soon as they are posted.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from lotwise.functions.exprs import landed_cost, strict_date
-from lotwise.operators.catalogue import add_products
 from lotwise.operators.folds import sorted_fold
 from lotwise.operators.graph import connected_components
-from lotwise.operators.validate import distinct_records, lot_reason, sale_reason
+from lotwise.operators.validate import distinct_records, lot_reason, sale_reason, validate_lots, validate_sales
+from lotwise.session import materialize
 
 K_PRODUCT, K_LOT, K_EVENT = 0, 1, 2
 SOURCE_LOT, SOURCE_SALE, SOURCE_CHANGE = "lot_changes", "sale_requests", "sale_changes"
 
-OUTCOME = StructType(
+# One table for all that a fold returns; ``row`` says what a row is:
+#   outcome     of a record
+#   lot         left at the end: id (target_id), product, units left
+#   sale        standing at the end: id (target_id), product, units, cost of goods
+#   allocation  of such a sale (target_id) from a lot: units, cost of one (cogs)
+#   lot_units   open units that lot records added to a product, net
+# ``fields_seq`` names the record that holds the current fields (-1: the opening
+# lot); ``created`` and ``updated`` are microseconds (-1: as in the opening lot).
+REPLAYED = StructType(
     [
+        StructField("row", StringType()),
         StructField("seq", LongType()),
         StructField("table_name", StringType()),
         StructField("op", StringType()),
@@ -43,212 +53,288 @@ OUTCOME = StructType(
         StructField("reason", StringType()),
         StructField("units", LongType()),
         StructField("cogs", DoubleType()),
+        StructField("product_id", LongType()),
+        StructField("lot_id", LongType()),
+        StructField("fields_seq", LongType()),
+        StructField("created", LongType()),
+        StructField("updated", LongType()),
     ]
 )
 
-_COLS = ["comp", "kind", "seq", "source", "op", "target", "product_id", "day", "qty", "cost",
-         "vreason", "named"]
+_COLS = ["comp", "kind", "seq", "source", "op", "target", "product_id", "day", "qty", "cost", "vreason", "named", "at"]
 
 
-def _replay_fold(batches):
-    comp = None
-    st = None
+@dataclass(slots=True)
+class _Lot:
+    product: int
+    day: int
+    left: int
+    cost: float
+    fields_seq: int
+    created: int
+    updated: int
+    locks: int = 0
 
-    def fresh():
-        # lots: id -> product, day, remaining, cost, allocs; heap: per product,
-        # (day, id) of lots that may hold units (checked when popped);
-        # open: per product, units in lots with remaining > 0.
-        return {"exists_from": {}, "lots": {}, "heap": {}, "open": {}, "sales": {}}
 
-    def known(pid, seq):
-        start = st["exists_from"].get(pid)
-        return start is not None and start < seq
+@dataclass(slots=True)
+class _Sale:
+    product: int
+    units: int
+    taken: list[tuple[int, int, float]]
+    fields_seq: int
+    created: int
 
-    def add_open(lot, delta_before, delta_after):
-        st["open"][lot["product"]] = st["open"].get(lot["product"], 0) - max(delta_before, 0) + max(delta_after, 0)
+    @property
+    def cogs(self) -> float:
+        return sum(units * cost for _, units, cost in self.taken)
 
-    def place(lid):
-        lot = st["lots"][lid]
-        add_open(lot, 0, lot["remaining"])
-        heapq.heappush(st["heap"].setdefault(lot["product"], []), (lot["day"], lid))
 
-    def unplace(lid):
-        lot = st["lots"][lid]
-        add_open(lot, lot["remaining"], 0)
+class _Books:
+    """Lots and sales of the products that are folded together."""
 
-    def open_units(pid):
-        return st["open"].get(pid, 0)
+    def __init__(self):
+        self.products: set[int] = set()
+        self.lots: dict[int, _Lot] = {}
+        self.sales: dict[int, _Sale] = {}
+        self.open: dict[int, int] = defaultdict(int)
+        self.lot_units: dict[int, int] = defaultdict(int)
+        # Per product (day, id) of lots that may hold units; checked when popped.
+        self.queues: dict[int, list[tuple[int, int]]] = defaultdict(list)
 
-    def allocate(pid, need):
-        heap = st["heap"].get(pid, [])
-        allocs = []
-        while need > 0 and heap:
-            day, lid = heap[0]
-            lot = st["lots"].get(lid)
-            if lot is None or lot["product"] != pid or lot["day"] != day or lot["remaining"] <= 0:
-                heapq.heappop(heap)
+    def place(self, lot_id: int, lot: _Lot) -> int:
+        """Put a lot on the shelf; returns its open units."""
+        self.lots[lot_id] = lot
+        self.open[lot.product] += max(lot.left, 0)
+        heapq.heappush(self.queues[lot.product], (lot.day, lot_id))
+        return max(lot.left, 0)
+
+    def unplace(self, lot_id: int) -> None:
+        lot = self.lots.pop(lot_id)
+        self.open[lot.product] -= max(lot.left, 0)
+        self.lot_units[lot.product] -= max(lot.left, 0)
+
+    def take(self, product: int, needed: int) -> list[tuple[int, int, float]]:
+        """Take units from the oldest lots first: lot, units and cost of one."""
+        queue, taken = self.queues[product], []
+        while needed > 0 and queue:
+            day, lot_id = queue[0]
+            lot = self.lots.get(lot_id)
+            if lot is None or lot.product != product or lot.day != day or lot.left <= 0:
+                heapq.heappop(queue)
                 continue
-            units = min(need, lot["remaining"])
-            lot["remaining"] -= units
-            lot["allocs"] += 1
-            st["open"][pid] -= units
-            allocs.append((lid, units, lot["cost"]))
-            need -= units
-            if lot["remaining"] <= 0:
-                heapq.heappop(heap)
-        return allocs
-
-    def release(allocs):
-        for lid, units, _c in allocs:
-            lot = st["lots"][lid]
-            before = lot["remaining"]
-            lot["remaining"] += units
-            lot["allocs"] -= 1
-            add_open(lot, before, lot["remaining"])
-            if before <= 0 < lot["remaining"]:
-                heapq.heappush(st["heap"].setdefault(lot["product"], []), (lot["day"], lid))
-
-    def retake(allocs):
-        for lid, units, _c in allocs:
-            lot = st["lots"][lid]
-            before = lot["remaining"]
-            lot["remaining"] -= units
-            lot["allocs"] += 1
-            add_open(lot, before, lot["remaining"])
-
-    rows = []
-    for pdf in batches:
-        cols = {c: pdf[c].tolist() for c in _COLS}
-        for i in range(len(pdf)):
-            if cols["comp"][i] != comp:
-                comp, st = cols["comp"][i], fresh()
-            kind, seq = cols["kind"][i], cols["seq"][i]
-            if kind == K_PRODUCT:
-                st["exists_from"][cols["product_id"][i]] = seq
+            units = min(needed, lot.left)
+            self._move(lot_id, -units)
+            taken.append((lot_id, units, lot.cost))
+            needed -= units
+        return taken
+
+    def _move(self, lot_id: int, units: int) -> None:
+        """Return ``units`` to a lot, or take them if negative."""
+        lot = self.lots[lot_id]
+        before = lot.left
+        lot.left += units
+        lot.locks += 1 if units < 0 else -1
+        self.open[lot.product] += max(lot.left, 0) - max(before, 0)
+        if before <= 0 < lot.left:
+            heapq.heappush(self.queues[lot.product], (lot.day, lot_id))
+
+    def give_back(self, sale: _Sale) -> None:
+        for lot_id, units, _ in sale.taken:
+            self._move(lot_id, units)
+
+    def take_again(self, sale: _Sale) -> None:
+        for lot_id, units, _ in sale.taken:
+            self._move(lot_id, -units)
+
+    def stamp(self, sale: _Sale, at: int) -> None:
+        for lot_id, _, _ in sale.taken:
+            self.lots[lot_id].updated = at
+
+    def lot_record(self, r: dict) -> tuple[str, str | None, int, float]:
+        lot, reason = self.lots.get(r["target"]), None
+        if r["op"] in ("update", "delete"):
+            reason = "not_found" if lot is None else "locked" if lot.locks else None
+        reason = reason or r["vreason"]
+        if reason is None and r["op"] != "delete" and r["product_id"] not in self.products:
+            reason = "unknown_product"
+        if reason is None and r["op"] == "add" and lot is not None:
+            reason = "lot_exists"
+        if reason:
+            return "rejected", reason, 0, 0.0
+        if lot is not None:
+            self.unplace(r["target"])
+        if r["op"] == "delete":
+            return "applied", None, 0, 0.0
+        created = r["at"] if lot is None else lot.created
+        new = _Lot(r["product_id"], r["day"], r["qty"], r["cost"], r["seq"], created, r["at"])
+        self.lot_units[new.product] += self.place(r["target"], new)
+        return "applied", None, new.left, 0.0
+
+    def sale_request(self, r: dict) -> tuple[_Sale | None, str | None]:
+        reason = r["vreason"] or (None if r["product_id"] in self.products else "unknown_product")
+        if reason is None and self.open[r["product_id"]] < r["qty"]:
+            reason = "insufficient_stock"
+        if reason:
+            return None, reason
+        sale = _Sale(r["product_id"], r["qty"], self.take(r["product_id"], r["qty"]), r["seq"], r["at"])
+        self.stamp(sale, r["at"])
+        return sale, None
+
+    def sale_change(self, r: dict) -> tuple[str, str | None, int, float]:
+        sale = self.sales.get(r["target"])
+        if r["op"] not in ("void", "edit"):
+            return "rejected", "bad_op", 0, 0.0
+        if sale is None:
+            return "rejected", "not_found", 0, 0.0
+        if r["op"] == "void":
+            self.give_back(sale)
+            self.stamp(sale, r["at"])
+            del self.sales[r["target"]]
+            return "voided", None, sale.units, sale.cogs
+        if r["vreason"] or r["product_id"] not in self.products:
+            return "rejected", r["vreason"] or "unknown_product", 0, 0.0
+        self.give_back(sale)
+        if self.open[r["product_id"]] < r["qty"]:
+            self.take_again(sale)
+            return "rejected", "insufficient_stock", 0, 0.0
+        self.stamp(sale, r["at"])
+        new = _Sale(r["product_id"], r["qty"], self.take(r["product_id"], r["qty"]), r["seq"], sale.created)
+        self.stamp(new, r["at"])
+        self.sales[r["target"]] = new
+        return "edited", None, new.units, new.cogs
+
+    def closing_rows(self) -> Iterator[tuple]:
+        for lot_id, x in self.lots.items():
+            yield ("lot", -1, None, None, lot_id, None, None, x.left, None, x.product, -1, x.fields_seq, x.created, x.updated)
+        for product, units in self.lot_units.items():
+            yield ("lot_units", -1, None, None, -1, None, None, units, None, product, -1, -1, -1, -1)
+        for sale_id, sale in self.sales.items():
+            yield from _sale_rows(sale_id, sale)
+
+
+def _sale_rows(sale_id: int, sale: _Sale) -> Iterator[tuple]:
+    yield ("sale", -1, None, None, sale_id, None, None, sale.units, sale.cogs, sale.product, -1, sale.fields_seq, sale.created, -1)
+    for lot_id, units, cost in sale.taken:
+        yield ("allocation", -1, None, None, sale_id, None, None, units, cost, sale.product, lot_id, -1, -1, -1)
+
+
+def _replay_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    comp, books = None, _Books()
+    for batch in batches:
+        rows: list[tuple] = []
+        for values in zip(*(batch[c].tolist() for c in _COLS), strict=True):
+            r = dict(zip(_COLS, values, strict=True))
+            if r["comp"] != comp:
+                rows.extend(books.closing_rows())
+                comp, books = r["comp"], _Books()
+            if r["kind"] == K_PRODUCT:
+                books.products.add(r["product_id"])
                 continue
-            if kind == K_LOT:
-                lid, pid = cols["target"][i], cols["product_id"][i]
-                st["lots"][lid] = {"product": pid, "day": cols["day"][i], "remaining": cols["qty"][i],
-                                   "cost": cols["cost"][i], "allocs": 0}
-                place(lid)
+            if r["kind"] == K_LOT:
+                books.place(r["target"], _Lot(r["product_id"], r["day"], r["qty"], r["cost"], -1, -1, -1))
                 continue
-            source, op, target = cols["source"][i], cols["op"][i], cols["target"][i]
-            pid, qty, vreason = cols["product_id"][i], cols["qty"][i], cols["vreason"][i]
-            out = {"seq": seq, "table_name": source, "op": op, "target_id": target, "status": "applied",
-                   "reason": None, "units": 0, "cogs": 0.0}
-            if source == SOURCE_LOT:
-                lot = st["lots"].get(target)
-                reason = None
-                if op == "add":
-                    reason = vreason or (None if known(pid, seq) else "unknown_product") or (
-                        "lot_exists" if lot is not None else None)
-                    if reason is None:
-                        st["lots"][target] = {"product": pid, "day": cols["day"][i], "remaining": qty,
-                                              "cost": cols["cost"][i], "allocs": 0}
-                        place(target)
-                elif op == "update":
-                    reason = "not_found" if lot is None else ("locked" if lot["allocs"] > 0 else None)
-                    reason = reason or vreason or (None if known(pid, seq) else "unknown_product")
-                    if reason is None:
-                        unplace(target)
-                        lot.update(product=pid, day=cols["day"][i], remaining=qty, cost=cols["cost"][i])
-                        place(target)
-                elif op == "delete":
-                    reason = "not_found" if lot is None else ("locked" if lot["allocs"] > 0 else None)
-                    if reason is None:
-                        unplace(target)
-                        del st["lots"][target]
-                else:
-                    reason = "bad_op"
-                if reason is not None:
-                    out.update(status="rejected", reason=reason)
-                else:
-                    now = st["lots"].get(target)
-                    out["units"] = now["remaining"] if now else 0
-            elif source == SOURCE_SALE:
-                reason = vreason or (None if known(pid, seq) else "unknown_product")
-                if reason is None and open_units(pid) < qty:
-                    reason = "insufficient_stock"
-                if reason is None:
-                    allocs = allocate(pid, qty)
-                    if cols["named"][i]:
-                        st["sales"][target] = {"product": pid, "allocs": allocs}
-                    out.update(status="accepted", units=qty, cogs=sum(u * c for _l, u, c in allocs))
-                else:
-                    out.update(status="rejected", reason=reason)
+            if r["source"] == SOURCE_LOT:
+                result = books.lot_record(r)
+            elif r["source"] == SOURCE_CHANGE:
+                result = books.sale_change(r)
             else:
-                sale = st["sales"].get(target)
-                if op == "void":
-                    if sale is None:
-                        out.update(status="rejected", reason="not_found")
-                    else:
-                        release(sale["allocs"])
-                        del st["sales"][target]
-                        out.update(status="voided", units=sum(u for _l, u, _c in sale["allocs"]),
-                                   cogs=sum(u * c for _l, u, c in sale["allocs"]))
-                elif op == "edit":
-                    reason = "not_found" if sale is None else (
-                        vreason or (None if known(pid, seq) else "unknown_product"))
-                    if reason is None:
-                        release(sale["allocs"])
-                        if open_units(pid) < qty:
-                            retake(sale["allocs"])
-                            reason = "insufficient_stock"
-                        else:
-                            sale.update(product=pid, allocs=allocate(pid, qty))
-                            out.update(status="edited", units=qty,
-                                       cogs=sum(u * c for _l, u, c in sale["allocs"]))
-                    if reason is not None:
-                        out.update(status="rejected", reason=reason)
-                else:
-                    out.update(status="rejected", reason="bad_op")
-            rows.append(out)
-        if rows:
-            yield _frame(rows)
-            rows = []
-
-
-def _frame(rows):
-    frame = pd.DataFrame(rows, columns=[f.name for f in OUTCOME.fields])
-    for c in ("seq", "target_id", "units"):
-        frame[c] = pd.array(frame[c].tolist(), dtype="Int64")
-    frame["cogs"] = pd.to_numeric(frame["cogs"])
-    return frame
+                sale, reason = books.sale_request(r)
+                result = ("rejected", reason, 0, 0.0) if sale is None else ("accepted", None, sale.units, sale.cogs)
+                if sale is not None and r["named"]:
+                    books.sales[r["target"]] = sale
+                elif sale is not None:
+                    rows.extend(_sale_rows(r["target"], sale))
+            rows.append(("outcome", r["seq"], r["source"], r["op"], r["target"], *result, r["product_id"], -1, -1, -1, -1))
+        yield pd.DataFrame(rows, columns=REPLAYED.names)
+    yield pd.DataFrame(list(books.closing_rows()), columns=REPLAYED.names)
 
 
-def replay_changes(
-    products: DataFrame,
-    lots: DataFrame,
-    product_changes: DataFrame,
-    lot_changes: DataFrame,
-    sale_requests: DataFrame,
-    sale_changes: DataFrame,
-) -> DataFrame:
-    """Outcome of every distinct record of the lot, sale and sale-change tables.
-
-    ``table_name, seq, op, target_id`` (lot id or sale id), ``status``
-    ('applied', 'accepted', 'voided', 'edited' or 'rejected'), ``reason``,
-    ``units`` (remaining units of the lot after a lot record; units sold,
-    returned or re-sold for sale records) and ``cogs``.
-    """
-    added = add_products(products, product_changes).filter(F.col("status") == "added")
-    high = products.agg(F.max("id")).first()[0] or 0
-    # Added products are few (catalogue records); numbering them in one
-    # window is cheap and gives ids in arrival order, as an id counter would.
-    ranked = added.select("seq").withColumn("_rank", F.row_number().over(Window.orderBy("seq")))
-    new_products = ranked.select(
-        (F.lit(high) + F.col("_rank")).cast("long").alias("product_id"), F.col("seq").alias("from_seq")
-    )
-    catalogue = products.select(F.col("id").alias("product_id"), F.lit(-1).cast("long").alias("from_seq"))
-    existing = catalogue.unionByName(new_products)
+@dataclass(frozen=True)
+class Replay:
+    """The stored result of a replay, and the tables that it came from."""
+
+    rows: DataFrame
+    lots_before: DataFrame
+    lot_changes: DataFrame
+    sale_requests: DataFrame
+    sale_changes: DataFrame
+
+    def _rows(self, row: str) -> DataFrame:
+        return self.rows.where(F.col("row") == row)
 
-    lrec = distinct_records(lot_changes)
-    srec = distinct_records(sale_requests)
-    crec = distinct_records(sale_changes)
+    @property
+    def outcomes(self) -> DataFrame:
+        """``seq, table_name, op, target_id, status, reason, units, cogs`` of every distinct record.
+
+        ``target_id`` is a lot or a sale; ``status`` is 'applied', 'accepted',
+        'voided', 'edited' or 'rejected'; ``units`` are those left in the lot,
+        sold or returned.
+        """
+        target = F.when(F.col("target_id") != -1, F.col("target_id")).alias("target_id")
+        return self._rows("outcome").select("seq", "table_name", "op", target, "status", "reason", "units", "cogs")
+
+    @property
+    def lot_units(self) -> DataFrame:
+        """``product_id, lot_units``: open units that lot records added, less those they removed."""
+        return self._rows("lot_units").select("product_id", F.col("units").alias("lot_units"))
+
+    @property
+    def lots(self) -> DataFrame:
+        """The lots at the end, as ``purchase_batches``; every change of stock or fields moves ``updated_at``."""
+        left = self._rows("lot").select(
+            F.col("target_id").alias("id"), F.col("units").alias("remaining_qty"), "fields_seq",
+            F.when(F.col("created") != -1, F.timestamp_micros("created")).alias("created"),
+            F.when(F.col("updated") != -1, F.timestamp_micros("updated")).alias("updated"),
+        )
+        columns = self.lots_before.columns
+        opening = self.lots_before.drop("remaining_qty").join(left.where("fields_seq = -1").drop("fields_seq"), "id")
+        from_records = left.where("fields_seq <> -1").join(
+            validate_lots(self.lot_changes).withColumnRenamed("seq", "fields_seq"), "fields_seq"
+        )
+        # An updated opening lot keeps the time it was first written.
+        first_written = self.lots_before.select("id", "created_at")
+        recorded = from_records.join(first_written, "id", "left").withColumn("updated_at", F.col("updated"))
+        return (
+            opening.withColumn("updated_at", F.coalesce("updated", "updated_at"))
+            .select(columns)
+            .unionByName(recorded.withColumn("created_at", F.coalesce("created", "created_at")).select(columns))
+        )
+
+    @property
+    def sales(self) -> DataFrame:
+        """The sales standing at the end, as the ledger's ``sales``, with their ``cogs``."""
+        fields = ["seq", "product_id", "sale_date", "quantity_sold", "sale_price_php", "delivery_cost_php", "notes", "received_at"]
+        edits = self.sale_changes.where("op = 'edit'").select(fields)
+        stated = validate_sales(self.sale_requests.select(fields)).unionByName(validate_sales(edits)).where("valid")
+        standing = self._rows("sale").select(
+            F.col("target_id").alias("id"), F.col("fields_seq").alias("seq"), "cogs",
+            F.when(F.col("created") != -1, F.timestamp_micros("created")).alias("created_at"),
+        )
+        return standing.join(stated, "seq").select("id", *fields[1:-1], "created_at", "cogs")
+
+    @property
+    def allocations(self) -> DataFrame:
+        """What each standing sale took from which lot, as ``sale_batch_allocations``."""
+        return self._rows("allocation").select(
+            F.col("target_id").alias("sale_id"), F.col("lot_id").alias("batch_id"),
+            F.col("units").alias("units_taken"), F.col("cogs").alias("landed_cost_per_unit_php"),
+        )
+
+
+def _known(column: str | Column, otherwise: int = -1) -> Column:
+    """An integer without nulls, as folds need it."""
+    return F.coalesce(column, F.lit(otherwise)).cast("long")
+
+
+def replay_changes(
+    products: DataFrame, lots: DataFrame, lot_changes: DataFrame, sale_requests: DataFrame, sale_changes: DataFrame
+) -> Replay:
+    """Apply every distinct record of the three change tables to the opening lots, each as the books then stand."""
+    lrec, srec, crec = (distinct_records(x) for x in (lot_changes, sale_requests, sale_changes))
     named = crec.select(F.col("sale_seq").alias("_named")).distinct()
-    neg_one = F.lit(-1).cast("long")
+    no_text, no_cost = F.lit(None).cast("string"), F.lit(None).cast("double")
 
-    # A lot's home product: its opening product, else the first product its records name.
+    # A lot's home is its opening product, else the first product its records name.
     first_named = lrec.filter(F.col("product_id").isNotNull()).groupBy(F.col("lot_id").alias("_fl")).agg(
         F.min_by("product_id", "seq").alias("_first_p")
     )
@@ -257,69 +343,58 @@ def replay_changes(
         lrec.join(lot_home, F.col("lot_id") == F.col("_lid"), "left")
         .join(first_named, F.col("lot_id") == F.col("_fl"), "left")
         .select(
-            "seq", F.lit(SOURCE_LOT).alias("source"), "op", F.col("lot_id").alias("target"),
-            F.coalesce("product_id", neg_one).alias("product_id"),
-            F.coalesce(F.unix_date(strict_date("purchase_date")), F.lit(0)).cast("long").alias("day"),
-            F.coalesce("quantity", F.lit(0).cast("long")).alias("qty"),
+            "seq", F.lit(SOURCE_LOT).alias("source"), "op", _known("lot_id").alias("target"),
+            _known("product_id").alias("product_id"),
+            _known(F.unix_date(strict_date("purchase_date")), 0).alias("day"), _known("quantity", 0).alias("qty"),
             landed_cost(
                 "unit_price_aud", "exchange_rate", F.coalesce("shipping_aud", F.lit(0.0)),
                 F.coalesce("customs_php", F.lit(0.0)), "quantity",
             ).alias("cost"),
-            F.when(F.col("op").isin("add", "update"), lot_reason()).alias("vreason"),
-            F.lit(False).alias("named"),
+            lot_reason().alias("vreason"), F.lit(False).alias("named"), _known(F.unix_micros("received_at")).alias("at"),
             # Records of a lot that never has a product need no state: a key of their own.
-            F.coalesce("_lp", "_first_p", -F.col("lot_id") - 2).alias("home"),
+            F.coalesce("_lp", "_first_p", -_known("lot_id") - 2).alias("home"), F.lit(True).alias("movable"),
         )
     )
     sale_events = srec.join(named, F.col("seq") == F.col("_named"), "left").select(
         "seq", F.lit(SOURCE_SALE).alias("source"), F.lit("request").alias("op"), F.col("seq").alias("target"),
-        F.coalesce("product_id", neg_one).alias("product_id"), F.lit(0).cast("long").alias("day"),
-        F.coalesce("quantity_sold", F.lit(0).cast("long")).alias("qty"), F.lit(None).cast("double").alias("cost"),
-        sale_reason().alias("vreason"), F.col("_named").isNotNull().alias("named"),
-        F.coalesce("product_id", -F.col("seq") - 2).alias("home"),
+        _known("product_id").alias("product_id"), F.lit(0).cast("long").alias("day"), _known("quantity_sold", 0).alias("qty"),
+        no_cost.alias("cost"), sale_reason().alias("vreason"), F.col("_named").isNotNull().alias("named"),
+        _known(F.unix_micros("received_at")).alias("at"), F.coalesce("product_id", -F.col("seq") - 2).alias("home"),
     )
-    origin = srec.select(F.col("seq").alias("_sid"), F.col("product_id").alias("_p0"))
+    origin = srec.select(F.col("seq").alias("_sid"), F.col("product_id").alias("_p0"), sale_reason().isNull().alias("_valid"))
     change_events = crec.join(origin, F.col("sale_seq") == F.col("_sid"), "left").select(
-        "seq", F.lit(SOURCE_CHANGE).alias("source"), "op", F.col("sale_seq").alias("target"),
-        F.coalesce(F.when(F.col("op") == "edit", F.col("product_id")), neg_one).alias("product_id"),
-        F.lit(0).cast("long").alias("day"),
-        F.coalesce("quantity_sold", F.lit(0).cast("long")).alias("qty"), F.lit(None).cast("double").alias("cost"),
-        F.when(F.col("op") == "edit", sale_reason()).alias("vreason"), F.lit(False).alias("named"),
-        F.coalesce("_p0", -F.col("seq") - 2).alias("home"),
+        "seq", F.lit(SOURCE_CHANGE).alias("source"), "op", _known("sale_seq").alias("target"),
+        _known(F.when(F.col("op") == "edit", F.col("product_id"))).alias("product_id"), F.lit(0).cast("long").alias("day"),
+        _known("quantity_sold", 0).alias("qty"), no_cost.alias("cost"), F.when(F.col("op") == "edit", sale_reason()).alias("vreason"),
+        F.lit(False).alias("named"), _known(F.unix_micros("received_at")).alias("at"),
+        F.coalesce("_p0", -F.col("seq") - 2).alias("home"), F.coalesce("_valid", F.lit(False)).alias("movable"),
     )
-    # Products are linked when a lot record or a sale edit names another product.
-    links = lot_events.select(F.col("home").alias("src"), F.col("product_id").alias("dst")).unionByName(
-        change_events.select(F.col("home").alias("src"), F.col("product_id").alias("dst"))
-    )
-    comps = connected_components(links.filter("src >= 0 AND dst >= 0"))
+    # Only a valid record that names another product of the catalogue can move a lot or a sale.
+    moves = lot_events.unionByName(change_events).where("movable and vreason is null and home >= 0 and product_id >= 0 and home <> product_id")
+    links = moves.select(F.col("home").alias("src"), F.col("product_id").alias("dst")).distinct()
+    comps = connected_components(links.join(products.select(F.col("id").alias("dst")), "dst", "left_semi"))
     comps = comps.select(F.col("node").alias("_node"), F.col("component").alias("_comp"))
 
-    def tagged(df, kind, key="home"):
-        out = df.join(comps, F.col(key) == F.col("_node"), "left")
-        return out.withColumn("comp", F.coalesce("_comp", key)).withColumn(
-            "kind", F.lit(kind).cast("long")
-        ).drop("_node", "_comp")
-
-    product_rows = existing.select(
-        "product_id", F.col("from_seq").alias("seq"), F.lit(None).cast("string").alias("source"),
-        F.lit(None).cast("string").alias("op"), F.lit(0).cast("long").alias("target"),
-        F.lit(0).cast("long").alias("day"), F.lit(0).cast("long").alias("qty"),
-        F.lit(None).cast("double").alias("cost"), F.lit(None).cast("string").alias("vreason"),
-        F.lit(False).alias("named"),
-    )
-    lot_rows = lots.select(
-        F.col("product_id"), F.lit(-1).cast("long").alias("seq"), F.lit(None).cast("string").alias("source"),
-        F.lit(None).cast("string").alias("op"), F.col("id").alias("target"),
-        F.unix_date("purchase_date").cast("long").alias("day"), F.col("remaining_qty").alias("qty"),
-        landed_cost().alias("cost"), F.lit(None).cast("string").alias("vreason"), F.lit(False).alias("named"),
+    def tagged(rows: DataFrame, kind: int) -> DataFrame:
+        placed = rows.join(comps, F.col("home") == F.col("_node"), "left")
+        return placed.withColumns({"comp": F.coalesce("_comp", "home"), "kind": F.lit(kind).cast("long")}).select(_COLS)
+
+    def opening(rows: DataFrame, **columns: Column) -> DataFrame:
+        blank = dict.fromkeys(("source", "op", "vreason"), no_text) | dict.fromkeys(("seq", "target", "day", "qty", "at"), _known(F.lit(None)))
+        return rows.select(*(c.alias(n) for n, c in (blank | {"cost": no_cost, "named": F.lit(False)} | columns).items()))
+
+    product_rows = opening(products, product_id=F.col("id"), home=F.col("id"))
+    lot_rows = opening(
+        lots, product_id=_known("product_id"), home=_known("product_id"), target=F.col("id"),
+        day=_known(F.unix_date("purchase_date"), 0), qty=_known("remaining_qty", 0), cost=landed_cost(),
     )
     stream = (
-        tagged(product_rows, K_PRODUCT, "product_id")
-        .unionByName(tagged(lot_rows, K_LOT, "product_id"))
-        .unionByName(tagged(lot_events, K_EVENT).drop("home"))
-        .unionByName(tagged(sale_events, K_EVENT).drop("home"))
-        .unionByName(tagged(change_events, K_EVENT).drop("home"))
+        tagged(product_rows, K_PRODUCT)
+        .unionByName(tagged(lot_rows, K_LOT))
+        .unionByName(tagged(lot_events, K_EVENT))
+        .unionByName(tagged(sale_events, K_EVENT))
+        .unionByName(tagged(change_events, K_EVENT))
     )
-    # Within a component, products and opening lots come first, then events by seq.
-    return sorted_fold(stream.select(*_COLS), ["comp"], ["kind", "seq", "target"], _replay_fold, OUTCOME)
-
+    # Products and opening lots come first, then records by seq.
+    rows = sorted_fold(stream, ["comp"], ["kind", "seq", "target"], _replay_fold, REPLAYED)
+    return Replay(materialize(rows), lots, lot_changes, sale_requests, sale_changes)

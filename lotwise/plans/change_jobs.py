@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from lotwise.operators import catalogue as C
 from lotwise.operators import lot_changes as LC
 from lotwise.operators import quality as Q
-from lotwise.operators.replay import replay_changes
 from lotwise.operators.validate import distinct_records, validate_lots, validate_products
 from lotwise.plans.ledger_jobs import posting
 from lotwise.session import materialize
@@ -123,22 +122,6 @@ def availability_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def replay_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every lot, sale and sale-change record replayed together in arrival order.
-
-    Catalogue records settle first (they depend on nothing else); added
-    products exist from their add's ``seq``.  Returns one outcome row per
-    distinct record of ``lot_changes``, ``sale_requests`` and
-    ``sale_changes``.
-    """
-    t = {n: read_table(spark, data_dir, n) for n in (
-        "products", "purchase_batches", "product_changes", "lot_changes", "sale_requests", "sale_changes")}
-    return replay_changes(
-        t["products"], t["purchase_batches"], t["product_changes"], t["lot_changes"], t["sale_requests"],
-        t["sale_changes"],
-    )
-
-
 def apply_product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome of every catalogue record in one arrival order, and the product's fields after it."""
     out = C.apply_records(read_table(spark, data_dir, "products"), read_table(spark, data_dir, "product_changes"))
@@ -148,27 +131,12 @@ def apply_product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_catalogue_and_write(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Apply product adds, updates and archives in one order; write the products and the rejects.
 
-    Added products take ids above the catalogue's highest, rising with
-    arrival, and ``created_at`` from the record's arrival.  Applied updates
-    and archives move ``updated_at`` to theirs.  Returns every record's outcome
-    with ``status`` 'added', 'updated', 'archived' or 'rejected'.
+    Returns every record's outcome with ``status`` 'added', 'updated',
+    'archived' or 'rejected'.
     """
     products = read_table(spark, data_dir, "products")
     outcomes = materialize(C.apply_records(products, read_table(spark, data_dir, "product_changes")))
-    applied = outcomes.where("status = 'applied'")
-    above = (products.agg(F.max("id")).first()[0] or 0) + 1 - (outcomes.agg(F.min("seq")).first()[0] or 0)
-    added = applied.where("op = 'add'").select(
-        (F.col("seq") + above).alias("id"), *C.FIELDS, "is_active",
-        F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"),
-    )
-    last = applied.where("op <> 'add'").groupBy(F.col("product_id").alias("id")).agg(
-        F.max_by(F.struct(*C.FIELDS, "is_active", F.col("received_at").alias("updated_at")), "seq").alias("now")
-    )
-    changed = products.select("id", "created_at").join(last, "id").select(
-        "id", *(f"now.{c}" for c in (*C.FIELDS, "is_active")), "created_at", "now.updated_at"
-    )
-    untouched = products.join(last, "id", "left_anti")
-    write_table(untouched.unionByName(changed).unionByName(added), out_dir, "products")
+    write_table(C.catalogue_after(products, outcomes), out_dir, "products")
     write_table(outcomes.where("status = 'rejected'"), out_dir, "product_rejects")
     done = F.when(F.col("op") == "add", "added").when(F.col("op") == "update", "updated").otherwise("archived")
     return outcomes.withColumn("status", F.when(F.col("status") == "applied", done).otherwise(F.col("status"))).drop("received_at")

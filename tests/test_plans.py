@@ -7,14 +7,14 @@ import re
 
 import pytest
 
-from lotwise.plans import change_jobs, ledger_jobs, rate_jobs, sale_change_jobs, sheet_jobs
+from lotwise.plans import change_jobs, closing_jobs, ledger_jobs, rate_jobs, sale_change_jobs, sheet_jobs
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 WRITERS = {"post_and_write", "apply_and_write", "import_and_write", "posting", "sheet_import"}
 
 
 def _jobs():
-    for module in (ledger_jobs, rate_jobs, change_jobs, sheet_jobs, sale_change_jobs):
+    for module in (ledger_jobs, rate_jobs, change_jobs, closing_jobs, sheet_jobs, sale_change_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_") or name in WRITERS:
                 continue

@@ -1,35 +1,185 @@
-"""Replaying all change tables together."""
+"""Replaying all change records, against a loop that applies one record after the other."""
 
-import pandas as pd
+import datetime as dt
+from collections import defaultdict
+
+import pytest
 
 from lotwise.operators.replay import replay_changes
-from lotwise.plans import change_jobs, ledger_jobs
+from lotwise.operators.validate import validate_lots, validate_sales
+from lotwise.plans import closing_jobs, ledger_jobs, rate_jobs
 from lotwise.sources.tables import read_table
+from tests.test_catalogue_order import expected as catalogue_outcomes
+
+TABLES = ("products", "purchase_batches", "lot_changes", "sale_requests", "sale_changes")
+
+
+def cost(lot, rate=None):
+    rate = rate or lot["exchange_rate"]
+    return lot["unit_price_aud"] * rate + lot["shipping_aud"] * rate / lot["quantity"] + lot["customs_php"] / lot["quantity"]
+
+
+class Simulation:
+    """The books as plain dictionaries; every record looks through all lots of its product."""
+
+    def __init__(self, spark, data_dir):
+        t = {n: read_table(spark, data_dir, n) for n in TABLES}
+        self.known = {r.id for r in t["products"].collect()}
+        self.lots = {r.id: r.asDict() | {"locks": 0} for r in t["purchase_batches"].collect()}
+        self.by_product = defaultdict(set)
+        for lot in self.lots.values():
+            self.by_product[lot["product_id"]].add(lot["id"])
+        self.opening, self.lot_units, self.sales, self.outcomes = self.stock(), defaultdict(int), {}, {}
+        changes = t["sale_changes"].dropDuplicates(["seq"]).select("seq", "op", "sale_seq")
+        records = [("lot", r.asDict()) for r in validate_lots(t["lot_changes"]).collect()]
+        records += [("sale", r.asDict() | {"op": "request", "sale_seq": r.seq}) for r in validate_sales(t["sale_requests"]).collect()]
+        records += [("sale", r.asDict()) for r in validate_sales(t["sale_changes"].drop("op", "sale_seq")).join(changes, "seq").collect()]
+        for kind, r in sorted(records, key=lambda x: x[1]["seq"]):
+            reason = self.lot(r) if kind == "lot" else self.sale(r)
+            self.outcomes[r["seq"]] = reason
+
+    def stock(self):
+        open_units = defaultdict(int)
+        for lot in self.lots.values():
+            open_units[lot["product_id"]] += max(lot["remaining_qty"], 0)
+        return open_units
+
+    def lot(self, r):
+        old = self.lots.get(r["lot_id"])
+        if r["op"] != "add" and r["reason"] != "bad_op" and (old is None or old["locks"]):
+            return "locked" if old else "not_found"
+        if r["reason"] or r["op"] != "delete" and r["product_id"] not in self.known:
+            return r["reason"] or "unknown_product"
+        if r["op"] == "add" and old:
+            return "lot_exists"
+        if old:
+            self.by_product[old["product_id"]].remove(old["id"])
+            self.lot_units[old["product_id"]] -= max(old["remaining_qty"], 0)
+            del self.lots[old["id"]]
+        if r["op"] != "delete":
+            created = old["created_at"] if old else r["received_at"]
+            self.lots[r["lot_id"]] = r | {"id": r["lot_id"], "remaining_qty": r["quantity"], "locks": 0, "created_at": created, "updated_at": r["received_at"]}
+            self.by_product[r["product_id"]].add(r["lot_id"])
+            self.lot_units[r["product_id"]] += r["quantity"]
+        return None
+
+    def move(self, taken, sign, at=None):
+        for lot_id, units in taken:
+            self.lots[lot_id]["remaining_qty"] += sign * units
+            self.lots[lot_id]["locks"] -= sign
+            self.lots[lot_id]["updated_at"] = at or self.lots[lot_id]["updated_at"]
+
+    def sale(self, r):
+        old = self.sales.get(r["sale_seq"])
+        if r["op"] not in ("request", "void", "edit"):
+            return "bad_op"
+        if r["op"] != "request" and old is None:
+            return "not_found"
+        if r["op"] == "void":
+            self.move(old["taken"], 1, r["received_at"])
+            del self.sales[r["sale_seq"]]
+            return None
+        if r["reason"] or r["product_id"] not in self.known:
+            return r["reason"] or "unknown_product"
+        if old:
+            self.move(old["taken"], 1)
+        lots = [x for k in self.by_product[r["product_id"]] if (x := self.lots[k])["remaining_qty"] > 0]
+        if sum(x["remaining_qty"] for x in lots) < r["quantity_sold"]:
+            if old:
+                self.move(old["taken"], -1)
+            return "insufficient_stock"
+        taken, needed = [], r["quantity_sold"]
+        for lot in sorted(lots, key=lambda x: (x["purchase_date"], x["id"])):
+            if needed:
+                taken.append((lot["id"], min(needed, lot["remaining_qty"])))
+                needed -= taken[-1][1]
+        if old:
+            self.move(old["taken"], 0, r["received_at"])
+        self.move(taken, -1, r["received_at"])
+        cogs = sum(units * cost(self.lots[k]) for k, units in taken)
+        self.sales[r["sale_seq"]] = r | {"taken": taken, "cogs": cogs}
+        return None
+
+
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir"])
+def simulated(request, spark):
+    data_dir = request.getfixturevalue(request.param)
+    return data_dir, Simulation(spark, data_dir)
+
+
+def test_ledger_equals_the_simulation(spark, simulated, tmp_path):
+    data_dir, want = simulated
+    report = {r.product_id: r for r in closing_jobs.closing_books(spark, data_dir, str(tmp_path / "out")).collect()}
+    written = {n: read_table(spark, str(tmp_path / "out"), n).collect() for n in ("purchase_batches", "sales", "sale_batch_allocations")}
+
+    fields = ("product_id", "purchase_date", "quantity", "remaining_qty", "unit_price_aud", "exchange_rate", "shipping_aud", "customs_php", "notes", "created_at", "updated_at")
+    assert {r.id: tuple(r[c] for c in fields) for r in written["purchase_batches"]} == {k: tuple(x[c] for c in fields) for k, x in want.lots.items()}
+    fields = ("product_id", "sale_date", "quantity_sold", "sale_price_php", "delivery_cost_php", "notes")
+    assert {r.id: tuple(r[c] for c in fields) for r in written["sales"]} == {k: tuple(x[c] for c in fields) for k, x in want.sales.items()}
+    taken = sorted((r.sale_id, r.batch_id, r.units_taken) for r in written["sale_batch_allocations"])
+    assert taken == sorted((k, *x) for k, sale in want.sales.items() for x in sale["taken"])
+
+    closing, units, cogs, revenue = want.stock(), defaultdict(int), defaultdict(float), defaultdict(float)
+    for sale in want.sales.values():
+        units[sale["product_id"]] += sale["quantity_sold"]
+        cogs[sale["product_id"]] += sale["cogs"]
+        revenue[sale["product_id"]] += sale["quantity_sold"] * sale["sale_price_php"]
+    assert set(report) == want.known
+    for k, r in report.items():
+        assert (r.opening_units, r.lot_units, r.units_sold, r.closing_units) == (want.opening[k], want.lot_units[k], units[k], closing[k])
+        assert r.opening_units + r.lot_units - r.units_sold == r.closing_units
+        assert (r.cogs, r.revenue) == pytest.approx((cogs[k], revenue[k]))
+        assert r.net_profit == pytest.approx(revenue[k] - cogs[k] - r.delivery_costs, abs=1e-6)
+
+    products = read_table(spark, data_dir, "products")
+    now = {r.id: (r.sku, r.name, r.is_active) for r in products.collect()}
+    changes = read_table(spark, data_dir, "product_changes")
+    named = {r.seq: r.product_id for r in changes.where("op <> 'add'").collect()}
+    for seq, (status, _, sku, name, *_, active) in sorted(catalogue_outcomes(products, changes).items()):
+        if status == "applied" and seq in named:
+            now[named[seq]] = (sku, name, active)
+    assert {k: (r.sku, r.name, r.is_active) for k, r in report.items()} == now
+
+
+def test_outcomes_equal_the_simulation(spark, simulated):
+    data_dir, want = simulated
+    rows = closing_jobs.replay_change_log(spark, data_dir).collect()
+    assert len(rows) == len(want.outcomes) and {r.seq: r.reason for r in rows} == want.outcomes
+    assert all((r.status == "rejected") == (r.reason is not None) for r in rows)
+
+
+def test_cover_and_restock_margin(spark, simulated):
+    data_dir, want = simulated
+    archived = {r.product_id for r in read_table(spark, data_dir, "product_changes").where("op = 'archive'").collect()}
+    active = {r.id for r in read_table(spark, data_dir, "products").where("is_active").collect()} - archived
+    day, stock, sold = dt.date(2024, 6, 30), want.stock(), defaultdict(int)
+    for sale in want.sales.values():
+        if day - dt.timedelta(30) < sale["sale_date"] <= day:
+            sold[sale["product_id"]] += sale["quantity_sold"]
+    rows = closing_jobs.days_of_cover(spark, data_dir, days=30, as_of="2024-06-30").collect()
+    assert {r.product_id: r[1:] for r in rows} == {k: (stock[k], sold[k], stock[k] * 30 / sold[k] if sold[k] else None) for k in active}
+
+    rate, latest, last = rate_jobs.latest_rate(spark, data_dir).where("pair = 'AUD/PHP'").first().rate, {}, {}
+    for lot in sorted(want.lots.values(), key=lambda x: (x["purchase_date"], x["id"])):
+        latest[lot["product_id"]] = lot
+    for sale_id, sale in sorted(want.sales.items(), key=lambda x: (x[1]["sale_date"], x[0])):
+        last[sale["product_id"]] = sale["sale_price_php"]
+    rows = closing_jobs.restock_margin(spark, data_dir).collect()
+    assert {r.product_id: r.lot_id for r in rows} == {k: x["id"] for k, x in latest.items() if k in active}
+    for r in rows:
+        again = cost(latest[r.product_id], rate)
+        assert r.restock_cost_php == pytest.approx(again) and r.last_price_php == last.get(r.product_id)
+        if r.last_price_php is None:
+            assert r.restock_profit_php is None and r.restock_margin_pct is None
+        else:
+            assert r.restock_margin_pct == pytest.approx((r.last_price_php - again) / r.last_price_php * 100 if r.last_price_php > 0 else 0)
 
 
 def test_requests_alone_replay_as_posting(spark, odd_dir):
-    t = {n: read_table(spark, odd_dir, n) for n in ("products", "purchase_batches", "product_changes",
-                                                      "lot_changes", "sale_requests", "sale_changes")}
-    out = replay_changes(
-        t["products"], t["purchase_batches"], t["product_changes"].limit(0), t["lot_changes"].limit(0),
-        t["sale_requests"], t["sale_changes"].limit(0),
-    ).toPandas().set_index("seq")
+    products, lots, lot_changes, requests, sale_changes = (read_table(spark, odd_dir, n) for n in TABLES)
+    out = replay_changes(products, lots, lot_changes.limit(0), requests, sale_changes.limit(0)).outcomes.toPandas().set_index("seq")
     want = ledger_jobs.record_sales(spark, odd_dir).toPandas().set_index("seq")
     assert len(out) == len(want)
     assert (out.status.loc[want.index] == want.status).all()
     assert (out.reason.loc[want.index].fillna("") == want.reason.fillna("")).all()
-    cogs = out.cogs.loc[want.index]
-    assert ((cogs - want.cogs).abs() < 1e-6).all()
-
-
-def test_full_replay_covers_every_record(spark, small_dir):
-    out = change_jobs.replay_change_log(spark, small_dir).toPandas()
-    expected = sum(
-        pd.read_parquet(f"{small_dir}/{t}.parquet").seq.nunique()
-        for t in ("lot_changes", "sale_requests", "sale_changes")
-    )
-    assert len(out) == expected and out.seq.is_unique
-    assert set(out.status) <= {"applied", "accepted", "voided", "edited", "rejected"}
-    voided = out[out.status == "voided"]
-    accepted = set(out[out.status == "accepted"].target_id)
-    assert set(voided.target_id) <= accepted
+    assert ((out.cogs.loc[want.index] - want.cogs).abs() < 1e-6).all()

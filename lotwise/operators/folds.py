@@ -31,7 +31,7 @@ def sorted_fold(
     group_cols: Sequence[str],
     order_cols: Sequence[str],
     fold: Fold,
-    schema: StructType,
+    schema: StructType | str,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Apply ``fold`` to rows clustered by ``group_cols`` in ``order_cols`` order."""

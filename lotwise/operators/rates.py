@@ -10,16 +10,22 @@ one, and each kept quote restarts the clock.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
-from lotwise.functions.exprs import MICROS_PER_MINUTE, minutes_between, utc_date
-from lotwise.operators.folds import sorted_fold
+from lotwise.functions.exprs import MICROS_PER_DAY, MICROS_PER_MINUTE, minutes_between, utc_date
+from lotwise.operators.folds import Fold, sorted_fold
 from lotwise.operators.validate import distinct_records
+from lotwise.session import materialize
 
 TTL_MINUTES = 60
+SPAN_MICROS = 30 * MICROS_PER_DAY
+FIRST_MICROS = -(1 << 62)  # before any timestamp
 
 # Variant types that hold a JSON number.
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
@@ -60,34 +66,74 @@ def latest_rate(quotes: DataFrame) -> DataFrame:
     return best.select("pair", "q.id", "q.fetched_at", "q.rate")
 
 
-def _thin_fold(ttl_micros: int):
-    def fold(batches):
-        current = None
-        last_kept = None
-        for pdf in batches:
-            pairs = pdf["pair"].tolist()
-            ts = pdf["_us"].tolist()
-            keep = [False] * len(pdf)
-            for i, (pair, t) in enumerate(zip(pairs, ts)):
-                if pair != current:
-                    current, last_kept = pair, None
-                if last_kept is None or t - last_kept >= ttl_micros:
-                    keep[i] = True
-                    last_kept = t
-            out = pdf.loc[pd.Series(keep, index=pdf.index), ["pair", "id", "fetched_at", "rate"]]
-            yield out
+def _span_steps(ttl: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Where the last kept quote of one pair's span of time falls, for every time at which its first may be kept."""
+
+    def steps(span: pd.DataFrame) -> pd.DataFrame:
+        times = np.unique(span["_us"].to_numpy())
+        # The clock of an earlier span stops within the first ``ttl`` of this one.
+        first = np.arange(min(len(times), np.searchsorted(times, span["_span"].iloc[0] + ttl) + 1))
+        following = np.searchsorted(times, times + ttl)
+        last = first
+        while (goes_on := following[last] < len(times)).any():
+            last = np.where(goes_on, following[last], last)
+        ends = np.append(last[1:] != last[:-1], True)
+        return pd.DataFrame({"pair": span["pair"].iloc[0], "_span": span["_span"].iloc[0], "_until": times[first][ends], "_last": times[last][ends]})
+
+    return steps
+
+
+def _chain_spans(ttl: int) -> Fold:
+    """From the steps of a pair's spans in order, the time from which each span may keep a quote."""
+
+    def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pair = settled = None
+        start = FIRST_MICROS
+        for batch in batches:
+            found = []
+            for own, span, until, last in batch[["pair", "_span", "_until", "_last"]].itertuples(index=False, name=None):
+                if own != pair:
+                    pair, settled, start = own, None, FIRST_MICROS
+                if span != settled and until >= start:
+                    found.append((own, span, start))
+                    settled, start = span, last + ttl
+            yield pd.DataFrame(found, columns=["pair", "_span", "_from"])
+
+    return chain
+
+
+def _keep_within_spans(ttl: int) -> Fold:
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, start = None, 0
+        for batch in batches:
+            kept = []
+            for pair, span, at, begins in batch[["pair", "_span", "_us", "_from"]].itertuples(index=False, name=None):
+                if (pair, span) != current:
+                    current, start = (pair, span), begins
+                kept.append(at >= start)
+                if kept[-1]:
+                    start = at + ttl
+            yield batch.loc[pd.Series(kept, index=batch.index, dtype=bool), QUOTE_SCHEMA.names]
 
-    return fold
+    return keep
 
 
 def thin_quotes(quotes: DataFrame, ttl_minutes: int = TTL_MINUTES) -> DataFrame:
     """Quotes a ``ttl_minutes`` cache would have kept, per pair.
 
-    Sequential by definition (each kept quote restarts the clock), so it is
-    an ordered fold per pair with one timestamp of state.
+    Each kept quote restarts the clock, so the quotes of a month depend on the
+    last one kept before.  Every span of 30 days of a pair is therefore worked
+    out in parallel for all times at which that clock may stop; a short pass
+    over these results finds the time that holds, and the spans then keep
+    their quotes in parallel too.  No task holds a whole pair.
     """
-    rows = quotes.select("pair", "id", "fetched_at", "rate", F.unix_micros("fetched_at").alias("_us"))
-    return sorted_fold(rows, ["pair"], ["_us", "id"], _thin_fold(ttl_minutes * MICROS_PER_MINUTE), QUOTE_SCHEMA)
+    ttl = ttl_minutes * MICROS_PER_MINUTE
+    at = F.unix_micros("fetched_at")
+    span = at - F.pmod(at, F.lit(SPAN_MICROS))
+    rows = materialize(quotes.select("pair", "id", "fetched_at", "rate", at.alias("_us"), span.alias("_span")))
+    steps = rows.select("pair", "_span", "_us").groupBy("pair", "_span").applyInPandas(_span_steps(ttl), "pair string, _span long, _until long, _last long")
+    starts = sorted_fold(steps, ["pair"], ["_span", "_until"], _chain_spans(ttl), "pair string, _span long, _from long")
+    return sorted_fold(rows.join(starts, ["pair", "_span"]), ["pair", "_span"], ["_us", "id"], _keep_within_spans(ttl), QUOTE_SCHEMA)
 
 
 def previous_in_order(df: DataFrame, group: str, chunk: str, order: list[str], cols: list[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import random
 
 import pytest
 
@@ -85,3 +86,19 @@ def test_just_under_an_hour_is_dropped_and_later_days_see_last_quote(spark):
     later = spark.createDataFrame([(1, t0 + dt.timedelta(days=3))], "k long, ts timestamp")
     r = R.rate_as_of(later, "ts", kept.filter("pair = 'AUD/PHP'")).collect()[0]
     assert r.quote_id == 3
+
+
+@pytest.mark.parametrize("ttl", [7, 60, 2000])
+def test_thinning_across_days_equals_one_pass(spark, ttl):
+    """Made-up quotes: busy hours, silent days and ties, for clocks shorter and longer than a day."""
+    draw = random.Random(ttl)
+    times = [draw.choice([0, 1, 2, 29, 30, 62]) * 86_400 + draw.choice([draw.randrange(86_400), 86_399, 0, 1800]) for _ in range(900)]
+    quotes = [(draw.choice(["A/B", "A/C"]), k, t - 2 * 86_400, 1.5) for k, t in enumerate(times)]
+    want, last = set(), {}
+    for pair, k, t, _ in sorted(quotes, key=lambda q: (q[2], q[1])):
+        if pair not in last or t - last[pair] >= ttl * 60:
+            want.add(k)
+            last[pair] = t
+    table = spark.createDataFrame(quotes, "pair string, id long, t long, rate double").selectExpr("pair", "id", "timestamp_seconds(t) fetched_at", "rate")
+    kept = R.thin_quotes(table, ttl).collect()
+    assert len(kept) == len(want) and {r.id for r in kept} == want

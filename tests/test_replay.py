@@ -183,3 +183,12 @@ def test_requests_alone_replay_as_posting(spark, odd_dir):
     assert (out.status.loc[want.index] == want.status).all()
     assert (out.reason.loc[want.index].fillna("") == want.reason.fillna("")).all()
     assert ((out.cogs.loc[want.index] - want.cogs).abs() < 1e-6).all()
+
+
+def test_books_without_change_records(spark, small_dir, tmp_path):
+    for name in ("products", "purchase_batches"):
+        read_table(spark, small_dir, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    rows = closing_jobs.closing_books(spark, str(tmp_path)).collect()
+    assert rows and all(r.opening_units == r.closing_units and r.lot_units == r.units_sold == r.net_profit == 0 for r in rows)
+    assert all(r.units_sold == 0 and r.days_left is None for r in closing_jobs.days_of_cover(spark, str(tmp_path)).collect())
+    assert all(r.lot_id and r.restock_cost_php is None for r in closing_jobs.restock_margin(spark, str(tmp_path)).collect())

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 import string
+from collections.abc import Iterator
 from datetime import date
 
 import pandas as pd
@@ -31,11 +32,24 @@ PERSONAL = re.compile(
         (?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)
       | (?P<day>\d{4}-\d\d-\d\d | \d\d?/\d\d?/\d{4} | \d\d?\.\d\d?\.\d{4})(?![\w-])
       | (?P<social>\d{3}-\d\d-\d{4})(?![\w-])
-      | (?P<card>\d(?:[ -]?\d){12,18})(?!\w)
       | (?P<phone>(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]?\d{4} | \+\d{1,3}(?:[ .-]?\d{2,4}){2,5})(?!\w)
+      | (?P<card>\d(?:[ -]?\d){12,18})(?!\w)
     )""",
     re.VERBOSE,
 )
+_DIGITS = re.compile(r"\d+")
+_CARDS = [
+    re.compile(rf"(?:{layout})(?!\w)")
+    for layout in (
+        r"\d{13,19}",
+        r"6\d{3}(?:[ -]\d{4}){3}[ -]\d{3}",
+        r"\d{4}(?:[ -]\d{4}){2}[ -]\d{1,4}",
+        r"\d{4}[ -]\d{6}[ -]\d{4,5}",
+        r"\d{4}(?:[ -]\d{3}){3}",
+    )
+]
+"""How cards are written.  They come before any other grouping, since an expiry date or a code may follow."""
+
 MAY_HOLD = r"[0-9@]|(?i:password|passwd|secret|token|api_key)"
 """What every text with a match of :data:`PERSONAL` contains, for a quick test before the search."""
 
@@ -159,17 +173,40 @@ _KINDS = {
 }
 
 
-def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
-    """``text`` with every valid personal value replaced, and how many were."""
-    replaced = 0
+def _readings(match: re.Match, whole: bool) -> Iterator[str]:
+    """The values that may begin where ``match`` does: its last digits can belong to another number.
+
+    Cards in an unusual grouping are read only if ``whole`` is set.
+    """
+    found, kind = match[0], match.lastgroup
+    if kind == "card":
+        yield from (card[0] for layout in _CARDS if (card := layout.match(match.string, match.start())))
+    if kind != "card" or whole:
+        yield found
+    while kind == "phone" and (shorter := re.match(r"(.+)[ .-]", found)):
+        found = shorter[1]
+        yield found
 
-    def replace(match: re.Match) -> str:
-        nonlocal replaced
-        new = _KINDS[match.lastgroup](key, match[0])
-        replaced += new is not None
-        return match[0] if new is None else new
 
-    return PERSONAL.sub(replace, text), replaced
+def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
+    """``text`` with every valid personal value replaced, and how many were."""
+    parts, copied, at, refused, replaced = [], 0, 0, 0, 0
+    while match := PERSONAL.search(text, at):
+        start = match.start()
+        for found in _readings(match, start >= refused):
+            new = _KINDS[match.lastgroup](key, found)
+            if new is not None:
+                at = start + len(found)
+                parts += text[copied:start], new
+                copied, replaced = at, replaced + 1
+                break
+        else:
+            at = match.end()
+            if match.lastgroup == "card":
+                # Another number may begin at the next group of digits.
+                refused = max(refused, at)
+                at = _DIGITS.match(text, start).end()
+    return "".join([*parts, text[copied:]]), replaced
 
 
 def replace_personal_values(documents: DataFrame, key: bytes) -> DataFrame:

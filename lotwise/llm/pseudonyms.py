@@ -22,11 +22,17 @@ from pyspark.sql import functions as F
 from lotwise.llm.storage import limit_batches
 
 ROUNDS = 10
+LONG = 192
+"""Characters up to which the halves of a value are permuted as one number each."""
 _FIRST_DAY, _DAYS = date(1900, 1, 1).toordinal(), 270 * 271
 _ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 
+_EMAIL = r"(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})"
 PERSONAL = re.compile(
-    r"""(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})
+    # Inside a run of characters, an email would have been found from the start of the run.
+    r"(?<![A-Za-z0-9])(?<![A-Za-z0-9][._%+-])"
+    + _EMAIL
+    + r"""
     | (?P<secret>\bAKIA[A-Z0-9]{16}\b | \b(?i:password|passwd|secret|token|api_key)\s*[=:]\s*["']?[^\s"']{8,})
     | (?<![\w.+-])(?:
         (?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)
@@ -37,6 +43,7 @@ PERSONAL = re.compile(
     )""",
     re.VERBOSE,
 )
+_NEXT_EMAIL = re.compile(r"(?:[._%+-]*+)" + _EMAIL)
 _DIGITS = re.compile(r"\d+")
 _CARDS = [
     re.compile(rf"(?:{layout})(?!\w)")
@@ -71,6 +78,8 @@ def _draw(key: bytes, kind: str, k: int, value: int, values: int) -> int:
 def permute_characters(key: bytes, kind: str, text: str, alphabets: tuple[str, ...] = _ALPHABETS) -> str:
     """Permute the letters and digits of ``text``; each stays in its alphabet."""
     places = [(k, a) for k, c in enumerate(text) for a in alphabets if c in a]
+    if len(places) > LONG:
+        return _permute_long(key, kind, text, places)
     sides = []
     for side in (places[: len(places) // 2], places[len(places) // 2 :]):
         value, values = 0, 1
@@ -86,6 +95,20 @@ def permute_characters(key: bytes, kind: str, text: str, alphabets: tuple[str, .
     return "".join(out)
 
 
+def _permute_long(key: bytes, kind: str, text: str, places: list[tuple[int, str]]) -> str:
+    """The same network with a draw for each character, as numbers of any length would take too long."""
+    out, half = list(text), len(places) // 2
+    sides = places[:half], places[half:]
+    for k in range(ROUNDS):
+        side, other = sides[k % 2], sides[1 - k % 2]
+        said = f"{kind}:{k}:{''.join(out[at] for at, _ in other)}".encode()
+        seed = hashlib.blake2b(said, key=hashlib.sha256(key).digest()).digest()
+        draws = memoryview(hashlib.shake_256(seed).digest(4 * len(side))).cast("I")
+        for (at, a), draw in zip(side, draws, strict=True):
+            out[at] = a[(a.index(out[at]) + draw) % len(a)]
+    return "".join(out)
+
+
 def _check_digit(digits: str) -> str:
     """The last digit that makes a card number valid (Luhn)."""
     twice = (int(c) * 2 for c in digits[::-2])
@@ -178,7 +201,8 @@ def _readings(match: re.Match, whole: bool) -> Iterator[str]:
 
     Cards in an unusual grouping are read only if ``whole`` is set.
     """
-    found, kind = match[0], match.lastgroup
+    kind = match.lastgroup
+    found = match[kind]
     if kind == "card":
         yield from (card[0] for layout in _CARDS if (card := layout.match(match.string, match.start())))
     if kind != "card" or whole:
@@ -191,8 +215,9 @@ def _readings(match: re.Match, whole: bool) -> Iterator[str]:
 def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
     """``text`` with every valid personal value replaced, and how many were."""
     parts, copied, at, refused, replaced = [], 0, 0, 0, 0
-    while match := PERSONAL.search(text, at):
-        start = match.start()
+    # An email may follow the last match without a gap.
+    while match := (at and _NEXT_EMAIL.match(text, at)) or PERSONAL.search(text, at):
+        start = match.start(match.lastgroup)
         for found in _readings(match, start >= refused):
             new = _KINDS[match.lastgroup](key, found)
             if new is not None:

@@ -57,7 +57,7 @@ _CARDS = [
 ]
 """How cards are written.  They come before any other grouping, since an expiry date or a code may follow."""
 
-MAY_HOLD = r"[0-9@]|(?i:password|passwd|secret|token|api_key)"
+MAY_HOLD = r"[0-9@]|AKIA|(?i:password|passwd|secret|token|api_key)"
 """What every text with a match of :data:`PERSONAL` contains, for a quick test before the search."""
 
 

@@ -6,9 +6,9 @@ what is left forms training batches of like length.
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame; all but
 the last keep the columns of ``documents``.  Stages handle null and empty
-texts, repeated rows and empty tables as the operators they call say.  A
-document without ``doc_id`` cannot be named as a copy or as holding a benchmark
-item, so those two stages keep it.
+texts, repeated rows and empty tables as the operators they call say.  Copies
+and benchmark items are looked for row by row, so documents may lack a
+``doc_id`` or share one.
 """
 
 from __future__ import annotations
@@ -25,25 +25,41 @@ from lotwise.llm.pseudonyms import replace_personal_values
 from lotwise.llm.quality import keep_quality
 from lotwise.llm.storage import stored
 
+ROW = "_row"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose quality score passes."""
     return keep_quality(docs, table(spark, sf_dir, "labels"))
 
 
+def with_rows(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with an id of its own for each row."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def row_texts(rows: DataFrame) -> DataFrame:
+    """The texts for operators that name documents by ``doc_id``, which is the row's id here."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each near-duplicate group; of repeated rows, one for each text."""
-    kept = without_ids(docs, near_duplicate_groups(docs).where("not kept"))
-    repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
-    if repeated.isEmpty():
-        return kept
-    again = kept.join(repeated, kept.doc_id.eqNullSafe(repeated.doc_id), "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, kept.doc_id.eqNullSafe(repeated.doc_id), "left_anti").unionByName(again)
+    """The document with the lowest ``doc_id`` in each near-duplicate group; of equal rows without words, one."""
+    rows = with_rows(docs)
+    groups = near_duplicate_groups(row_texts(rows)).select(F.col("doc_id").alias(ROW), "component_id")
+    words = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
+    named = rows.select(ROW, "doc_id", words.alias("words"), F.when(~words, F.col("text")).alias("blank")).join(groups, ROW)
+    group = F.when(F.col("words"), F.col("component_id")).otherwise(F.col("doc_id")).alias("group")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first")
+    kept = named.groupBy("words", "blank", group).agg(first).select(f"first.{ROW}")
+    return without_ids(rows, rows.select(ROW).join(kept, ROW, "left_anti"), ROW).select(docs.columns)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return without_ids(docs, find_benchmark_items(docs, table(spark, sf_dir, "benchmark")))
+    rows = with_rows(docs)
+    found = find_benchmark_items(row_texts(rows), table(spark, sf_dir, "benchmark"))
+    return without_ids(rows, found.select(F.col("doc_id").alias(ROW)), ROW).select(docs.columns)
 
 
 def hide_personal_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

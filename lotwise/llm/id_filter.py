@@ -41,14 +41,14 @@ class IdBitmap:
         return holds(self.place(name)) & F.col(name).isNotNull()
 
 
-def without_ids(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose ``doc_id`` is null or not in ``rejected`` (``doc_id``).
+def without_ids(documents: DataFrame, rejected: DataFrame, name: str = "doc_id") -> DataFrame:
+    """The rows of ``documents`` whose id, in column ``name``, is null or not in ``rejected`` (the same column).
 
     Texts stay where they are read: only ids that pass the bitmap are
     compared exactly, and those passed by chance are few.
     """
-    rejected = stored(rejected.select("doc_id").distinct(), "rejected")
+    rejected = stored(rejected.select(name).distinct(), "rejected")
     test = IdBitmap(rejected).test
-    by_chance = stored(documents.select("doc_id").where(test("doc_id")).distinct().join(rejected, "doc_id", "left_anti"), "by-chance")
-    spared = documents.where(test("doc_id")).join(by_chance, "doc_id", "left_semi").select(documents.columns)
-    return documents.where(~test("doc_id")).unionByName(spared)
+    by_chance = stored(documents.select(name).where(test(name)).distinct().join(rejected, name, "left_anti"), "by-chance")
+    spared = documents.where(test(name)).join(by_chance, name, "left_semi").select(documents.columns)
+    return documents.where(~test(name)).unionByName(spared)

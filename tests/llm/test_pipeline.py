@@ -31,6 +31,21 @@ def test_stages_take_effect(spark, documents, tmp_path):
     assert {r.doc_id for r in batches.collect()} == set(ids)
 
 
+def test_copies_and_benchmark_items_are_dropped_row_by_row(spark, documents, tmp_path):
+    draw = random.Random(4)
+    item = made_up(draw, 30)
+    holds = made_up(draw, 20) + item
+    texts = [made_up(draw, 60) for _ in range(6)]
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, texts[0]), (2, texts[0]), (2, texts[1]), (3, holds), (3, texts[2]), (None, texts[0]), (None, holds + " more"), (None, texts[3])]
+    rows += [(5, texts[4]), (4, texts[4]), (None, texts[5]), (None, texts[5]), (6, None), (6, None), (6, " "), (7, None)]
+    docs = documents(rows)
+    for stage in (corpus_pipeline.keep_one_of_each_group, corpus_pipeline.drop_benchmark_items):
+        docs = stage(spark, docs, str(tmp_path))
+    left = [(1, texts[0]), (2, texts[1]), (3, texts[2]), (None, texts[3]), (4, texts[4]), (None, texts[5]), (6, None), (6, " "), (7, None)]
+    assert sorted(map(str, left)) == sorted(str((r.doc_id, r.text)) for r in docs.collect())
+
+
 def test_dropping_ids_is_exact_when_the_bitmap_is_full(documents, monkeypatch):
     monkeypatch.setattr(id_filter, "FILTER_BITS", 15)
     docs = documents([(k, str(k)) for k in range(40_000)] + [(None, "kept"), (1, "again")])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm.decontamination import find_benchmark_items
+from lotwise.llm.hidden_markov import score_texts
 from lotwise.llm.length_buckets import bucket_batches
 from lotwise.llm.near_duplicates import near_duplicate_groups
 from lotwise.llm.packing import pack_documents
@@ -90,3 +91,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth one."""
     vectors = integer_vectors(table(spark, data_dir, "embeddings"))
     return top_scores(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document by a hidden Markov model learnt from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return score_texts(table(spark, data_dir, "documents"), held_out)

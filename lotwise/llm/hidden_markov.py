@@ -45,7 +45,7 @@ STAY = 0.95
 END = np.uint64(0)
 WORDS_AT_ONCE = 2_000_000
 PIECE, PIECES_AT_ONCE = 64, 8_192
-LONG = 2_048
+LONG = 16_384
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lotwise.llm.decontamination import find_benchmark_items
 from lotwise.llm.hidden_markov import score_texts
 from lotwise.llm.length_buckets import bucket_batches
+from lotwise.llm.manifest import document_leaves, prove
 from lotwise.llm.near_duplicates import near_duplicate_groups
 from lotwise.llm.packing import pack_documents
 from lotwise.llm.pseudonyms import replace_personal_values
@@ -97,3 +98,19 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document by a hidden Markov model learnt from nine tenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     return score_texts(table(spark, data_dir, "documents"), held_out)
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a Merkle manifest by source, and whether its copy without line breaks is found out.
+
+    The copies stand for a damaged store: about half of all documents, chosen
+    by their ids, lose the line breaks in their texts.
+    """
+    damaged = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    text_now = F.when(damaged, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    proofs = prove(document_leaves(table(spark, data_dir, "documents"), text_now))
+    siblings = F.array_join(F.zip_with("before", "after", lambda a, b: F.concat(a, b)), "")
+    return proofs.select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"),
+    )

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.llm.alignment import align, link_counts, with_rare_links
 from lotwise.llm.decontamination import find_benchmark_items
 from lotwise.llm.hidden_markov import score_texts
 from lotwise.llm.length_buckets import bucket_batches
@@ -26,6 +27,7 @@ OVER_LIMIT = 4096
 SHARDS = 16
 RANKS, RANKS_END = "byte_bpe_50k.tiktoken", 50256
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_LEVEL = "byte_bpe_50k.json"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -114,3 +116,11 @@ def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
         F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"),
     )
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common their links are in all documents."""
+    documents, files = table(spark, data_dir, "documents"), (tokenizer_file(BYTE_LEVEL), tokenizer_file(PIECE_MODEL))
+    counts = link_counts(documents, *files)
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return with_rare_links(align(documents, *files, counts).withColumn("groups_sha256", groups).drop("groups"), counts)

@@ -9,23 +9,23 @@ with whole tokens.  Tokens are linked if their bytes overlap.
 * Groups are found by divide and conquer: from the middle of a stretch
   outwards, ends of A are looked up among those of B by bisection.  The first
   that both have divides the stretch, and both halves are treated alike; a
-  stretch without a shared cut is a group.
+  stretch without a shared cut is a group.  Many stretches are divided at once.
 * A space after a word is a shared cut in any text, since neither tokenizer
   joins a word to the space behind it.  So texts are first divided there, and
   each worker keeps the groups of the words it has met.
-* How often two tokens are linked in the whole corpus is counted once.  The
-  counts of the commonest pairs are broadcast, in a table of fixed size; only
-  the other pairs of each text are joined with the full counts.
+* How often two tokens are linked in the whole corpus is counted from the
+  aligned texts, without encoding them again.  The counts of the commonest
+  pairs are broadcast, in a table of fixed size; only the other pairs of each
+  text are joined with the full counts.
 """
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 from array import array
-from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,33 +40,46 @@ from lotwise.llm.storage import limit_batches, stored
 BROADCAST_PAIRS = 500_000
 KEPT_WORDS = 300_000
 PAIRS_AT_ONCE = 4_000_000
+JOINED_CHARS = 50_000
 
 _AFTER_WORD = re.compile(r"(?<=\S) ")
 
 
-def groups(a: list[int], b: list[int], a_from: int, a_to: int, b_from: int, b_to: int) -> Iterator[tuple[int, int, int, int]]:
-    """The groups in a stretch of tokens, given the ascending ends of all tokens; the stretch ends at a shared cut.
-
-    Each group is a range of A's tokens and one of B's.
+def _cuts_near_middle(a: np.ndarray, b: np.ndarray, stretches: np.ndarray) -> np.ndarray:
+    """For each stretch the token of A nearest its middle that ends at a shared cut inside it, or -1."""
+    a_from, a_to, b_from, b_to = stretches
+    cut = np.full(len(a_from), -1)
+    size, middle = a_to - a_from, (a_from + a_to - 1) // 2
+    left, step = np.flatnonzero((size > 1) & (b_to - b_from > 1)), 0
+    while len(left):
+        at = middle[left] + (step + 1) // 2 * (-1 if step % 2 else 1)
+        inside = (at >= a_from[left]) & (at < a_to[left] - 1)
+        end = a[np.where(inside, at, 0)]
+        shared = inside & (b[np.searchsorted(b, end)] == end)
+        cut[left[shared]] = at[shared]
+        step += 1
+        left = left[~shared & (size[left] > step)]
+    return cut
+
+
+def groups(a: np.ndarray, b: np.ndarray, a_to: np.ndarray, b_to: np.ndarray) -> np.ndarray:
+    """All groups, in order, as columns ``a_from, a_to, b_from, b_to``.
+
+    ``a`` and ``b`` are the ascending ends of all tokens.  Stretches to begin
+    with go up to A's token ``a_to`` and B's token ``b_to``, which end at
+    shared cuts.  All stretches are divided side by side.
     """
-    middle = (a_from + a_to - 1) // 2
-    for away in range(a_to - a_from):
-        for k in {middle - away, middle + away}:
-            if a_from <= k < a_to - 1:
-                at = bisect_left(b, a[k], b_from, b_to)
-                if b[at] == a[k]:
-                    yield from groups(a, b, a_from, k + 1, b_from, at + 1)
-                    yield from groups(a, b, k + 1, a_to, at + 1, b_to)
-                    return
-    yield a_from, a_to, b_from, b_to
-
-
-def links(a: list[int], b: list[int], group: tuple[int, int, int, int]) -> Iterator[tuple[int, int]]:
-    """The tokens of a group whose bytes overlap, in order."""
-    i, a_to, j, b_to = group
-    while i < a_to and j < b_to:
-        yield i, j
-        i, j = i + (a[i] <= b[j]), j + (b[j] <= a[i])
+    stretches = np.stack([np.append(0, a_to[:-1]), a_to, np.append(0, b_to[:-1]), b_to])
+    found = []
+    while stretches.shape[1]:
+        cut = _cuts_near_middle(a, b, stretches)
+        found.append(stretches[:, cut < 0])
+        a_from, a_to, b_from, b_to = stretches[:, cut >= 0]
+        a_cut = cut[cut >= 0] + 1
+        b_cut = np.searchsorted(b, a[a_cut - 1]) + 1
+        stretches = np.hstack([[a_from, a_cut, b_from, b_cut], [a_cut, a_to, b_cut, b_to]])
+    whole = np.hstack(found)
+    return whole[:, np.argsort(whole[0])]
 
 
 class PairTable:
@@ -101,7 +114,11 @@ class WordAligner:
         self.a_bytes = {k: bytes(map(byte_of.get, entry)) for entry, k in self.a.get_vocab(with_added_tokens=False).items()}
         pieces = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(pieces)]
+        self.a_sizes = np.array([len(self.a_bytes[k]) for k in range(len(self.a_bytes))])
+        self.b_sizes = np.array([len(x) for x in self.b_bytes])
         self.by_word = not any("▁" in p.lstrip("▁") for p in pieces)
+        # Every id with what can follow it in a list of groups; a line break ends a word.
+        self.written = [f"{k}{after}" for k in range(max(len(self.a_bytes), len(pieces))) for after in ",|;\n"]
         self.forget()
 
     def forget(self) -> None:
@@ -111,30 +128,54 @@ class WordAligner:
         self.sizes = array("q")  # tokens of A and of B, groups and links of each word
         self.pairs, self.pairs_to = array("q"), array("q", [0])
 
-    def _learn(self, words: list[str]) -> None:
+    def _align(self, words: list[str]) -> bool:
+        """Align ``words`` in one go, joined by spaces; false if a tokenizer does not give them back byte by byte."""
+        text = " ".join(words)
+        a_ids = self.a.encode(f" {text}", add_special_tokens=False).ids
         # A space at the end of a text leaves an empty word; the model makes one piece of it in the text, and none alone.
-        in_b = [ids if word else [self.b.piece_to_id("▁")] for word, ids in zip(words, self.b.encode(words, num_threads=1), strict=True)]
-        in_a = self.a.encode_batch([" " + w for w in words], add_special_tokens=False)
-        for word, found, b_ids in zip(words, in_a, in_b, strict=True):
-            a_ids = found.ids
-            a_bytes, b_bytes = [self.a_bytes[k] for k in a_ids], [self.b_bytes[k] for k in b_ids]
-            self.place[word] = len(self.texts)
-            if not b"".join(a_bytes) == b"".join(b_bytes) == f" {word}".encode():
-                self.unlike.add(word)
-                parts, pairs = [], []
-            elif len(a_ids) == len(b_ids) == 1:
-                parts, pairs = [f"{a_ids[0]}|{b_ids[0]}"], [a_ids[0] << 32 | b_ids[0]]
+        b_ids = self.b.encode(text) if text else [self.b.piece_to_id("▁")]
+        if not b"".join(map(self.a_bytes.get, a_ids)) == b"".join(map(self.b_bytes.__getitem__, b_ids)) == f" {text}".encode():
+            return False
+        a_ids, b_ids = np.array(a_ids), np.array(b_ids)
+        a, b = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
+        ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        a_to, b_to = np.searchsorted(a, ends) + 1, np.searchsorted(b, ends) + 1
+        found = groups(a, b, a_to, b_to)
+        # Each stretch between neighbouring ends of any token lies in one token of A and one of B: a link.
+        either = np.union1d(a, b)
+        pairs = a_ids[np.searchsorted(a, either)] << 32 | b_ids[np.searchsorted(b, either)]
+        to = np.stack([a_to, b_to, np.searchsorted(found[1], a_to) + 1, np.searchsorted(either, ends) + 1], 1)
+        self.sizes.frombytes(np.diff(to, axis=0, prepend=0).tobytes())
+        self.pairs_to.frombytes((to[:, 3] + len(self.pairs)).tobytes())
+        self.pairs.frombytes(pairs.tobytes())
+        after_a, after_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        after_a[found[1] - 1], after_b[found[3] - 1], after_b[b_to - 1] = 1, 2, 3
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.repeat(found[2], found[1] - found[0])] = a_ids * 4 + after_a
+        order[np.arange(len(b)) + np.repeat(found[1], found[3] - found[2])] = b_ids * 4 + after_b
+        self.place.update(zip(words, range(len(self.texts), len(self.texts) + len(words)), strict=True))
+        self.texts += "".join(map(self.written.__getitem__, order.tolist())).split("\n")[:-1]
+        return True
+
+    def _learn(self, words: list[str]) -> None:
+        """Align new words: many at once, but for those that are not followed by a space in any text."""
+        alone, together, chars = [], [], 0
+        for last, word in enumerate(words, 1 - len(words)):
+            if not self.by_word or not word or word[-1].isspace() or "▁" in word:
+                alone.append(word)
             else:
-                a, b = list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes)))
-                parts, pairs = [], []
-                for group in groups(a, b, 0, len(a), 0, len(b)):
-                    a_from, a_to, b_from, b_to = group
-                    parts.append(f"{','.join(map(str, a_ids[a_from:a_to]))}|{','.join(map(str, b_ids[b_from:b_to]))}")
-                    pairs += [a_ids[i] << 32 | b_ids[j] for i, j in links(a, b, group)]
-            self.texts.append(";".join(parts))
-            self.sizes.extend((len(a_ids), len(b_ids), len(parts), len(pairs)))
-            self.pairs.extend(pairs)
-            self.pairs_to.append(len(self.pairs))
+                together.append(word)
+                chars += len(word)
+            if together and (not last or chars > JOINED_CHARS):
+                alone += [] if self._align(together) else together
+                together, chars = [], 0
+        for word in alone:
+            if not self._align([word]):
+                self.place[word] = len(self.texts)
+                self.unlike.add(word)
+                self.texts.append("")
+                self.sizes.extend([0] * 4)
+                self.pairs_to.append(len(self.pairs))
 
     def words(self, texts: list[str | None]) -> tuple[list[int], np.ndarray]:
         """The places of all words of ``texts``, and where each text begins among them, with the total last.
@@ -146,14 +187,14 @@ class WordAligner:
         self._learn(sorted(new))
         if self.unlike:
             split = [parts if self.unlike.isdisjoint(parts) else [] for parts in split]
-        return list(map(self.place.__getitem__, chain.from_iterable(split))), np.cumsum([0, *map(len, split)])
+        return list(map(self.place.__getitem__, itertools.chain.from_iterable(split))), np.cumsum([0, *map(len, split)])
 
-    def pairs_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The linked pairs of each of ``words``, one after another, and how many each has."""
+    def pairs_of(self, words: np.ndarray) -> np.ndarray:
+        """The linked pairs of all ``words``, one word after another."""
         to = np.frombuffer(self.pairs_to, np.int64)
         n = to[words + 1] - to[words]
         at = np.arange(n.sum()) + np.repeat(to[words] - (np.cumsum(n) - n), n)
-        return np.frombuffer(self.pairs, np.int64)[at] if len(at) else np.zeros(0, np.int64), n
+        return np.frombuffer(self.pairs, np.int64)[at] if len(at) else np.zeros(0, np.int64)
 
 
 _aligners: dict[tuple[str, str], WordAligner] = {}
@@ -169,12 +210,47 @@ def _aligner(a_file: str, b_file: str) -> WordAligner:
     return own
 
 
-def _texts(documents: DataFrame) -> DataFrame:
+ALIGNED = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, link_a array<int>, link_b array<int>, groups string"
+
+
+def align(documents: DataFrame, a_file: str, b_file: str) -> DataFrame:
+    """The aligned tokens of every text, one row for each row of ``documents`` (``doc_id, text``).
+
+    ``groups`` lists the groups as ``a1,a2|b1;a3|b2,b3`` with token ids in
+    order, ``link_a`` and ``link_b`` the ids of all links.  ``row`` tells rows
+    apart.  Null and empty texts have no tokens, nor have those that one
+    tokenizer does not give back byte by byte.  Both files must be readable on
+    every executor.
+    """
+
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = _aligner(a_file, b_file)
+            places, begin = own.words(batch.column(2).to_pylist())
+            words = np.array(places, np.int64)
+            per_text = lambda x, begin=begin: np.diff(np.append(0, np.cumsum(x))[begin])
+            sizes = np.frombuffer(own.sizes, np.int64).reshape(-1, 4)[words] if places else np.zeros((0, 4), np.int64)
+            totals = [per_text(x) for x in sizes.T]
+            pairs, to = own.pairs_of(words), np.append(0, np.cumsum(totals[3])).astype(np.int32)
+            texts = [";".join(map(own.texts.__getitem__, places[a:b])) for a, b in itertools.pairwise(begin.tolist())]
+            linked = [pa.ListArray.from_arrays(to, ids.astype(np.int32)) for ids in (pairs >> 32, pairs & 0xFFFFFFFF)]
+            columns = [batch.column(0), batch.column(1), *map(pa.array, totals), *linked, pa.array(texts, pa.string())]
+            yield pa.record_batch(columns, names=[part.split()[0] for part in ALIGNED.split(", ")])
+
     limit_batches(documents.sparkSession)
-    return documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    row = F.monotonically_increasing_id().alias("row")
+    texts = documents.select(row, F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return texts.mapInArrow(aligned, ALIGNED)
 
 
-def link_counts(documents: DataFrame, a_file: str, b_file: str) -> DataFrame:
+def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The links of a batch as pairs (A's id times 2**32 plus B's), and where each text begins among them, with the total last."""
+    a, b = batch["link_a"], batch["link_b"]
+    begin = np.append(0, np.cumsum(a.value_lengths().to_numpy(zero_copy_only=False))).astype(np.int64)
+    return a.flatten().to_numpy().astype(np.int64) << 32 | b.flatten().to_numpy(), begin
+
+
+def link_counts(aligned: DataFrame) -> DataFrame:
     """How often two tokens are linked in all texts: ``pair`` (A's id times 2**32 plus B's), ``n`` and ``best``.
 
     ``best`` tells whether no other token of A is linked more often to the same token of B.
@@ -189,74 +265,52 @@ def link_counts(documents: DataFrame, a_file: str, b_file: str) -> DataFrame:
             return pa.record_batch([found, total], names=["pair", "n"])
 
         for batch in batches:
-            own = _aligner(a_file, b_file)
-            words, times = np.unique(np.array(own.words(batch.column(0).to_pylist())[0], np.int64), return_counts=True)
-            found, per_word = own.pairs_of(words)
+            found, times = np.unique(_pairs(batch)[0], return_counts=True)
             pairs.append(found)
-            n.append(np.repeat(times, per_word))
+            n.append(times)
             waiting += len(found)
             if waiting > PAIRS_AT_ONCE:
                 part = sums()
-                pairs, n, waiting = [part["pair"].to_numpy()], [part["n"].to_numpy()], 0
-                if part.num_rows > PAIRS_AT_ONCE // 2:
+                pairs, n, waiting = [part["pair"].to_numpy()], [part["n"].to_numpy()], part.num_rows
+                if waiting > PAIRS_AT_ONCE // 2:
                     yield part
-                    pairs, n = [], []
+                    pairs, n, waiting = [], [], 0
         if pairs:
             yield sums()
 
-    counts = stored(_texts(documents).select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "links")
-    b_id = F.col("pair").bitwiseAND(0xFFFFFFFF).alias("b_id")
-    highest = counts.groupBy(b_id).agg(F.max("n").alias("highest"))
-    return stored(counts.withColumn("b_id", b_id).join(highest, "b_id").select("pair", "n", (F.col("n") == F.col("highest")).alias("best")), "link-counts")
+    parts = aligned.select("link_a", "link_b").mapInArrow(count, "pair long, n long")
+    counts = stored(parts.groupBy("pair").agg(F.sum("n").alias("n")).withColumn("b_id", F.col("pair").bitwiseAND(0xFFFFFFFF)), "links")
+    highest = counts.groupBy("b_id").agg(F.max("n").alias("highest"))
+    return stored(counts.join(highest, "b_id").select("pair", "n", (F.col("n") == F.col("highest")).alias("best")), "link-counts")
 
 
-ALIGNED = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, others array<long>, groups string"
+def with_link_counts(aligned: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS) -> DataFrame:
+    """A stored table of aligned texts with ``n_best`` and ``count_sum`` in place of ``row`` and the links.
 
-
-def align(documents: DataFrame, a_file: str, b_file: str, counts: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS) -> DataFrame:
-    """The aligned tokens of every text, one row for each row of ``documents`` (``doc_id, text``).
-
-    ``groups`` lists the groups as ``a1,a2|b1;a3|b2,b3`` with token ids in
-    order; the other columns count tokens, groups and links.  ``n_best`` and
-    ``count_sum`` are still without the pairs in ``others``; add these with
-    ``with_rare_links``.  Null and empty texts have no tokens, nor have those
-    that one tokenizer does not give back byte by byte.
+    ``count_sum`` adds up the corpus-wide counts of a text's links; ``n_best``
+    counts those links that are the most frequent ones of their B token.
     """
-    table = documents.sparkSession.sparkContext.broadcast(PairTable(commonest(counts, broadcast_pairs)))
+    counts = link_counts(aligned)
+    table = aligned.sparkSession.sparkContext.broadcast(PairTable(commonest(counts, broadcast_pairs)))
+    kept = {name: kind for name, kind in aligned.dtypes if name not in ("link_a", "link_b")}
 
-    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = _aligner(a_file, b_file)
-            places, begin = own.words(batch.column(2).to_pylist())
-            words, at = np.unique(np.array(places, np.int64), return_inverse=True)
-            pairs, per_word = own.pairs_of(words)
+            pairs, begin = _pairs(batch)
             n, best, missing = table.value.find(pairs)
-            to = np.append(0, np.cumsum(per_word))
-            per_word_sum = lambda x, to=to: np.diff(np.append(0, np.cumsum(x))[to])
-            sizes = np.frombuffer(own.sizes, np.int64).reshape(-1, 4)[words] if len(words) else np.zeros((0, 4), np.int64)
-            values = [*sizes.T, per_word_sum(best.astype(np.int64)), per_word_sum(n)]
-            per_text = lambda x, at=at, begin=begin: np.diff(np.append(0, np.cumsum(x[at]))[begin])
-            rare = per_word_sum(missing.astype(np.int64))
-            others = [pairs[a:b][missing[a:b]] for a, b in ((to[w], to[w + 1]) for w in at[rare[at] > 0])]
-            others_to = np.append(0, np.cumsum(per_text(rare))).astype(np.int32)
-            texts = [";".join(map(own.texts.__getitem__, places[a:b])) for a, b in zip(begin[:-1], begin[1:], strict=True)]
-            yield pa.record_batch(
-                [
-                    batch.column(0), batch.column(1), *(pa.array(per_text(x)) for x in values),
-                    pa.ListArray.from_arrays(others_to, np.concatenate([np.zeros(0, np.int64), *others])), pa.array(texts, pa.string()),
-                ],
-                names=[part.split()[0] for part in ALIGNED.split(", ")],
-            )
-
-    return _texts(documents).mapInArrow(aligned, ALIGNED)
-
-
-def with_rare_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """``aligned`` with ``n_best`` and ``count_sum`` over all links, without ``row`` and ``others``."""
-    aligned = stored(aligned, "aligned")
+            per_text = lambda x, begin=begin: np.diff(np.append(0, np.cumsum(x))[begin])
+            to = np.append(0, np.cumsum(per_text(missing.astype(np.int64)))).astype(np.int32)
+            others = pa.ListArray.from_arrays(to, pairs[missing])
+            added = [pa.array(per_text(best.astype(np.int64))), pa.array(per_text(n)), others]
+            yield pa.record_batch([*(batch[x] for x in kept), *added], names=[*kept, "in_best", "in_sum", "others"])
+
+    fields = ", ".join(f"{name} {kind}" for name, kind in kept.items())
+    weighed = stored(aligned.mapInArrow(weigh, f"{fields}, in_best long, in_sum long, others array<long>"), "weighed-links")
     rare = (
-        aligned.select("row", F.explode("others").alias("pair")).join(counts, "pair")
+        weighed.select("row", F.explode("others").alias("pair")).join(counts, "pair")
         .groupBy("row").agg(F.count_if("best").alias("more_best"), F.sum("n").alias("more"))
     )
-    more = lambda name, added: (F.col(name) + F.coalesce(added, F.lit(0))).alias(name)
-    return aligned.join(rare, "row", "left").withColumns({"n_best": more("n_best", "more_best"), "count_sum": more("count_sum", "more")}).drop("row", "others", "more_best", "more")
+    total = lambda known, more: F.col(known) + F.coalesce(more, F.lit(0))
+    return weighed.join(rare, "row", "left").select(
+        *(x for x in kept if x != "row"), total("in_best", "more_best").alias("n_best"), total("in_sum", "more").alias("count_sum")
+    )

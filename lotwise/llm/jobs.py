@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.llm.alignment import align, link_counts, with_rare_links
+from lotwise.llm.alignment import align, with_link_counts
 from lotwise.llm.decontamination import find_benchmark_items
 from lotwise.llm.hidden_markov import score_texts
 from lotwise.llm.length_buckets import bucket_batches
@@ -120,7 +120,6 @@ def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document, and how common their links are in all documents."""
-    documents, files = table(spark, data_dir, "documents"), (tokenizer_file(BYTE_LEVEL), tokenizer_file(PIECE_MODEL))
-    counts = link_counts(documents, *files)
+    aligned = align(table(spark, data_dir, "documents"), tokenizer_file(BYTE_LEVEL), tokenizer_file(PIECE_MODEL))
     groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return with_rare_links(align(documents, *files, counts).withColumn("groups_sha256", groups).drop("groups"), counts)
+    return with_link_counts(stored(aligned.withColumn("groups_sha256", groups).drop("groups"), "aligned"))

@@ -6,11 +6,12 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from lotwise.llm.alignment import align, groups, link_counts, with_rare_links
+from lotwise.llm.alignment import align, groups, with_link_counts
 
 
 @pytest.fixture(scope="module")
@@ -67,8 +68,7 @@ def test_alignments_equal_whole_texts(documents, files, broadcast_pairs):
          ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in found))
         for i, found, linked in plain
     ]
-    counts = link_counts(documents(rows), *files)
-    aligned = with_rare_links(align(documents(rows), *files, counts, broadcast_pairs), counts)
+    aligned = with_link_counts(align(documents(rows), *files), broadcast_pairs)
     columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
     assert sorted(map(str, map(tuple, aligned.select(columns).collect()))) == sorted(map(str, want))
     assert sum(not x for _, x, _ in plain) > 10
@@ -78,11 +78,13 @@ def test_groups_of_any_stretch():
     draw = random.Random(5)
     for _ in range(300):
         end = draw.randrange(2, 60)
-        a, b = (sorted({*draw.sample(range(1, end), draw.randrange(0, end - 1)), end}) for _ in "ab")
-        cuts = sorted({*a} & {*b})
-        assert [(a[x[1] - 1], b[x[3] - 1]) for x in groups(a, b, 0, len(a), 0, len(b))] == [(c, c) for c in cuts]
+        a, b = (np.array(sorted({*draw.sample(range(1, end), draw.randrange(0, end - 1)), end})) for _ in "ab")
+        cuts = sorted({*a.tolist()} & {*b.tolist()})
+        a_from, a_to, b_from, b_to = groups(a, b, np.array([len(a)]), np.array([len(b)]))
+        assert a[a_to - 1].tolist() == b[b_to - 1].tolist() == cuts
+        assert a_from.tolist() == [0, *a_to[:-1]]
+        assert b_from.tolist() == [0, *b_to[:-1]]
 
 
 def test_empty_table(documents, files):
-    counts = link_counts(documents([]), *files)
-    assert with_rare_links(align(documents([]), *files, counts), counts).count() == 0
+    assert with_link_counts(align(documents([]), *files)).count() == 0

@@ -29,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,8 @@ from lotwise.llm.frequent import commonest
 from lotwise.llm.storage import limit_batches, stored
 
 BROADCAST_PAIRS = 500_000
-KEPT_WORDS = 300_000
+KEPT_WORDS = 200_000
+SLICE_BYTES = 1 << 19
 PAIRS_AT_ONCE = 4_000_000
 JOINED_CHARS = 50_000
 
@@ -213,6 +215,15 @@ def _aligner(a_file: str, b_file: str) -> WordAligner:
 ALIGNED = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, link_a array<int>, link_b array<int>, groups string"
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with texts of about ``SLICE_BYTES``."""
+    for batch in batches:
+        before = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)) // SLICE_BYTES
+        starts = np.flatnonzero(np.diff(before, prepend=-1)).tolist()
+        for first, last in itertools.pairwise([*starts, len(batch)]):
+            yield batch.slice(first, last - first)
+
+
 def align(documents: DataFrame, a_file: str, b_file: str) -> DataFrame:
     """The aligned tokens of every text, one row for each row of ``documents`` (``doc_id, text``).
 
@@ -224,7 +235,7 @@ def align(documents: DataFrame, a_file: str, b_file: str) -> DataFrame:
     """
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             own = _aligner(a_file, b_file)
             places, begin = own.words(batch.column(2).to_pylist())
             words = np.array(places, np.int64)

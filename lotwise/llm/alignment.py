@@ -22,6 +22,7 @@ with whole tokens.  Tokens are linked if their bytes overlap.
 from __future__ import annotations
 
 import itertools
+import json
 import os
 import re
 from array import array
@@ -31,11 +32,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lotwise.llm.frequent import commonest
+from lotwise.llm.packing import WORDS
 from lotwise.llm.storage import limit_batches, stored
 
 BROADCAST_PAIRS = 500_000
@@ -43,6 +46,7 @@ KEPT_WORDS = 200_000
 SLICE_BYTES = 1 << 19
 PAIRS_AT_ONCE = 4_000_000
 JOINED_CHARS = 50_000
+LONG_WORD = 1_000
 
 _AFTER_WORD = re.compile(r"(?<=\S) ")
 
@@ -120,9 +124,19 @@ class WordAligner:
         self.b_sizes = np.array([len(x) for x in self.b_bytes])
         self.by_word = not any("▁" in p.lstrip("▁") for p in pieces)
         # Every id with what can follow it in a list of groups; a line break ends a word.
+        self.quick = self._quick_encoder()
         self.written = [f"{k}{after}" for k in range(max(len(self.a_bytes), len(pieces))) for after in ",|;\n"]
         self.forget()
 
+    def _quick_encoder(self) -> tiktoken.Encoding | None:
+        """The same encoding in a quicker library, which needs ids in the order of merges; else none."""
+        of_entry = self.a.get_vocab(with_added_tokens=False)
+        merges = json.loads(self.a.to_str())["model"]["merges"]
+        ids = [of_entry["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
+        if not self.by_word or sorted(ids) != ids:
+            return None
+        return tiktoken.Encoding("own", pat_str=WORDS, mergeable_ranks={x: k for k, x in self.a_bytes.items()}, special_tokens={})
+
     def forget(self) -> None:
         self.place: dict[str, int] = {}
         self.unlike: set[str] = set()
@@ -130,10 +144,13 @@ class WordAligner:
         self.sizes = array("q")  # tokens of A and of B, groups and links of each word
         self.pairs, self.pairs_to = array("q"), array("q", [0])
 
-    def _align(self, words: list[str]) -> bool:
+    def _align(self, words: list[str], quickly: bool = False) -> bool:
         """Align ``words`` in one go, joined by spaces; false if a tokenizer does not give them back byte by byte."""
         text = " ".join(words)
-        a_ids = self.a.encode(f" {text}", add_special_tokens=False).ids
+        if quickly:
+            a_ids = self.quick.encode_ordinary(f" {text}")
+        else:
+            a_ids = self.a.encode_batch_fast([f" {text}"], add_special_tokens=False)[0].ids
         # A space at the end of a text leaves an empty word; the model makes one piece of it in the text, and none alone.
         b_ids = self.b.encode(text) if text else [self.b.piece_to_id("▁")]
         if not b"".join(map(self.a_bytes.get, a_ids)) == b"".join(map(self.b_bytes.__getitem__, b_ids)) == f" {text}".encode():
@@ -160,16 +177,19 @@ class WordAligner:
         return True
 
     def _learn(self, words: list[str]) -> None:
-        """Align new words: many at once, but for those that are not followed by a space in any text."""
+        """Align new words, many at once.
+
+        Long ones go alone, and those that are not followed by a space in any text.
+        """
         alone, together, chars = [], [], 0
         for last, word in enumerate(words, 1 - len(words)):
-            if not self.by_word or not word or word[-1].isspace() or "▁" in word:
+            if not self.quick or not word or len(word) > LONG_WORD or word[-1].isspace() or "▁" in word:
                 alone.append(word)
             else:
                 together.append(word)
                 chars += len(word)
             if together and (not last or chars > JOINED_CHARS):
-                alone += [] if self._align(together) else together
+                alone += [] if self._align(together, quickly=True) else together
                 together, chars = [], 0
         for word in alone:
             if not self._align([word]):

@@ -13,6 +13,7 @@ Tokens are written once, where their text is read; nothing is shuffled.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,9 @@ ROWS_AT_ONCE = 256
 
 # The split pattern that the rank files are made for.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = 100_000
+# Python also counts the four separators U+001C to U+001F as white space; the pattern above does not.
+_LONG_SPACE = re.compile(rf"[^\S\x1c-\x1f]{{{LONG_SPACE},}}(?=[\S\x1c-\x1f])")
 
 PACKED = "pack long, token_ids binary, cumulative_lengths array<int>, positions binary, doc_ids array<long>, first_tokens array<long>"
 _encodings: dict[str, tiktoken.Encoding] = {}
@@ -93,6 +97,20 @@ def best_fit(lengths: list[int], most: int) -> list[list[int]]:
     return sequences
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a whole text; strings of special tokens are plain text.
+
+    The library fails on about a million white-space characters before a word.
+    Such a run, less its last character, is a pre-token of its own, and is
+    handed over as one.
+    """
+    parts, done = [], 0
+    for run in _LONG_SPACE.finditer(text) if len(text) > LONG_SPACE else ():
+        parts += [encoding.encode_to_numpy(text[done : run.start()], disallowed_special=()), encoding._encode_single_piece(run[0][:-1])]
+        done = run.end() - 1
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[done:], disallowed_special=())]).astype(np.uint16)
+
+
 def pack_documents(documents: DataFrame, rank_file: str, end_id: int, length: int = LENGTH, window_tokens: int = WINDOW_TOKENS) -> DataFrame:
     """Packed sequences of all ``documents`` (``doc_id, text``), one in each row.
 
@@ -107,7 +125,7 @@ def pack_documents(documents: DataFrame, rank_file: str, end_id: int, length: in
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(rank_file).encode_to_numpy
+        own = encoding(rank_file)
         made = TaskContext.get().partitionId() << 33
         full: list[list[tuple]] = []
         waiting: list[tuple] = []
@@ -122,7 +140,7 @@ def pack_documents(documents: DataFrame, rank_file: str, end_id: int, length: in
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encode(text.as_py() or "", disallowed_special=()).astype(np.uint16), np.uint16(end_id))
+                ids = np.append(token_ids(own, text.as_py() or ""), np.uint16(end_id))
                 pieces = [(doc_id, k, ids[k : k + length]) for k in range(0, len(ids), length)]
                 if len(pieces[-1][2]) < length:
                     waiting.append(pieces.pop())

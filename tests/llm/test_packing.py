@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from lotwise.llm.packing import best_fit, encoding, pack_documents
+from lotwise.llm.packing import best_fit, encoding, pack_documents, token_ids
 
 
 def plain_best_fit(lengths, most):
@@ -51,3 +51,11 @@ def test_round_trip(documents):
         assert tokens.pop() == 50256
         assert encoding(rank_file).decode(tokens) == (text or "")
     assert pack_documents(documents([]), rank_file, 50256).collect() == []
+
+
+def test_white_space_of_any_length():
+    """Runs that the library can still take give the same ids in one piece; longer ones no longer fail."""
+    own = encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    text = "a" + " \n" * 120_000 + "word \t" + " " * 150_000 + "b  "
+    assert token_ids(own, text).tolist() == own.encode_ordinary(text)
+    assert own.decode(token_ids(own, "x" + " " * 2_000_000 + "y").tolist()) == "x" + " " * 2_000_000 + "y"

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import secrets
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from lotwise.session import new_location
 from lotwise.sources.tables import table_path
 
 OVER_LIMIT = 4096
+KEY_SETTING = "spark.lotwise.pseudonym.key"
 SHARDS = 16
 RANKS, RANKS_END = "byte_bpe_50k.tiktoken", 50256
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -40,8 +43,11 @@ def tokenizer_file(name: str) -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
-    """The secret in ``spark.lotwise.pseudonym.key``; without it, pseudonyms can be undone by anyone."""
-    return spark.conf.get("spark.lotwise.pseudonym.key", "not secret").encode()
+    """The secret in ``spark.lotwise.pseudonym.key``; if unset, one is drawn that lasts as long as the session."""
+    if not spark.conf.get(KEY_SETTING, ""):
+        warnings.warn(f"{KEY_SETTING} is not set: pseudonyms of this session will not match those of others", stacklevel=2)
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING).encode()
 
 
 def length_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.storage import limit_batches
+from lotwise.llm.storage import limit_batches, unused_name
 
 ROUNDS = 10
 LONG = 192
@@ -234,26 +234,26 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
     return "".join([*parts, text[copied:]]), replaced
 
 
-def replace_personal_values(documents: DataFrame, key: bytes) -> DataFrame:
-    """``documents`` with pseudonyms in ``text``, and the count of them in a last column ``n_replaced``.
+def replace_personal_values(documents: DataFrame, key: bytes, count_as: str = "n_replaced") -> DataFrame:
+    """``documents`` with pseudonyms in ``text``, and the count of them in a last column ``count_as``.
 
     Emails keep their domain; cards stay valid; days stay days from 1900 to
     2102; phone numbers keep their country code; keys and passwords keep
     their length and kinds of characters.  Numbers that fail their check stay.
     Null texts stay null with a count of 0.  Other columns are untouched,
-    except that a column ``n_replaced`` is overwritten.
+    except that one named ``count_as`` is overwritten.
     """
 
-    @F.pandas_udf("text string, n_replaced int")
+    @F.pandas_udf("text string, n int")
     def replace(texts: pd.Series) -> pd.DataFrame:
         found = [(None, 0) if t is None else pseudonymise(t, key) for t in texts]
-        return pd.DataFrame(found, columns=["text", "n_replaced"])
+        return pd.DataFrame(found, columns=["text", "n"])
 
     limit_batches(documents.sparkSession)
+    columns, new = [c for c in documents.columns if c != count_as], unused_name(documents, "changed")
     # Texts that cannot hold a value do not leave the JVM.
-    columns = [c for c in documents.columns if c != "n_replaced"]
-    changed = documents.select(*columns, replace(F.when(F.col("text").rlike(MAY_HOLD), F.col("text"))).alias("_new"))
+    changed = documents.select(*columns, replace(F.when(F.col("text").rlike(MAY_HOLD), F.col("text"))).alias(new))
     return changed.select(
-        *(F.coalesce("_new.text", "text").alias("text") if c == "text" else F.col(c) for c in columns),
-        F.col("_new.n_replaced").alias("n_replaced"),
+        *(F.coalesce(f"{new}.text", "text").alias("text") if c == "text" else F.col(f"`{c}`") for c in columns),
+        F.col(f"{new}.n").alias(count_as),
     )

@@ -35,3 +35,11 @@ def text_rows(documents: DataFrame) -> DataFrame:
     """``doc_id`` as long and ``text`` as string, read in batches of limited size."""
     limit_batches(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores after it until ``df`` has no such column in any case of letters."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from lotwise.llm import id_filter
 
@@ -16,7 +18,9 @@ def test_stages_take_effect(spark, documents, tmp_path):
     clean = [(k, made_up(draw, 60)) for k in range(300)]
     junk = [(k, " ".join([made_up(draw, 1)] * 70)) for k in range(300, 360)]
     planted = [(400, clean[3][1]), (401, clean[4][1] + " more"), (402, made_up(draw, 20) + item + made_up(draw, 9)), (403, made_up(draw, 40) + " x.12@a.org"), (403, None), (None, made_up(draw, 50)), (5, clean[5][1])]
-    documents(clean + junk + planted).write.parquet(f"{tmp_path}/documents.parquet")
+    # Columns with the names that stages might use themselves keep their values.
+    own = {name: F.col("doc_id") * 2 for name in ("row", "_row", "ROW_", "_new", "changed", "n_replaced")}
+    documents(clean + junk + planted).withColumns(own).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(k, int(k < 300), 0) for k in range(360)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = before = spark.read.parquet(f"{tmp_path}/documents.parquet")
@@ -24,6 +28,7 @@ def test_stages_take_effect(spark, documents, tmp_path):
         docs = stage(spark, docs, str(tmp_path))
         assert docs.columns == before.columns
     left = docs.collect()
+    assert all(r[name] == (None if r.doc_id is None else 2 * r.doc_id) for r in left for name in own)
     ids = [r.doc_id for r in left if r.text]
     assert sorted(i for i in ids if i is not None) == [*range(300), 403] and ids.count(None) == 1
     assert "x.12@a.org" not in " ".join(r.text for r in left if r.text)
@@ -46,6 +51,14 @@ def test_copies_and_benchmark_items_are_dropped_row_by_row(spark, documents, tmp
     assert sorted(map(str, left)) == sorted(str((r.doc_id, r.text)) for r in docs.collect())
 
 
+def test_documents_with_ids_of_their_own_are_not_stored_again(documents, tmp_path):
+    rows, row = corpus_pipeline.with_rows(documents([(4, "a"), (2, "b")]))
+    assert row == "row"
+    assert sorted((r.doc_id, r.row) for r in rows.collect()) == [(2, 2), (4, 4)]
+    rows, row = corpus_pipeline.with_rows(documents([(4, "a"), (4, "b"), (None, "c")]))
+    assert len({r[row] for r in rows.collect()}) == 3
+
+
 def test_dropping_ids_is_exact_when_the_bitmap_is_full(documents, monkeypatch):
     monkeypatch.setattr(id_filter, "FILTER_BITS", 15)
     docs = documents([(k, str(k)) for k in range(40_000)] + [(None, "kept"), (1, "again")])

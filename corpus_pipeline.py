@@ -23,9 +23,7 @@ from lotwise.llm.length_buckets import bucket_batches
 from lotwise.llm.near_duplicates import near_duplicate_groups
 from lotwise.llm.pseudonyms import replace_personal_values
 from lotwise.llm.quality import keep_quality
-from lotwise.llm.storage import stored
-
-ROW = "_row"
+from lotwise.llm.storage import stored, unused_name
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,38 +31,42 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return keep_quality(docs, table(spark, sf_dir, "labels"))
 
 
-def with_rows(docs: DataFrame) -> DataFrame:
-    """``docs``, stored with an id of its own for each row."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
-
+def with_rows(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with an id of its own for each row, and the name of that column.
 
-def row_texts(rows: DataFrame) -> DataFrame:
-    """The texts for operators that name documents by ``doc_id``, which is the row's id here."""
-    return rows.select(F.col(ROW).alias("doc_id"), "text")
+    ``doc_id`` serves where all rows have different ones.  Otherwise rows are
+    numbered and stored, so that the numbers stay the same.
+    """
+    row = unused_name(docs, "row")
+    if dict(docs.dtypes)["doc_id"] in ("int", "bigint") and docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn(row, F.col("doc_id").cast("long")), row
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "rows"), row
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the lowest ``doc_id`` in each near-duplicate group; of equal rows without words, one."""
-    rows = with_rows(docs)
-    groups = near_duplicate_groups(row_texts(rows)).select(F.col("doc_id").alias(ROW), "component_id")
+    rows, row = with_rows(docs)
+    texts = rows.select(F.col(row).alias("row"), "doc_id", "text")
+    groups = near_duplicate_groups(texts.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
     words = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
-    named = rows.select(ROW, "doc_id", words.alias("words"), F.when(~words, F.col("text")).alias("blank")).join(groups, ROW)
+    named = texts.select("row", "doc_id", words.alias("words"), F.when(~words, F.col("text")).alias("blank")).join(groups, "row")
     group = F.when(F.col("words"), F.col("component_id")).otherwise(F.col("doc_id")).alias("group")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first")
-    kept = named.groupBy("words", "blank", group).agg(first).select(f"first.{ROW}")
-    return without_ids(rows, rows.select(ROW).join(kept, ROW, "left_anti"), ROW).select(docs.columns)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    kept = named.groupBy("words", "blank", group).agg(first).select("first.row")
+    dropped = texts.select("row").join(kept, "row", "left_anti").withColumnRenamed("row", row)
+    return without_ids(rows, dropped, row).select(docs.columns)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    rows = with_rows(docs)
-    found = find_benchmark_items(row_texts(rows), table(spark, sf_dir, "benchmark"))
-    return without_ids(rows, found.select(F.col("doc_id").alias(ROW)), ROW).select(docs.columns)
+    rows, row = with_rows(docs)
+    found = find_benchmark_items(rows.select(F.col(row).alias("doc_id"), "text"), table(spark, sf_dir, "benchmark"))
+    return without_ids(rows, found.select(F.col("doc_id").alias(row)), row).select(docs.columns)
 
 
 def hide_personal_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with pseudonyms for personal values and ``n_chars`` counted again."""
-    changed = replace_personal_values(docs, pseudonym_key(spark)).select(docs.columns)
+    changed = replace_personal_values(docs, pseudonym_key(spark), unused_name(docs, "n_replaced")).select(docs.columns)
     return changed.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars")))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.session import new_location
+from lotwise.sources.ledger import read_ledger
 from lotwise.sources.tables import read_table
 from lotwise.streaming import rates as SR
 from lotwise.streaming import sales as SS
@@ -43,14 +44,8 @@ def stream_sale_validation(
 
 def _post(spark, data_dir, work, max_files_per_trigger):
     source = stream_table(spark, data_dir, "sale_requests", max_files_per_trigger)
-    writer, sinks = SS.posting_stream(
-        spark,
-        source,
-        read_table(spark, data_dir, "products"),
-        read_table(spark, data_dir, "purchase_batches"),
-        os.path.join(work, "sinks"),
-        os.path.join(work, "checkpoint"),
-    )
+    ledger = read_ledger(spark, data_dir)
+    writer, sinks = SS.posting_stream(spark, source, ledger, os.path.join(work, "sinks"), os.path.join(work, "checkpoint"))
     run_until_caught_up(writer.trigger(availableNow=True).start())
     return sinks
 
@@ -58,34 +53,21 @@ def _post(spark, data_dir, work, max_files_per_trigger):
 def stream_record_sales(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Decision per distinct request, posted continuously from the request stream."""
+    """Decision per distinct request, posted continuously; the same as one posting in seq order."""
     work = _work(spark, work_dir, "stream-record-sales")
-    sinks = _post(spark, data_dir, work, max_files_per_trigger)
-    cols = [f.name for f in SS.STATUS_SCHEMA.fields]
-    return read_sink(spark, sinks["status"], SS.STATUS_SCHEMA).select(*cols)
+    return SS.posted(spark, _post(spark, data_dir, work, max_files_per_trigger), "status")
 
 
 def stream_product_totals(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Per-product stock and sales totals kept current from the posted-sales stream."""
+    """Per-product stock and sales totals, kept current as requests are posted."""
     work = _work(spark, work_dir, "stream-product-totals")
-    sinks = _post(spark, data_dir, work, max_files_per_trigger)
-    posted = (
-        spark.readStream.schema(SS.POSTED_SCHEMA).option("recursiveFileLookup", "true").parquet(sinks["sales"])
-    )
-    totals_sink = os.path.join(work, "totals")
-    writer = SS.totals_stream(posted, totals_sink, os.path.join(work, "totals-checkpoint"))
-    run_until_caught_up(writer.trigger(availableNow=True).start())
-    return product_totals(spark, data_dir, totals_sink)
+    return product_totals(spark, data_dir, SS.posted(spark, _post(spark, data_dir, work, max_files_per_trigger), "totals"))
 
 
-def product_totals(spark: SparkSession, data_dir: str, totals_sink: str) -> DataFrame:
-    """Final totals: the latest complete totals batch joined to opening stock."""
-    schema = "product_id long, units_sold long, revenue double, cogs double, delivery_costs double"
-    written = read_sink(spark, totals_sink, f"{schema}, batch int")
-    latest = written.agg(F.max("batch").alias("_b"))
-    totals = written.join(latest, F.col("batch") == F.col("_b")).drop("batch", "_b")
+def product_totals(spark: SparkSession, data_dir: str, totals: DataFrame) -> DataFrame:
+    """Sales totals joined to opening stock."""
     lots = read_table(spark, data_dir, "purchase_batches")
     stock = lots.groupBy(F.col("product_id").alias("_lp")).agg(
         F.coalesce(F.sum(F.when(F.col("remaining_qty") > 0, F.col("remaining_qty"))), F.lit(0)).alias("_open")
@@ -122,22 +104,10 @@ def stream_rates(
 def stream_sheet_import(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Per-upload import counts, importing sheets as their lines and forms land."""
+    """Per-upload import counts; sheets count in upload order, however their lines and forms land."""
     work = _work(spark, work_dir, "stream-sheet-import")
-    sinks = {k: os.path.join(work, k) for k in ("lines", "counts", "created")}
-    lines = stream_table(spark, data_dir, "sheet_lines", max_files_per_trigger)
-    run_until_caught_up(
-        SSh.lines_stream(lines, sinks["lines"], os.path.join(work, "lines-checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    uploads = stream_table(spark, data_dir, "sheet_uploads", max_files_per_trigger)
-    writer = SSh.uploads_stream(
-        spark, uploads, read_table(spark, data_dir, "products"), sinks, os.path.join(work, "uploads-checkpoint")
-    )
+    sinks = {k: os.path.join(work, k) for k in SSh.SINKS}
+    forms, lines = (stream_table(spark, data_dir, name, max_files_per_trigger) for name in ("sheet_uploads", "sheet_lines"))
+    writer = SSh.import_stream(spark, forms, lines, read_table(spark, data_dir, "products"), sinks, os.path.join(work, "checkpoint"))
     run_until_caught_up(writer.trigger(availableNow=True).start())
-    schema = (
-        "sheet_id string, status string, reason string, products long, skipped_products long, "
-        "batches long, sales long, batch int"
-    )
-    return read_sink(spark, sinks["counts"], schema).drop("batch")
+    return SSh.imported(spark, sinks)

@@ -1,85 +1,42 @@
 """Streaming validation and posting of sale requests.
 
-Requests land continuously.  Retried copies are collapsed by ``seq`` with
-Spark's streaming de-duplication (its state holds the keys seen).  Posting
-keeps one number of state per product -- the units accepted so far --
-with ``applyInPandasWithState``; within a micro-batch a product's requests
-are taken in ``seq`` order, and a request that lands late simply takes the
-stock as it stands when it lands: nothing is dropped and nothing restated.
+Requests land continuously, in any order and any split.  Retried copies are
+collapsed by ``seq`` with Spark's streaming de-duplication.
 
-Allocation needs no state: a product's opening open lots lie on a fixed
-unit line, an accepted request covers the next units on that line, and an
-interval-overlap join against the (static) lot intervals gives its
-allocations in each micro-batch.
+What is posted always equals one posting of all landed requests in ``seq``
+order.  For each product the sinks hold the last ``seq`` posted and the units
+left in its lots:
+
+* requests that follow a product's last ``seq`` are posted against what its
+  lots still hold;
+* if a request lands after later ones of its product, all landed requests of
+  that product are posted again from its opening lots, and the new outcomes
+  take the place of the old ones.
+
+Both happen in one posting for each micro-batch, which reads only the products
+that the micro-batch names.  Readers keep the newest outcome of each request.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DateType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from lotwise.operators.posting import lot_intervals
-from lotwise.operators.prefix import ROWS_PER_CHUNK
-from lotwise.operators.ranges import bucket_width, overlap_join
+from lotwise.operators.posting import post_sales
 from lotwise.operators.validate import validate_sales
-from lotwise.sources.schemas import SALES
-from lotwise.streaming.common import batch_writer
-
-DECISION_SCHEMA = StructType(
-    [
-        StructField("seq", LongType()),
-        StructField("product_id", LongType()),
-        StructField("quantity_sold", LongType()),
-        StructField("status", StringType()),
-        StructField("reason", StringType()),
-        StructField("available", LongType()),
-        StructField("lo", LongType()),
-        StructField("sale_date", DateType()),
-        StructField("sale_price_php", DoubleType()),
-        StructField("delivery_cost_php", DoubleType()),
-        StructField("notes", StringType()),
-        StructField("received_at", TimestampType()),
-    ]
-)
-
-STATUS_SCHEMA = StructType(
-    [
-        StructField("seq", LongType()),
-        StructField("status", StringType()),
-        StructField("reason", StringType()),
-        StructField("available", LongType()),
-        StructField("lots_used", LongType()),
-        StructField("cogs", DoubleType()),
-    ]
-)
-
-ALLOCATION_SCHEMA = StructType(
-    [
-        StructField("sale_id", LongType()),
-        StructField("batch_id", LongType()),
-        StructField("product_id", LongType()),
-        StructField("units_taken", LongType()),
-        StructField("landed_cost_per_unit_php", DoubleType()),
-    ]
-)
+from lotwise.session import materialize
+from lotwise.sources.ledger import Ledger
+from lotwise.sources.schemas import SALES, TABLES
+from lotwise.streaming.common import batch_writer, read_sink
 
-POSTED_SCHEMA = StructType(SALES.fields + [StructField("cogs", DoubleType())])
+_BATCH = StructField("batch", IntegerType())
+STATUS = "seq long, status string, reason string, available long, lots_used long, cogs double"
+ALLOCATIONS = "sale_id long, batch_id long, product_id long, units_taken long, landed_cost_per_unit_php double"
+TOTALS = "product_id long, units_sold long, revenue double, cogs double, delivery_costs double"
+_SUMS = ["units_sold", "revenue", "cogs", "delivery_costs"]
 
 VALIDATED_SCHEMA = StructType(
     [
@@ -106,171 +63,79 @@ def validation_stream(requests: DataFrame, valid_sink: str, quarantine_sink: str
     return checked.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
 
 
-def lot_line(lots: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
-    """Opening open lots on each product's unit line: ``product_id, batch_id, lo, hi, cost``.
-
-    Built with chunked running totals, so a product with very many lots
-    still spreads over many tasks.
-    """
-    return lot_intervals(lots, rows_per_chunk)
+def _product(column: str = "product_id") -> Column:
+    """The product a row belongs to, -1 for those that name none."""
+    return F.coalesce(F.col(column), F.lit(-1)).cast("long").alias("product")
 
 
-STATE_BUCKETS = 256
+def _newest(rows: DataFrame, key: str) -> DataFrame:
+    """The row of the latest micro-batch for each ``key``."""
+    columns = [c for c in rows.columns if c not in (key, "batch")]
+    return rows.groupBy(key).agg(F.max_by(F.struct(*columns), "batch").alias("newest"), F.max("batch").alias("batch")).select(key, "newest.*", "batch")
 
 
-def _admit(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Admit one bucket of products' requests, in seq order per product.
+def posting_stream(spark: SparkSession, requests: DataFrame, ledger: Ledger, sink_dir: str, checkpoint: str):
+    """Post requests as they land against ``ledger``; returns the writer and its sinks.
 
-    State: parallel arrays of product ids and units accepted so far.
+    The sinks ``status``, ``allocations``, ``sales`` and ``totals`` are read
+    with :func:`posted`; the others hold the state.
     """
-    taken = dict(zip(*state.get)) if state.exists else {}
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["product_id", "seq"], kind="mergesort")
-    decided = []
-    for pid, vreason, known, stock, q in zip(
-        pdf["product_id"].tolist(), pdf["reason"].tolist(), pdf["known"].tolist(),
-        pdf["open_units"].tolist(), pdf["quantity_sold"].tolist(),
-    ):
-        if vreason is not None:
-            decided.append(("rejected", vreason, None, None))
-        elif not known:
-            decided.append(("rejected", "unknown_product", None, None))
-        else:
-            before = taken.get(pid, 0)
-            avail = int(stock) - before
-            if q <= avail:
-                decided.append(("accepted", None, avail, before))
-                taken[pid] = before + int(q)
-            else:
-                decided.append(("rejected", "insufficient_stock", avail, None))
-    status, reason, available, lo = (list(c) for c in zip(*decided)) if decided else ([], [], [], [])
-    state.update((list(taken.keys()), list(taken.values())))
-    yield pd.DataFrame(
-        {
-            "seq": pdf["seq"],
-            "product_id": pdf["product_id"],
-            "quantity_sold": pdf["quantity_sold"],
-            "status": status,
-            "reason": reason,
-            "available": pd.array(available, dtype="Int64"),
-            "lo": pd.array(lo, dtype="Int64"),
-            "sale_date": pdf["sale_date"],
-            "sale_price_php": pdf["sale_price_php"],
-            "delivery_cost_php": pdf["delivery_cost_php"],
-            "notes": pdf["notes"],
-            "received_at": pdf["received_at"],
-        }
-    )
-
-
-def decision_stream(requests: DataFrame, products: DataFrame, lots: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
-    """Admission decisions for a stream of raw requests, per product in seq order.
-
-    State is kept per hash bucket of products (``buckets`` groups), each
-    holding its products' accepted units: one Python call per bucket and
-    micro-batch rather than one per product.
-    """
-    checked = validate_sales(requests.dropDuplicates(["seq"]), dedupe=False)
-    known = products.select(F.col("id").alias("_kid")).distinct()
-    stock = lots.filter(F.col("remaining_qty") > 0).groupBy(F.col("product_id").alias("_sp")).agg(
-        F.sum("remaining_qty").alias("open_units")
-    )
-    tagged = (
-        checked.join(known, F.col("product_id") == F.col("_kid"), "left")
-        .join(stock, F.col("product_id") == F.col("_sp"), "left")
-        .select(
-            F.pmod(F.xxhash64(F.coalesce("product_id", F.lit(-1).cast("long"))), F.lit(buckets)).alias("bucket"),
-            "seq",
-            F.coalesce("product_id", F.lit(-1).cast("long")).alias("product_id"),
-            F.coalesce("quantity_sold", F.lit(0).cast("long")).alias("quantity_sold"),
-            "reason",
-            F.col("_kid").isNotNull().alias("known"),
-            F.coalesce("open_units", F.lit(0).cast("long")).alias("open_units"),
-            "sale_date",
-            "sale_price_php",
-            "delivery_cost_php",
-            "notes",
-            "received_at",
+    sinks = {k: os.path.join(sink_dir, k) for k in ("requests", "products", "lots", "status", "allocations", "sales", "totals")}
+    log_schema = StructType([*TABLES["sale_requests"].fields, StructField("product", LongType()), _BATCH])
+
+    def build(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        def before(name: str, schema) -> DataFrame:
+            return read_sink(spark, sinks[name], schema).where(F.col("batch") < batch_id)
+
+        new = materialize(batch.withColumn("product", _product()))
+        last = before("products", "product long, last_seq long, batch int").groupBy("product").agg(F.max("last_seq").alias("last_seq"))
+        named = new.groupBy("product").agg(F.min("seq").alias("first"), F.max("seq").alias("highest"))
+        touched = materialize(
+            named.join(last, "product", "left").select(
+                "product", F.coalesce(F.col("first") < F.col("last_seq"), F.lit(False)).alias("again"), F.greatest("highest", "last_seq").alias("last_seq")
+            )
         )
-    )
-    state_schema = StructType(
-        [StructField("products", ArrayType(LongType())), StructField("taken", ArrayType(LongType()))]
-    )
-    return tagged.groupBy("bucket").applyInPandasWithState(
-        _admit, DECISION_SCHEMA, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def allocate_batch(decisions: DataFrame, line: DataFrame, widths: DataFrame) -> DataFrame:
-    """Allocations of the accepted decisions of one micro-batch."""
-    accepted = decisions.filter(F.col("status") == "accepted").select(
-        "product_id", F.col("seq").alias("sale_id"), "lo", (F.col("lo") + F.col("quantity_sold")).alias("hi")
-    )
-    pairs = overlap_join(accepted, line, "product_id", widths)
-    return pairs.select(
-        "sale_id",
-        "batch_id",
-        "product_id",
-        F.col("overlap").alias("units_taken"),
-        F.col("cost").alias("landed_cost_per_unit_php"),
-    )
-
-
-def posting_stream(
-    spark: SparkSession,
-    requests: DataFrame,
-    products: DataFrame,
-    lots: DataFrame,
-    sink_dir: str,
-    checkpoint: str,
-):
-    """Post requests as they land; sinks: status, allocations, posted sales."""
-    line = lot_line(lots).cache()
-    widths = bucket_width(line, "product_id").cache()
-    decisions = decision_stream(requests, products, lots)
-    sinks = {k: os.path.join(sink_dir, k) for k in ("status", "allocations", "sales")}
-
-    def build(batch: DataFrame, _batch_id: int) -> dict[str, DataFrame]:
-        batch = batch.persist()
-        allocs = allocate_batch(batch, line, widths).persist()
-        per_sale = allocs.groupBy(F.col("sale_id").alias("_sid")).agg(
-            F.count(F.lit(1)).alias("lots_used"),
-            F.sum(F.col("units_taken") * F.col("landed_cost_per_unit_php")).alias("_cogs"),
-        )
-        with_cost = batch.join(per_sale, F.col("seq") == F.col("_sid"), "left")
-        status = with_cost.select(
-            "seq",
-            "status",
-            "reason",
-            F.when(F.col("reason") == "insufficient_stock", F.col("available")).alias("available"),
-            F.coalesce("lots_used", F.lit(0).cast("long")).alias("lots_used"),
-            F.coalesce("_cogs", F.lit(0.0)).alias("cogs"),
-        )
-        sales = with_cost.filter(F.col("status") == "accepted").select(
-            F.col("seq").alias("id"),
-            "product_id",
-            "sale_date",
-            "quantity_sold",
-            "sale_price_php",
-            "delivery_cost_php",
-            "notes",
-            F.col("received_at").alias("created_at"),
-            F.coalesce("_cogs", F.lit(0.0)).alias("cogs"),
+        landed = before("requests", log_schema).drop("batch").join(touched.where("again"), "product", "left_semi")
+        left = before("lots", "id long, remaining_qty long, batch int").groupBy("id").agg(F.max_by("remaining_qty", "batch").alias("left"))
+        units = F.when(F.col("again"), F.col("remaining_qty")).otherwise(F.coalesce("left", "remaining_qty"))
+        lots = ledger.purchase_batches
+        lots_now = lots.withColumn("product", _product()).join(touched, "product").join(left, "id", "left").withColumn("remaining_qty", units)
+        products = ledger.products.join(touched, F.col("id") == F.col("product"), "left_semi")
+        posting = post_sales(
+            ledger.replace(products=products, purchase_batches=materialize(lots_now.select(lots.columns))),
+            new.unionByName(landed.select(new.columns)).drop("product"),
+            materialize_fold=True,
         )
-        return {"status": status, "allocations": allocs, "sales": sales}
+        status = materialize(posting.status)
+        sales = posting.sales.join(status.select(F.col("seq").alias("id"), "cogs"), "id")
+        # Earlier totals of products that are posted again count as nothing, but are still replaced.
+        earlier = _newest(before("totals", f"{TOTALS}, batch int"), "product_id").join(touched, F.col("product_id") == F.col("product"))
+        earlier = earlier.select("product_id", *(F.when(F.col("again"), 0).otherwise(F.col(c)).alias(c) for c in _SUMS))
+        posted_now = sales.select(
+            "product_id", F.col("quantity_sold").alias("units_sold"), (F.col("sale_price_php") * F.col("quantity_sold")).alias("revenue"),
+            "cogs", F.col("delivery_cost_php").alias("delivery_costs"),
+        )
+        return {
+            "requests": new,
+            "products": touched.select("product", "last_seq"),
+            "lots": posting.lots.select("id", "remaining_qty"),
+            "status": status,
+            "allocations": posting.allocations,
+            "sales": sales,
+            "totals": posted_now.unionByName(earlier).groupBy("product_id").agg(*(F.sum(c).alias(c) for c in _SUMS)),
+        }
 
-    writer = batch_writer(sinks, build)
-    return decisions.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint), sinks
+    stream = requests.dropDuplicates(["seq"])
+    return stream.writeStream.foreachBatch(batch_writer(sinks, build)).option("checkpointLocation", checkpoint), sinks
 
 
-def totals_stream(posted_sales: DataFrame, sink: str, checkpoint: str):
-    """Running per-product sales totals from the posted-sales sink, read as a stream."""
-    revenue = F.col("sale_price_php") * F.col("quantity_sold")
-    totals = posted_sales.groupBy("product_id").agg(
-        F.sum("quantity_sold").alias("units_sold"),
-        F.sum(revenue).alias("revenue"),
-        F.sum("cogs").alias("cogs"),
-        F.sum("delivery_cost_php").alias("delivery_costs"),
-    )
-    # Complete mode: each micro-batch rewrites the whole (small) totals table.
-    writer = batch_writer({"totals": sink}, lambda df, _id: {"totals": df})
-    return totals.writeStream.outputMode("complete").foreachBatch(writer).option("checkpointLocation", checkpoint)
+def posted(spark: SparkSession, sinks: dict[str, str], name: str) -> DataFrame:
+    """What has been posted so far, corrected outcomes replaced: ``status``, ``allocations``, ``sales`` or ``totals``."""
+    if name == "totals":
+        return _newest(read_sink(spark, sinks[name], f"{TOTALS}, batch int"), "product_id").drop("batch")
+    status = _newest(read_sink(spark, sinks["status"], f"{STATUS}, batch int"), "seq")
+    if name == "status":
+        return status.drop("batch")
+    # A sale and its allocations come from the same micro-batch as its request's newest outcome.
+    schema, key = (f"{ALLOCATIONS}, batch int", "sale_id") if name == "allocations" else (StructType([*SALES.fields, StructField("cogs", DoubleType()), _BATCH]), "id")
+    return read_sink(spark, sinks[name], schema).join(status.select(F.col("seq").alias(key), "batch"), [key, "batch"], "left_semi").drop("batch")

@@ -11,21 +11,25 @@ from lotwise.plans import ledger_jobs as L
 from lotwise.plans import rate_jobs as R
 from lotwise.plans import sheet_jobs as SJ
 from lotwise.plans import stream_jobs as S
+from lotwise.streaming.sales import posted
 from tests.compare import assert_same_rows
 
 STATIC = ("products", "purchase_batches", "sheet_uploads", "sheet_lines", "rate_payloads", "sale_requests")
 
 
-def _staged(src_dir, dst_dir, table, parts, order=None, first=None):
+def _staged(src_dir, dst_dir, table, parts, order=None, first=None, landing="forward", moving=()):
     """Copy the tables to ``dst_dir``, splitting ``table`` into part files.
 
+    ``landing`` sets the files' times: later parts later (forward), earlier
+    (reversed), or all at once (equal); streams take files by time.
+
     ``order`` sorts rows before splitting (descending fetch time makes
     quotes arrive after later-fetched ones); ``first`` keeps only that many
     parts for now, so a later call can add the rest.
     """
     os.makedirs(dst_dir, exist_ok=True)
     for t in STATIC:
-        if t != table and not os.path.exists(os.path.join(dst_dir, f"{t}.parquet")):
+        if t not in (table, *moving) and not os.path.exists(os.path.join(dst_dir, f"{t}.parquet")):
             shutil.copy(os.path.join(src_dir, f"{t}.parquet"), os.path.join(dst_dir, f"{t}.parquet"))
     table_data = pq.read_table(os.path.join(src_dir, f"{table}.parquet"))
     if order is not None:
@@ -35,7 +39,10 @@ def _staged(src_dir, dst_dir, table, parts, order=None, first=None):
     size = -(-table_data.num_rows // parts)
     for i in range(first or parts):
         chunk = table_data.slice(i * size, size)
-        pq.write_table(chunk, os.path.join(folder, f"part-{i:03d}.parquet"))
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(chunk, path)
+        at = 1_700_000_000 + 60 * {"forward": i, "reversed": parts - i, "equal": 0}[landing]
+        os.utime(path, (at, at))
     return dst_dir
 
 
@@ -48,22 +55,26 @@ def test_stream_validation_equals_batch(spark, request, tmp_path, which):
     assert_same_rows(got, want, key=["seq"])
 
 
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_stream_posting_equals_batch_across_restart(spark, request, tmp_path, which):
+@pytest.mark.parametrize(("which", "landing"), [("small_dir", "forward"), ("odd_dir", "reversed"), ("small_dir", "equal")])
+def test_stream_posting_equals_batch_across_restart(spark, request, tmp_path, which, landing):
     src = request.getfixturevalue(which)
     data = str(tmp_path / "data")
     work = str(tmp_path / "work")
-    # Requests in seq order, split into four files; stop after two, resume.
-    _staged(src, data, "sale_requests", 4, order=("seq", True), first=2)
+    # Four files in seq order, which land in one order or another; stop after two, resume.
+    order = ("seq", landing == "forward")
+    _staged(src, data, "sale_requests", 4, order=order, first=2, landing=landing)
     S.stream_record_sales(spark, data, work, max_files_per_trigger=1).count()
-    _staged(src, data, "sale_requests", 4, order=("seq", True))
+    _staged(src, data, "sale_requests", 4, order=order, landing=landing)
     got = S.stream_record_sales(spark, data, work, max_files_per_trigger=1).toPandas()
-    want = L.record_sales(spark, src).toPandas()
-    assert_same_rows(got, want, key=["seq"])
+    want = L.posting(spark, src)
+    assert_same_rows(got, want.status.toPandas(), key=["seq"])
+    sinks = {k: os.path.join(work, "sinks", k) for k in ("status", "allocations")}
+    allocations = posted(spark, sinks, "allocations").toPandas()
+    assert_same_rows(allocations, want.allocations.select(*allocations.columns).toPandas(), key=["sale_id", "batch_id"])
 
 
 def test_stream_totals_equal_batch(spark, small_dir, tmp_path):
-    data = _staged(small_dir, str(tmp_path / "data"), "sale_requests", 3, order=("seq", True))
+    data = _staged(small_dir, str(tmp_path / "data"), "sale_requests", 3, order=("seq", False))
     got = S.stream_product_totals(spark, data, str(tmp_path / "work"), max_files_per_trigger=1).toPandas()
     profit = L.sale_profit(spark, small_dir).toPandas()
     after = L.lot_stock_after_sales(spark, small_dir).toPandas()
@@ -90,11 +101,15 @@ def test_stream_rates_equal_batch_with_late_quotes(spark, request, tmp_path, whi
     assert_same_rows(got, want, key=["id"])
 
 
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_stream_sheet_import_equals_batch(spark, request, tmp_path, which):
+@pytest.mark.parametrize(("which", "landing"), [("small_dir", "forward"), ("odd_dir", "reversed"), ("small_dir", "equal")])
+def test_stream_sheet_import_equals_batch(spark, request, tmp_path, which, landing):
+    """Forms and lines land in parts of their own, with a restart in between."""
     src = request.getfixturevalue(which)
-    data = _staged(src, str(tmp_path / "data"), "sheet_uploads", 3, order=("uploaded_at", True))
-    got = S.stream_sheet_import(spark, data, str(tmp_path / "work"), max_files_per_trigger=1).toPandas()
+    data, work = str(tmp_path / "data"), str(tmp_path / "work")
+    for first in (1, None):
+        for table, order in (("sheet_uploads", "uploaded_at"), ("sheet_lines", "line_no")):
+            _staged(src, data, table, 2, order=(order, landing == "forward"), first=first, landing=landing, moving=("sheet_uploads", "sheet_lines"))
+        got = S.stream_sheet_import(spark, data, work, max_files_per_trigger=1).toPandas()
     want = SJ.import_sheets(spark, src).toPandas()
     assert_same_rows(got, want, key=["sheet_id"])
 

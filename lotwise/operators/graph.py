@@ -1,9 +1,6 @@
-"""Connected components of a small undirected graph, by label propagation.
+"""Connected components of an undirected graph, in a logarithmic number of rounds.
 
-Used to find which products an ordered fold must see together.  Each round
-gives every node the smallest label among itself and its neighbours; the
-loop stops when no label changes.  Rounds are bounded by the graph's
-diameter, and lineage is cut after each round.
+Used to find which products an ordered fold must see together.
 """
 
 from __future__ import annotations
@@ -14,28 +11,29 @@ from pyspark.sql import functions as F
 from lotwise.session import materialize
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
-    """``node, component`` (the smallest node id of its component) for nodes on an edge."""
-    both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
-        edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
-    ).filter(F.col("a") != F.col("b")).distinct()
-    both = materialize(both)
-    labels = materialize(
-        both.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node"))
-    )
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(
-            F.min("component").alias("_offer")
-        )
-        updated = labels.join(offers, "node", "left").select(
-            "node",
-            F.least(F.col("component"), F.coalesce(F.col("_offer"), F.col("component"))).alias("component"),
-            (F.coalesce(F.col("_offer"), F.col("component")) < F.col("component")).alias("_changed"),
-        )
-        updated = materialize(updated)
-        labels = updated.drop("_changed")
-        if updated.filter("_changed").isEmpty():
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``node, component`` (the smallest node id of its component) for nodes on an edge.
+
+    Each round draws a new rank for every name and merges a node into its
+    neighbour of lowest rank, if that is lower than its own; edges then take
+    the new names, and those within one name are dropped.  A fixed share of
+    the names is gone after each round whatever the graph looks like, long
+    chains and stars included.  Lineage is cut after each round.
+    """
+    named = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a <> b")
+    edges = materialize(named.distinct())
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    labels = materialize(ends.withColumn("name", F.col("node")))
+    done = 0
+    while not edges.isEmpty():
+        done += 1
+        ranked = lambda name, turn=done: F.struct(F.xxhash64(name, F.lit(turn)).alias("rank"), F.col(name).alias("name"))
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min(ranked("b")).alias("low"))
+        merged = materialize(lowest.select(F.col("a").alias("name"), F.least("low", ranked("a")).getField("name").alias("into")))
+        labels = materialize(labels.join(merged, "name", "left").select("node", F.coalesce("into", "name").alias("name")))
+        into = lambda end, merged=merged: merged.select(F.col("name").alias(end), F.col("into").alias(f"into_{end}"))
+        moved = edges.join(into("a"), "a").join(into("b"), "b").where("into_a <> into_b")
+        edges = materialize(moved.select(F.least("into_a", "into_b").alias("a"), F.greatest("into_a", "into_b").alias("b")).distinct())
+    smallest = labels.groupBy("name").agg(F.min("node").alias("component"))
+    return labels.join(smallest, "name").select("node", "component")

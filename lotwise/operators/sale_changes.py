@@ -375,13 +375,21 @@ def change_outcomes(result: DataFrame) -> DataFrame:
     return c.select("seq", "op", "sale_seq", "status", "reason", "cogs_after")
 
 
-def ledger_after(products, lots, sales, allocations, result: DataFrame):
-    """Lots, sales and allocations after the changes: touched rows replaced."""
+def ledger_after(products, lots, sales, allocations, result: DataFrame, now=None):
+    """Lots, sales and allocations after the changes: touched rows replaced.
+
+    Lots whose units changed take ``now`` (by default the current time) as their ``updated_at``.
+    """
+    stamp = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
     lot_rows = result.filter(F.col("row_type") == "lot").select(
         F.col("lot_id").alias("_lid"), F.col("remaining_qty").alias("_rem")
     )
-    new_lots = lots.join(lot_rows, F.col("id") == F.col("_lid"), "left").withColumn(
-        "remaining_qty", F.coalesce("_rem", "remaining_qty")
+    changed = F.col("_rem") != F.col("remaining_qty")
+    new_lots = lots.join(lot_rows, F.col("id") == F.col("_lid"), "left").withColumns(
+        {
+            "updated_at": F.when(changed, stamp).otherwise(F.col("updated_at")),
+            "remaining_qty": F.coalesce("_rem", "remaining_qty"),
+        }
     ).select(*lots.columns)
     touched = result.filter(F.col("row_type") == "change").select(F.col("sale_seq").alias("_t")).distinct()
     kept_sales = sales.join(touched, F.col("id") == F.col("_t"), "left_anti")

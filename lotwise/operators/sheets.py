@@ -74,12 +74,11 @@ def sheet_line_counts(lines: DataFrame) -> DataFrame:
 
 def normalize_rows(parsed: DataFrame) -> DataFrame:
     """Typed rows with a screening ``status``: 'no_name', 'no_quantity' or 'kept'."""
-    quantity = int_prefix("c4")
-    sold = F.coalesce(int_prefix("c5"), F.lit(0).cast("long"))
+    quantity, sold = (F.coalesce(int_prefix(c), F.lit(0).cast("long")) for c in ("c4", "c5"))
     rate = float_prefix("c18")
     status = (
         F.when(F.col("c0") == "", F.lit("no_name"))
-        .when(quantity.isNull() | (quantity <= 0), F.lit("no_quantity"))
+        .when(quantity <= 0, F.lit("no_quantity"))
         .otherwise(F.lit("kept"))
     )
     leftover = F.lit(False)
@@ -95,9 +94,7 @@ def normalize_rows(parsed: DataFrame) -> DataFrame:
         F.coalesce(float_prefix("c2"), F.lit(0.0)).alias("unit_price_aud"),
         quantity.alias("quantity"),
         sold.alias("sold_quantity"),
-        F.coalesce(
-            int_prefix("c6"), F.when(quantity.isNotNull(), F.greatest(F.lit(0).cast("long"), quantity - sold))
-        ).alias("remaining_qty"),
+        F.coalesce(int_prefix("c6"), F.greatest(F.lit(0).cast("long"), quantity - sold)).alias("remaining_qty"),
         F.coalesce(float_prefix("c7"), F.lit(0.0)).alias("shipping_aud"),
         F.coalesce(float_prefix("c10"), F.lit(0.0)).alias("selling_price_php"),
         F.when(rate != 0, rate).alias("exchange_rate"),

@@ -93,13 +93,13 @@ def run(data_dir: str) -> dict[str, pd.DataFrame]:
             cells = [trim(c) for c in cells[:19]] + [""] * max(0, 19 - len(cells))
             parsed.append({"sheet_id": sheet_id, "row_no": row_no, "line_no": int(line_no),
                            **{f"c{i}": cells[i] for i in range(19)}})
-            q = inum(cells[4])
+            q = inum(cells[4]) or 0
             sold = inum(cells[5]) or 0
             rem = inum(cells[6])
             if rem is None:
-                rem = None if q is None else max(0, q - sold)
+                rem = max(0, q - sold)
             rate = fnum(cells[18])
-            status = "no_name" if cells[0] == "" else ("no_quantity" if q is None or q <= 0 else "kept")
+            status = "no_name" if cells[0] == "" else ("no_quantity" if q <= 0 else "kept")
             leftover = False
             for i in (2, 7, 10, 18):
                 m = FLOAT_RE.match(cells[i])

@@ -31,12 +31,12 @@ from lotwise.operators.graph import connected_components
 from lotwise.operators.validate import distinct_records, lot_reason, sale_reason, validate_lots, validate_sales
 from lotwise.session import materialize
 
-K_PRODUCT, K_LOT, K_EVENT = 0, 1, 2
+K_PRODUCT, K_LOT, K_SALE, K_EVENT = 0, 1, 2, 3
 SOURCE_LOT, SOURCE_SALE, SOURCE_CHANGE = "lot_changes", "sale_requests", "sale_changes"
 
 # One table for all that a fold returns; ``row`` says what a row is:
 #   outcome     of a record
-#   lot         left at the end: id (target_id), product, units left
+#   lot         left at the end: id (target_id), product, units left, cost of one (cogs), day, allocations that lock it
 #   sale        standing at the end: id (target_id), product, units, cost of goods
 #   allocation  of such a sale (target_id) from a lot: units, cost of one (cogs)
 #   lot_units   open units that lot records added to a product, net
@@ -58,10 +58,12 @@ REPLAYED = StructType(
         StructField("fields_seq", LongType()),
         StructField("created", LongType()),
         StructField("updated", LongType()),
+        StructField("day", LongType()),
+        StructField("locks", LongType()),
     ]
 )
 
-_COLS = ["comp", "kind", "seq", "source", "op", "target", "product_id", "day", "qty", "cost", "vreason", "named", "at"]
+_COLS = ["comp", "kind", "seq", "source", "op", "target", "product_id", "day", "qty", "cost", "vreason", "named", "at", "lot", "created", "locks"]
 
 
 @dataclass(slots=True)
@@ -138,6 +140,12 @@ class _Books:
         if before <= 0 < lot.left:
             heapq.heappush(self.queues[lot.product], (lot.day, lot_id))
 
+    def add_taken(self, r: dict) -> None:
+        """Note what a sale of an earlier fold took from one lot."""
+        sale = self.sales.setdefault(r["target"], _Sale(r["product_id"], 0, [], r["seq"], r["created"]))
+        sale.units += r["qty"]
+        sale.taken.append((r["lot"], r["qty"], r["cost"]))
+
     def give_back(self, sale: _Sale) -> None:
         for lot_id, units, _ in sale.taken:
             self._move(lot_id, units)
@@ -205,17 +213,17 @@ class _Books:
 
     def closing_rows(self) -> Iterator[tuple]:
         for lot_id, x in self.lots.items():
-            yield ("lot", -1, None, None, lot_id, None, None, x.left, None, x.product, -1, x.fields_seq, x.created, x.updated)
+            yield ("lot", -1, None, None, lot_id, None, None, x.left, x.cost, x.product, -1, x.fields_seq, x.created, x.updated, x.day, x.locks)
         for product, units in self.lot_units.items():
-            yield ("lot_units", -1, None, None, -1, None, None, units, None, product, -1, -1, -1, -1)
+            yield ("lot_units", -1, None, None, -1, None, None, units, None, product, -1, -1, -1, -1, -1, -1)
         for sale_id, sale in self.sales.items():
             yield from _sale_rows(sale_id, sale)
 
 
 def _sale_rows(sale_id: int, sale: _Sale) -> Iterator[tuple]:
-    yield ("sale", -1, None, None, sale_id, None, None, sale.units, sale.cogs, sale.product, -1, sale.fields_seq, sale.created, -1)
+    yield ("sale", -1, None, None, sale_id, None, None, sale.units, sale.cogs, sale.product, -1, sale.fields_seq, sale.created, -1, -1, -1)
     for lot_id, units, cost in sale.taken:
-        yield ("allocation", -1, None, None, sale_id, None, None, units, cost, sale.product, lot_id, -1, -1, -1)
+        yield ("allocation", -1, None, None, sale_id, None, None, units, cost, sale.product, lot_id, -1, -1, -1, -1, -1)
 
 
 def _replay_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -231,7 +239,10 @@ def _replay_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 books.products.add(r["product_id"])
                 continue
             if r["kind"] == K_LOT:
-                books.place(r["target"], _Lot(r["product_id"], r["day"], r["qty"], r["cost"], -1, -1, -1))
+                books.place(r["target"], _Lot(r["product_id"], r["day"], r["qty"], r["cost"], r["seq"], r["created"], r["at"], r["locks"]))
+                continue
+            if r["kind"] == K_SALE:
+                books.add_taken(r)
                 continue
             if r["source"] == SOURCE_LOT:
                 result = books.lot_record(r)
@@ -244,7 +255,7 @@ def _replay_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     books.sales[r["target"]] = sale
                 elif sale is not None:
                     rows.extend(_sale_rows(r["target"], sale))
-            rows.append(("outcome", r["seq"], r["source"], r["op"], r["target"], *result, r["product_id"], -1, -1, -1, -1))
+            rows.append(("outcome", r["seq"], r["source"], r["op"], r["target"], *result, r["product_id"], -1, -1, -1, -1, -1, -1))
         yield pd.DataFrame(rows, columns=REPLAYED.names)
     yield pd.DataFrame(list(books.closing_rows()), columns=REPLAYED.names)
 
@@ -326,10 +337,25 @@ def _known(column: str | Column, otherwise: int = -1) -> Column:
     return F.coalesce(column, F.lit(otherwise)).cast("long")
 
 
-def replay_changes(
-    products: DataFrame, lots: DataFrame, lot_changes: DataFrame, sale_requests: DataFrame, sale_changes: DataFrame
-) -> Replay:
-    """Apply every distinct record of the three change tables to the opening lots, each as the books then stand."""
+def opening_lots(lots: DataFrame) -> DataFrame:
+    """Lots of the ledger as a fold leaves them: rows of :data:`REPLAYED`."""
+    stated = {
+        "row": F.lit("lot"), "target_id": F.col("id"), "product_id": _known("product_id"), "units": _known("remaining_qty", 0),
+        "cogs": landed_cost(), "day": _known(F.unix_date("purchase_date"), 0), "locks": _known(F.lit(0)),
+    }
+    unset = lambda f: F.lit(-1 if f.dataType == LongType() else None).cast(f.dataType)
+    return lots.select(*(stated.get(f.name, unset(f)).alias(f.name) for f in REPLAYED))
+
+
+def rows_in_order(
+    products: DataFrame, lots: DataFrame, taken: DataFrame | None, lot_changes: DataFrame, sale_requests: DataFrame, sale_changes: DataFrame
+) -> DataFrame:
+    """What a fold starts from and every distinct record, with the group of products (``comp``) that each belongs to.
+
+    ``lots`` are rows of :data:`REPLAYED`.  So is ``taken``: the allocations of
+    earlier sales that the records name, with ``fields_seq`` and ``created`` of the sale.
+    ``home`` is the product that a record's lot or sale belongs to, negative if there is none.
+    """
     lrec, srec, crec = (distinct_records(x) for x in (lot_changes, sale_requests, sale_changes))
     named = crec.select(F.col("sale_seq").alias("_named")).distinct()
     no_text, no_cost = F.lit(None).cast("string"), F.lit(None).cast("double")
@@ -338,7 +364,7 @@ def replay_changes(
     first_named = lrec.filter(F.col("product_id").isNotNull()).groupBy(F.col("lot_id").alias("_fl")).agg(
         F.min_by("product_id", "seq").alias("_first_p")
     )
-    lot_home = lots.select(F.col("id").alias("_lid"), F.col("product_id").alias("_lp"))
+    lot_home = lots.select(F.col("target_id").alias("_lid"), F.when(F.col("product_id") != -1, F.col("product_id")).alias("_lp"))
     lot_events = (
         lrec.join(lot_home, F.col("lot_id") == F.col("_lid"), "left")
         .join(first_named, F.col("lot_id") == F.col("_fl"), "left")
@@ -362,6 +388,8 @@ def replay_changes(
         _known(F.unix_micros("received_at")).alias("at"), F.coalesce("product_id", -F.col("seq") - 2).alias("home"),
     )
     origin = srec.select(F.col("seq").alias("_sid"), F.col("product_id").alias("_p0"), sale_reason().isNull().alias("_valid"))
+    if taken is not None:
+        origin = origin.unionByName(taken.select(F.col("target_id").alias("_sid"), F.col("product_id").alias("_p0"), F.lit(True).alias("_valid")).distinct())
     change_events = crec.join(origin, F.col("sale_seq") == F.col("_sid"), "left").select(
         "seq", F.lit(SOURCE_CHANGE).alias("source"), "op", _known("sale_seq").alias("target"),
         _known(F.when(F.col("op") == "edit", F.col("product_id"))).alias("product_id"), F.lit(0).cast("long").alias("day"),
@@ -377,24 +405,40 @@ def replay_changes(
 
     def tagged(rows: DataFrame, kind: int) -> DataFrame:
         placed = rows.join(comps, F.col("home") == F.col("_node"), "left")
-        return placed.withColumns({"comp": F.coalesce("_comp", "home"), "kind": F.lit(kind).cast("long")}).select(_COLS)
+        added = {"comp": F.coalesce("_comp", "home"), "kind": F.lit(kind).cast("long")}
+        missing = {c: _known(F.lit(None)) for c in ("lot", "created", "locks") if c not in rows.columns}
+        return placed.withColumns(added | missing).select(*_COLS, "home")
 
     def opening(rows: DataFrame, **columns: Column) -> DataFrame:
-        blank = dict.fromkeys(("source", "op", "vreason"), no_text) | dict.fromkeys(("seq", "target", "day", "qty", "at"), _known(F.lit(None)))
+        blank = dict.fromkeys(("source", "op", "vreason"), no_text) | dict.fromkeys(("seq", "target", "day", "qty", "at", "lot", "created", "locks"), _known(F.lit(None)))
         return rows.select(*(c.alias(n) for n, c in (blank | {"cost": no_cost, "named": F.lit(False)} | columns).items()))
 
     product_rows = opening(products, product_id=F.col("id"), home=F.col("id"))
     lot_rows = opening(
-        lots, product_id=_known("product_id"), home=_known("product_id"), target=F.col("id"),
-        day=_known(F.unix_date("purchase_date"), 0), qty=_known("remaining_qty", 0), cost=landed_cost(),
-    )
-    stream = (
-        tagged(product_rows, K_PRODUCT)
-        .unionByName(tagged(lot_rows, K_LOT))
-        .unionByName(tagged(lot_events, K_EVENT))
-        .unionByName(tagged(sale_events, K_EVENT))
-        .unionByName(tagged(change_events, K_EVENT))
+        lots, product_id=F.col("product_id"), home=F.col("product_id"), target=F.col("target_id"), seq=F.col("fields_seq"),
+        day=F.col("day"), qty=F.col("units"), cost=F.col("cogs"), at=F.col("updated"), created=F.col("created"), locks=F.col("locks"),
     )
-    # Products and opening lots come first, then records by seq.
-    rows = sorted_fold(stream, ["comp"], ["kind", "seq", "target"], _replay_fold, REPLAYED)
-    return Replay(materialize(rows), lots, lot_changes, sale_requests, sale_changes)
+    rows = tagged(product_rows, K_PRODUCT).unionByName(tagged(lot_rows, K_LOT))
+    if taken is not None:
+        sale_rows = opening(
+            taken, product_id=F.col("product_id"), home=F.col("product_id"), target=F.col("target_id"), seq=F.col("fields_seq"),
+            qty=F.col("units"), cost=F.col("cogs"), lot=F.col("lot_id"), created=F.col("created"),
+        )
+        rows = rows.unionByName(tagged(sale_rows, K_SALE))
+    for events in (lot_events, sale_events, change_events):
+        rows = rows.unionByName(tagged(events, K_EVENT))
+    return rows
+
+
+def fold_rows(rows: DataFrame) -> DataFrame:
+    """Apply records to what each group starts from; the result is stored."""
+    # Products, lots and earlier sales come first, then records by seq.
+    return materialize(sorted_fold(rows.select(_COLS), ["comp"], ["kind", "seq", "target"], _replay_fold, REPLAYED))
+
+
+def replay_changes(
+    products: DataFrame, lots: DataFrame, lot_changes: DataFrame, sale_requests: DataFrame, sale_changes: DataFrame
+) -> Replay:
+    """Apply every distinct record of the three change tables to the opening lots, each as the books then stand."""
+    rows = rows_in_order(products, opening_lots(lots), None, lot_changes, sale_requests, sale_changes)
+    return Replay(fold_rows(rows), lots, lot_changes, sale_requests, sale_changes)

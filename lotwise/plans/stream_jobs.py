@@ -14,9 +14,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.operators.closing import closing_report
+from lotwise.operators.replay import Replay
 from lotwise.session import new_location
 from lotwise.sources.ledger import read_ledger
 from lotwise.sources.tables import read_table
+from lotwise.streaming import changes as SC
 from lotwise.streaming import rates as SR
 from lotwise.streaming import sales as SS
 from lotwise.streaming import sheets as SSh
@@ -111,3 +114,27 @@ def stream_sheet_import(
     writer = SSh.import_stream(spark, forms, lines, read_table(spark, data_dir, "products"), sinks, os.path.join(work, "checkpoint"))
     run_until_caught_up(writer.trigger(availableNow=True).start())
     return SSh.imported(spark, sinks)
+
+
+def _apply_changes(spark: SparkSession, data_dir: str, work: str, max_files_per_trigger: int | None) -> Replay:
+    records = {name: stream_table(spark, data_dir, name, max_files_per_trigger) for name in SC.SOURCES}
+    products, lots = (read_table(spark, data_dir, name) for name in ("products", "purchase_batches"))
+    sinks = SC.sink_paths(os.path.join(work, "sinks"))
+    writer = SC.change_stream(spark, records, products, lots, sinks, os.path.join(work, "checkpoint"))
+    run_until_caught_up(writer.trigger(availableNow=True).start())
+    return SC.replayed(spark, sinks, lots)
+
+
+def stream_change_log(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Outcome of every lot, sale, void and edit record, applied as they land; the same as one replay in seq order."""
+    return _apply_changes(spark, data_dir, _work(spark, work_dir, "stream-change-log"), max_files_per_trigger).outcomes
+
+
+def stream_closing_books(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stock, sales and profit per product, kept current through lot records, voids and edits."""
+    books = _apply_changes(spark, data_dir, _work(spark, work_dir, "stream-closing-books"), max_files_per_trigger)
+    return closing_report(read_table(spark, data_dir, "products"), books.lots_before, books.lots, books.sales, books.lot_units)

@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from lotwise.plans import closing_jobs as C
 from lotwise.plans import ledger_jobs as L
 from lotwise.plans import rate_jobs as R
 from lotwise.plans import sheet_jobs as SJ
@@ -114,6 +115,22 @@ def test_stream_sheet_import_equals_batch(spark, request, tmp_path, which, landi
     assert_same_rows(got, want, key=["sheet_id"])
 
 
+@pytest.mark.parametrize(("which", "landing"), [("small_dir", "forward"), ("odd_dir", "reversed"), ("small_dir", "equal")])
+def test_stream_change_log_equals_replay(spark, request, tmp_path, which, landing):
+    """Lot, sale and change records land in parts of their own, with a restart in between."""
+    src = request.getfixturevalue(which)
+    data, work = str(tmp_path / "data"), str(tmp_path / "work")
+    for first in (1, None):
+        for table in ("lot_changes", "sale_requests", "sale_changes"):
+            _staged(src, data, table, 3, order=("seq", landing == "forward"), first=first, landing=landing, moving=("sale_requests",))
+        got = S.stream_change_log(spark, data, work, max_files_per_trigger=1).toPandas()
+    assert_same_rows(got, C.replay_change_log(spark, src).toPandas(), key=["table_name", "seq"])
+    books = S.stream_closing_books(spark, data, work).toPandas().set_index("product_id")
+    want = C.closing_books(spark, src).toPandas().set_index("product_id")
+    figures = [c for c in want.columns if c not in ("sku", "name", "is_active")]
+    assert_same_rows(books[figures].reset_index(), want[figures].reset_index(), key=["product_id"])
+
+
 def test_streamed_folder_is_read_by_uri(spark, small_dir, tmp_path):
     from lotwise.sources.tables import read_table
     from lotwise.streaming.common import run_until_caught_up, stream_table

@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date
 
 import pandas as pd
@@ -33,12 +33,13 @@ PERSONAL = re.compile(
     r"(?<![A-Za-z0-9])(?<![A-Za-z0-9][._%+-])"
     + _EMAIL
     + r"""
-    | (?P<secret>\bAKIA[A-Z0-9]{16}\b | \b(?i:password|passwd|secret|token|api_key)\s*[=:]\s*["']?[^\s"']{8,})
+    | (?P<secret>\bAKIA[A-Z0-9]{16}\b | (?<![A-Za-z0-9])(?i:password|passwd|secret|token|api_key)\s*[=:]\s*["']?[^\s"']{8,})
     | (?<![\w.+-])(?:
         (?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)
       | (?P<day>\d{4}-\d\d-\d\d | \d\d?/\d\d?/\d{4} | \d\d?\.\d\d?\.\d{4})(?![\w-])
       | (?P<social>\d{3}-\d\d-\d{4})(?![\w-])
-      | (?P<phone>(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]?\d{4} | \+\d{1,3}(?:[ .-]?\d{2,4}){2,5})(?!\w)
+      | (?P<phone>(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]?\d{4} | \+\d{1,3}(?:[ .-]\d)?(?:[ .-]?\d{2,4}){2,5}
+          | (?:\(0\d\)[ ]?|0\d[ -])\d{4}[ -]?\d{4} | 04\d\d[ .-]?\d{3}[ .-]?\d{3})(?!\w)
       | (?P<card>\d(?:[ -]?\d){12,18})(?!\w)
     )""",
     re.VERBOSE,
@@ -57,6 +58,9 @@ _CARDS = [
 ]
 """How cards are written.  They come before any other grouping, since an expiry date or a code may follow."""
 
+_COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
+"""Country calling codes: one digit for zones 1 and 7, the two-digit codes, and three digits for all others."""
+
 MAY_HOLD = r"[0-9@]|AKIA|(?i:password|passwd|secret|token|api_key)"
 """What every text with a match of :data:`PERSONAL` contains, for a quick test before the search."""
 
@@ -109,6 +113,14 @@ def _permute_long(key: bytes, kind: str, text: str, places: list[tuple[int, str]
     return "".join(out)
 
 
+def _permute_alike(key: bytes, kind: str, text: str, trait: Callable[[str], object]) -> str:
+    """A permutation of the texts that share a trait: others on the way are passed over."""
+    wanted, new = bool(trait(text)), permute_characters(key, kind, text)
+    while bool(trait(new)) != wanted:
+        new = permute_characters(key, kind, new)
+    return new
+
+
 def _check_digit(digits: str) -> str:
     """The last digit that makes a card number valid (Luhn)."""
     twice = (int(c) * 2 for c in digits[::-2])
@@ -131,12 +143,22 @@ def _card(key: bytes, found: str) -> str | None:
 
 
 def _phone(key: bytes, found: str) -> str | None:
-    """The last digits (ten at most) are permuted, so the same number is linked however it is written."""
+    """The number within its country is permuted, so it is linked however it is written.
+
+    The country code stays, and so does the 0 that stands for it in national notation.
+    """
     digits = re.sub(r"\D", "", found)
     if not 8 <= len(digits) <= 15:
         return None
-    own = min(10, len(digits))
-    return _in_shape(found, digits[:-own] + permute_characters(key, "phone", digits[-own:]))
+    code = _COUNTRY.match(found)
+    start = max(len(code[0]) - 1 if code else digits[0] == "0", len(digits) - 10)
+    own = digits[start:]
+    return _in_shape(found, digits[:start] + _permute_alike(key, "phone", own, lambda number: number[0] == "0"))
+
+
+def _social(key: bytes, found: str) -> str:
+    """Numbers that can be issued stay so; the others, such as taxpayer numbers, are permuted among themselves."""
+    return _permute_alike(key, "social", found, re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}").fullmatch)
 
 
 def _address(key: bytes, found: str) -> str | None:
@@ -147,10 +169,16 @@ def _address(key: bytes, found: str) -> str | None:
     return ".".join(map(str, (*divmod(left, 256), *divmod(right, 256))))
 
 
+def _day_shape(day: date) -> tuple[bool, bool, bool]:
+    """What decides how many digits a day takes, and whether its day can be mistaken for a month."""
+    return day.month > 9, day.day > 9, day.day > 12
+
+
 def _day(key: bytes, found: str) -> str | None:
-    """Valid days from 1900 to 2102 are permuted among themselves, in any of the three notations."""
+    """Valid days from 1900 to 2102 are permuted among those of the same shape, so a day is linked in all notations."""
     mark = re.search(r"\D", found)[0]
-    numbers = [int(x) for x in found.split(mark)]
+    written = found.split(mark)
+    numbers = [int(x) for x in written]
     year_first = mark == "-"
     # With slashes, the month comes first unless only the other order is a day.
     orders = [(0, 1, 2)] if year_first else [(2, 1, 0)] if mark == "." else [(2, 0, 1), (2, 1, 0)]
@@ -161,14 +189,13 @@ def _day(key: bytes, found: str) -> str | None:
             continue
         if not 0 <= number < _DAYS:
             return None
-        # A day whose notation would be read in the other order is passed over; the walk stays a permutation.
-        while True:
+        shape, new = _day_shape(date.fromordinal(_FIRST_DAY + number)), None
+        # Days of another shape are passed over; the walk stays a permutation.
+        while new is None or _day_shape(new) != shape:
             left, right = permute(key, "day", *divmod(number, 271), 270, 271)
             number = left * 271 + right
             new = date.fromordinal(_FIRST_DAY + number)
-            if mark != "/" or order == (2, 0, 1) or new.day > 12:
-                break
-        parts = {order[0]: f"{new.year:04}", order[1]: f"{new.month:02}", order[2]: f"{new.day:02}"}
+        parts = {k: f"{part:0{len(written[k])}}" for k, part in zip(order, (new.year, new.month, new.day), strict=True)}
         return mark.join(parts[k] for k in range(3))
     return None
 
@@ -190,7 +217,7 @@ _KINDS = {
     "secret": _secret,
     "address": _address,
     "day": _day,
-    "social": lambda key, found: permute_characters(key, "social", found),
+    "social": _social,
     "card": _card,
     "phone": _phone,
 }
@@ -238,7 +265,8 @@ def replace_personal_values(documents: DataFrame, key: bytes, count_as: str = "n
     """``documents`` with pseudonyms in ``text``, and the count of them in a last column ``count_as``.
 
     Emails keep their domain; cards stay valid; days stay days from 1900 to
-    2102; phone numbers keep their country code; keys and passwords keep
+    2102 and keep one-digit parts; phone numbers keep their country code; social
+    security numbers stay ones that can be issued; keys and passwords keep
     their length and kinds of characters.  Numbers that fail their check stay.
     Null texts stay null with a count of 0.  Other columns are untouched,
     except that one named ``count_as`` is overwritten.

@@ -340,7 +340,7 @@ def with_link_counts(aligned: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS)
     rare = (
         weighed.select("row", F.explode("others").alias("pair")).join(counts, "pair")
         .groupBy("row").agg(F.count_if("best").alias("more_best"), F.sum("n").alias("more"))
-    )
+    )
     total = lambda known, more: F.col(known) + F.coalesce(more, F.lit(0))
     return weighed.join(rare, "row", "left").select(
         *(x for x in kept if x != "row"), total("in_best", "more_best").alias("n_best"), total("in_sum", "more").alias("count_sum")

@@ -143,13 +143,13 @@ def encode(documents: DataFrame, held_out: Column, table: WordTable) -> DataFram
                         pa.ListArray.from_arrays(no_more, words[missing].view(np.int64)),
                     ],
                     names=[part.split()[0] for part in ENCODED.split(", ")],
-                )
+                )
                 first += len(lengths)
 
     rows = documents.select(
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-    )
+    )
     return rows.mapInArrow(encoded, ENCODED)
 
 
@@ -378,7 +378,7 @@ def score_texts(
     others = (
         encoded.select("row", F.explode("others").alias("word")).join(counts, "word", "left")
         .groupBy("row").agg(F.sum(log_count).alias("log_others"), F.count("n").alias("others_known"))
-    )
+    )
     log_others = F.coalesce("log_others", F.lit(0.0))
     log_total = float(np.log10(total + SMOOTHING * (distinct + 1)))
     in_shared = float(np.log10(total - table.own_counts.sum() + SMOOTHING * (distinct - table.shared + 1)))
@@ -388,4 +388,4 @@ def score_texts(
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("log_counts") + log_others - F.col("n_tokens") * log_total).alias("base_score"),
         (F.col("in_states") + F.col("log_shared") + log_others - F.col("n_shared") * in_shared).alias("score"),
-    )
+    )

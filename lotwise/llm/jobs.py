@@ -93,7 +93,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_in_shards(records, slot_map).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", F.col("version").alias("map_version"),
-    )
+    )
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     return proofs.select(
         "doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
         F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"),
-    )
+    )
 
 
 def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,4 +106,4 @@ def bucket_batches(
             "doc_id", "part", "first_token", "n_tokens", "bucket_tokens",
             F.floor(F.col("place") / rows).alias("batch"), (F.col("place") % rows).cast("int").alias("row"),
         )
-    )
+    )

@@ -175,5 +175,5 @@ def document_leaves(documents: DataFrame, text_now: Column) -> DataFrame:
     leaves = rows.select(
         "doc_id", F.col("doc_id").alias("key"), tree.alias("tree"), F.monotonically_increasing_id().alias("row"),
         leaf.alias("digest"), found.alias("found"),
-    )
+    )
     return stored(leaves, "leaves")

@@ -177,7 +177,7 @@ def fit_quality(examples: DataFrame, calibration: Column) -> QualityModel:
     steps = (
         examples.where(calibration).select("stats", "label").mapInPandas(raw, "step long, label double")
         .groupBy("step").agg(F.count("*").alias("n"), F.sum("label").alias("good")).orderBy("step").toPandas()
-    )
+    )
     if len(steps):
         at, n, good = (steps[c].to_numpy(float) for c in ("step", "n", "good"))
         model.raw, n, good = rising_steps(at / SCORE_STEPS, n, good)

@@ -78,7 +78,7 @@ def edit_slot_map(records: DataFrame, shards: int, slots: int = SLOTS, current:
     return (
         listed.select(F.explode(F.arrays_zip("all", chosen.alias("shard"))).alias("x"))
         .select("x.all.version", "x.all.virtual_slot", "x.shard", "x.all.bytes", "x.all.records")
-    )
+    )
 
 
 def save_slot_map(slot_map: DataFrame, folder: str) -> DataFrame:

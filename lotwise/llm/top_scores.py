@@ -113,7 +113,7 @@ def top_scores(
         .select(F.col("members")[0].alias("first_id"), "hash", "vector", "members")
         .withColumn("id", F.when(F.count("*").over(Window.partitionBy("first_id")) == 1, F.col("first_id")).otherwise(F.col("hash"))),
         "distinct-vectors",
-    )
+    )
     asking = stored(vectors.join(queries.select("vec_id").distinct(), "vec_id", "left_semi").join(classes.select("vector", "id"), "vector").select("vec_id", "id"), "asking")
     size = F.size("vector")
     half = F.expr("slice(vector, 1 + source * (size(vector) div 2), if(source = 0, size(vector) div 2, size(vector)))")
@@ -129,7 +129,7 @@ def top_scores(
     totals = (
         seen.join(whole.toDF("query", "left"), "query").join(whole.toDF("candidate", "right"), "candidate")
         .select("query", "candidate", _dot("left", "right").alias("total"))
-    )
+    )
     lowest = _highest(totals, ["query"], k + 1, "total", "candidate").groupBy("query").agg(F.min("total").alias("cutoff"))
 
     # Phase 2: whatever reaches half the cutoff at a source.
@@ -145,7 +145,7 @@ def top_scores(
     resolved = (
         missing.join(side.toDF("query", "source", "left"), ["query", "source"]).join(side.toDF("candidate", "source", "right"), ["candidate", "source"])
         .select("query", "candidate", (F.col("score") + _dot("left", "right")).alias("score"))
-    )
+    )
     exact = known.where(F.col("n") == SOURCES).select("query", "candidate", "score").unionByName(resolved)
 
     members = classes.select(F.col("id").alias("candidate"), F.explode("members").alias("vec_id"))

@@ -67,7 +67,7 @@ def test_alignments_equal_whole_texts(documents, files, broadcast_pairs):
          sum(count[x] == highest[x[1]] for x in linked), sum(count[x] for x in linked),
          ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in found))
         for i, found, linked in plain
-    ]
+    ]
     aligned = with_link_counts(align(documents(rows), *files), broadcast_pairs)
     columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
     assert sorted(map(str, map(tuple, aligned.select(columns).collect()))) == sorted(map(str, want))

@@ -77,7 +77,7 @@ def test_expected_counts_equal_those_of_all_paths():
 ODD = [
     (1, "ka lo ka mi lo ka", False), (2, "Ka\tLO\n mi  ka", False), (3, "zu ve zu xo ve", False), (4, "zu xo xo ve", False),
     (5, None, False), (6, "", True), (7, "ka zu never-seen ka", True), (8, "É é ka lo", True), (None, "ka lo", None), (4, "zu xo xo ve", False),
-]
+]
 
 
 @pytest.mark.parametrize(("vocabulary", "broadcast_words"), [(100, 100), (3, 6), (1, 1)])

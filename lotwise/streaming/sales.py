@@ -114,7 +114,7 @@ def posting_stream(spark: SparkSession, requests: DataFrame, ledger: Ledger, sin
         posted_now = sales.select(
             "product_id", F.col("quantity_sold").alias("units_sold"), (F.col("sale_price_php") * F.col("quantity_sold")).alias("revenue"),
             "cogs", F.col("delivery_cost_php").alias("delivery_costs"),
-        )
+        )
         return {
             "requests": new,
             "products": touched.select("product", "last_seq"),

@@ -39,7 +39,7 @@ PERSONAL = re.compile(
       | (?P<day>\d{4}-\d\d-\d\d | \d\d?/\d\d?/\d{4} | \d\d?\.\d\d?\.\d{4})(?![\w-])
       | (?P<social>\d{3}-\d\d-\d{4})(?![\w-])
       | (?P<phone>(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]?\d{4} | \+\d{1,3}(?:[ .-]\d)?(?:[ .-]?\d{2,4}){2,5}
-          | (?:\(0\d\)[ ]?|0\d[ -])\d{4}[ -]?\d{4} | 04\d\d[ .-]?\d{3}[ .-]?\d{3})(?!\w)
+          | (?:\(0\d\d?\)[ ]?|0\d\d?[ -])\d{4}[ -]?\d{4} | 04\d\d[ .-]?\d{3}[ .-]?\d{3})(?!\w)
       | (?P<card>\d(?:[ -]?\d){12,18})(?!\w)
     )""",
     re.VERBOSE,

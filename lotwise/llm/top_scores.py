@@ -6,7 +6,8 @@ half of all vectors' components.
 1. Each source gives its own best candidates of every query.  Their exact
    totals yield a cutoff that the true top k cannot fall below.
 2. A total that reaches the cutoff has at least one half that reaches half of
-   it.  So each source gives only the candidates above half the cutoff.
+   it.  So each source gives only the candidates above half the cutoff, and of
+   those only the ones that reach it with the best half that the other source has.
 3. For candidates that one source alone gave, the other is asked for the
    missing half.  All totals are then exact.
 
@@ -124,7 +125,8 @@ def top_scores(
 
     # Phase 1: local lists and, from the exact totals of their members, the cutoffs.
     local = _scan(asking_halves.withColumn("cutoff", F.lit(None).cast("long")), halves, blocks, _best_local(k + 1))
-    seen = _highest(local, ["query", "source"], k + 1, "score", "candidate").select("query", "candidate").distinct()
+    heads = stored(_highest(local, ["query", "source"], k + 1, "score", "candidate"), "local-lists")
+    seen = heads.select("query", "candidate").distinct()
     whole = classes.select("id", "vector")
     totals = (
         seen.join(whole.toDF("query", "left"), "query").join(whole.toDF("candidate", "right"), "candidate")
@@ -132,8 +134,10 @@ def top_scores(
     )
     lowest = _highest(totals, ["query"], k + 1, "total", "candidate").groupBy("query").agg(F.min("total").alias("cutoff"))
 
-    # Phase 2: whatever reaches half the cutoff at a source.
-    cut = asking_halves.join(lowest.withColumnRenamed("query", "id"), "id")
+    # Phase 2: whatever reaches half the cutoff at a source, and can still reach all of it.
+    best_other = heads.where("rank = 1").select(F.col("query").alias("id"), (1 - F.col("source")).alias("source"), F.col("score").alias("most"))
+    cut = asking_halves.join(lowest.withColumnRenamed("query", "id"), "id").join(best_other, ["id", "source"])
+    cut = cut.withColumn("cutoff", F.greatest("cutoff", SOURCES * (F.col("cutoff") - F.col("most"))))
     known = stored(
         _scan(cut, halves, blocks, _above_cutoff).groupBy("query", "candidate").agg(F.sum("score").alias("score"), F.count("*").alias("n"), F.min("source").alias("source")),
         "entries",

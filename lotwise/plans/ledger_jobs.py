@@ -22,14 +22,20 @@ from lotwise.functions.exprs import margin_pct
 from lotwise.sources.tables import read_table, write_report, write_table
 
 
-def posting(spark: SparkSession, data_dir: str) -> Posting:
+def posting(spark: SparkSession, data_dir: str, product_id: int | None = None) -> Posting:
     """Post every sale request of ``data_dir`` against its opening ledger.
 
+    With ``product_id``, only that product's lots and requests are read:
+    posting one product does not depend on the others.
+
     The fold's output is materialized once, since nearly every job reads
     it more than once (sales, allocations, depleted lots).
     """
-    ledger = read_ledger(spark, data_dir)
-    return post_sales(ledger, read_table(spark, data_dir, "sale_requests"), materialize_fold=True)
+    ledger, requests = read_ledger(spark, data_dir), read_table(spark, data_dir, "sale_requests")
+    if product_id is not None:
+        own = F.col("product_id") == product_id
+        ledger, requests = ledger.replace(purchase_batches=ledger.purchase_batches.where(own)), requests.where(own)
+    return post_sales(ledger, requests, materialize_fold=True)
 
 
 def _profit_rows(spark, data_dir, product_id=None, start=None, end=None, keep=()):
@@ -157,15 +163,15 @@ def cost_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.cost_conservation(_lots_after(spark, data_dir))
 
 
-def lot_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every lot after posting with product name, SKU and landed costs."""
-    p = posting(spark, data_dir)
+def lot_list(spark: SparkSession, data_dir: str, product_id: int | None = None) -> DataFrame:
+    """Every lot, or those of one product, after posting with product name, SKU and landed costs."""
+    p = posting(spark, data_dir, product_id)
     return inv.lot_list(p.lots, p.ledger.products)
 
 
-def lot_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open lots per active product in FIFO order, nested."""
-    p = posting(spark, data_dir)
+def lot_breakdown(spark: SparkSession, data_dir: str, product_id: int | None = None) -> DataFrame:
+    """Open lots per active product, or of one, in FIFO order, nested."""
+    p = posting(spark, data_dir, product_id)
     return inv.lot_breakdown(p.ledger.products, p.lots)
 
 

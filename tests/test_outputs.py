@@ -48,3 +48,11 @@ def test_invalid_records_are_set_aside(spark, odd_dir, tmp_path, job, name):
     result = job(spark, odd_dir, quarantine_dir=str(tmp_path)).where("not valid")
     aside = spark.read.parquet(table_path(str(tmp_path), name))
     assert {(r.seq, r.reason) for r in aside.collect()} == {(r.seq, r.reason) for r in result.collect()} != set()
+
+
+@pytest.mark.parametrize("job", [ledger_jobs.lot_list, ledger_jobs.lot_breakdown])
+def test_lots_of_one_product(spark, small_dir, job):
+    everything = job(spark, small_dir).collect()
+    for product in (1, everything[-1].product_id):
+        assert job(spark, small_dir, product_id=product).collect() == [r for r in everything if r.product_id == product]
+    assert job(spark, small_dir, product_id=-5).count() == 0

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.functions.exprs import landed_cost, margin_pct
+from lotwise.functions.exprs import landed_cost, margin_pct, utc_date
+from lotwise.operators.prefix import ROWS_PER_CHUNK, chunk_of, chunked_running_sums
 
 _UNITS = ("opening_units", "lot_units", "units_sold", "closing_units")
 _PESOS = ("closing_value_php", "revenue", "cogs", "delivery_costs")
@@ -74,3 +75,124 @@ def restock_margin(active: DataFrame, lots: DataFrame, sales: DataFrame, rate: f
         .select("product_id", "lot.*", "last_price_php").withColumn("restock_profit_php", profit)
         .withColumn("restock_margin_pct", F.when(profit.isNotNull(), margin_pct("restock_profit_php", "last_price_php")))
     )
+
+
+def open_value() -> Column:
+    """Value of a lot's open units at landed cost."""
+    return F.when(F.col("remaining_qty") > 0, F.col("remaining_qty") * landed_cost())
+
+
+def stock_card(lots_before: DataFrame, movements: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Every movement of stock with the product's open units and their value after it.
+
+    ``movements`` are those of a replay that started from ``lots_before``.
+    Balances are running sums in chunks, so a product that holds most of the
+    records spreads over many tasks.
+    """
+    opening = lots_before.where("remaining_qty > 0").groupBy(F.coalesce("product_id", F.lit(-1)).alias("product_id")).agg(
+        F.sum("remaining_qty").alias("opening_units"), F.sum(open_value()).alias("opening_value")
+    )
+    chunked = movements.withColumn("_chunk", chunk_of(movements, "seq", rows_per_chunk))
+    sums = {"units_moved": "units_change", "value_moved": "value_change"}
+    balance = chunked_running_sums(chunked, "product_id", "_chunk", ["seq"], sums).join(opening, "product_id", "left")
+    units = F.coalesce("opening_units", F.lit(0)) + F.col("units_moved")
+    value = F.coalesce("opening_value", F.lit(0.0)) + F.col("value_moved")
+    return balance.select(
+        F.when(F.col("product_id") != -1, F.col("product_id")).alias("product_id"), "seq",
+        F.when(F.col("op") == "request", "sale").otherwise(F.col("op")).alias("op"), "units_change",
+        units.alias("units_after"), F.when(units == 0, 0.0).otherwise(value).alias("value_after_php"),
+    )
+
+
+def _month(ts: str | Column) -> Column:
+    return F.trunc(utc_date(ts), "month")
+
+
+def months_of(records: DataFrame) -> DataFrame:
+    """Every ``month`` from the first to the last ``received_at`` of ``records``."""
+    span = records.agg(_month(F.min("received_at")).alias("first"), _month(F.max("received_at")).alias("last")).where("first is not null")
+    return span.select(F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
+
+
+_MONTH_SUMS = ("purchases_php", "revenue", "cogs", "delivery_costs")
+
+
+def month_sums(movements: DataFrame, posted: DataFrame, stated_sales: DataFrame) -> DataFrame:
+    """Per month of arrival, what its records added to stock value, revenue, cost of goods and delivery costs.
+
+    ``posted`` holds the ``seq`` of every accepted sale and edit, ``stated_sales``
+    the fields that each of them stated.  An edit adds its own figures and takes
+    those it replaces back; a void takes them back.
+    """
+    bought = F.col("table_name") == "lot_changes"
+    stock = movements.select(
+        _month("received_at").alias("month"), F.when(bought, F.col("value_change")).alias("purchases_php"),
+        F.when(~bought, -F.col("value_change")).alias("cogs"),
+    )
+    taken_back = movements.where("replaced_seq is not null").select(
+        F.col("replaced_seq").alias("seq"), F.lit(-1).alias("sign"), F.col("received_at").alias("at")
+    )
+    entries = posted.select("seq", F.lit(1).alias("sign")).unionByName(taken_back, allowMissingColumns=True)
+    sales = entries.join(stated_sales, "seq").select(
+        _month(F.coalesce("at", "received_at")).alias("month"),
+        (F.col("sign") * F.col("quantity_sold") * F.col("sale_price_php")).alias("revenue"),
+        (F.col("sign") * F.col("delivery_cost_php")).alias("delivery_costs"),
+    )
+    together = stock.unionByName(sales, allowMissingColumns=True)
+    return together.groupBy("month").agg(*(F.sum(c).alias(c) for c in _MONTH_SUMS))
+
+
+def month_end_report(sums: DataFrame, opening_value: float, months: DataFrame) -> DataFrame:
+    """How each of ``months`` leads from opening to closing stock value, and its profit.
+
+    ``sums`` are those of :func:`month_sums`; a month without any shows its
+    opening value and zeros.  The window runs over months, not over records.
+    """
+    every = months.join(sums, "month", "left").na.fill(0.0, _MONTH_SUMS)
+    so_far = F.sum(F.col("purchases_php") - F.col("cogs")).over(Window.orderBy("month"))
+    change = F.col("purchases_php") - F.col("cogs")
+    closing = F.lit(opening_value) + so_far
+    return every.select(
+        "month", (closing - change).alias("opening_value_php"), *_MONTH_SUMS,
+        (F.col("revenue") - F.col("cogs") - F.col("delivery_costs")).alias("net_profit"), closing.alias("closing_value_php"),
+    ).select("month", "opening_value_php", *_MONTH_SUMS, "net_profit", "closing_value_php")
+
+
+def rate_of_day(quotes: DataFrame, days: DataFrame) -> DataFrame:
+    """``day, day_rate``: for each of ``days`` the last quote before its end; days before the first quote have no row.
+
+    The quotes of one pair are first reduced to one a day, so the window runs
+    over calendar days.
+    """
+    last = quotes.groupBy(utc_date("fetched_at").alias("day")).agg(F.max_by("rate", F.struct("fetched_at", "id")).alias("rate"))
+    calendar = days.select("day", F.lit(True).alias("asked")).unionByName(last, allowMissingColumns=True)
+    by_day = calendar.groupBy("day").agg(F.max("asked").alias("asked"), F.max("rate").alias("rate"))
+    in_force = F.last("rate", ignorenulls=True).over(Window.orderBy("day"))
+    return by_day.select("day", "asked", in_force.alias("day_rate")).where("asked and day_rate is not null").drop("asked")
+
+
+def currency_effect(sales: DataFrame, allocations: DataFrame, lots: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Per month of sale, the profit that trade earned and what the move of the exchange rate since purchase added.
+
+    A unit gains what its lot's landed cost would have risen by at the rate of
+    the day of sale.  Sales on days without a rate gain nothing and count as
+    ``unrated_units``.
+    """
+    day = F.col("sale_date").alias("day")
+    rates = rate_of_day(quotes, sales.select(day).distinct())
+    # The gain is linear in the two rates, so allocations are summed per sale before they meet the day's rate.
+    at_lot_rate = allocations.join(lots.withColumnRenamed("id", "batch_id"), "batch_id").groupBy("sale_id").agg(
+        F.sum(F.col("units_taken") * landed_cost(exchange_rate=F.lit(1.0), customs_php=None)).alias("spent_aud"),
+        F.sum(F.col("units_taken") * landed_cost(customs_php=None)).alias("spent_php"),
+    )
+    rated = sales.select("id", day, "quantity_sold", "sale_price_php", "delivery_cost_php", "cogs").join(rates, "day", "left")
+    gains = rated.join(at_lot_rate, F.col("id") == F.col("sale_id"), "left").select(
+        F.trunc("day", "month").alias("month"), "quantity_sold", F.when(F.col("day_rate").isNull(), F.col("quantity_sold")).otherwise(0).alias("unrated"),
+        (F.col("quantity_sold") * F.col("sale_price_php") - F.col("cogs") - F.col("delivery_cost_php")).alias("profit"),
+        F.coalesce(F.col("spent_aud") * F.col("day_rate") - F.col("spent_php"), F.lit(0.0)).alias("gain"),
+    )
+    sums = gains.groupBy("month").agg(
+        F.sum("quantity_sold").alias("units_sold"), F.sum("unrated").alias("unrated_units"), F.sum("profit").alias("net_profit"),
+        F.sum("gain").alias("currency_gain_php"),
+    )
+    return sums.withColumn("trading_profit_php", F.col("net_profit") - F.col("currency_gain_php"))

@@ -2,7 +2,7 @@
 
 ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to one
 task; a key holding a third of the data makes that task the whole job.
-``chunked_running_sum`` splits each key's rows into ordered chunks:
+``chunked_running_sums`` splits each key's rows into ordered chunks:
 
 1. totals per (key, chunk) -- a partial aggregation, tiny output;
 2. per key, a window over those totals gives each chunk its offset (a
@@ -37,27 +37,31 @@ def chunk_of(df: DataFrame, col: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> C
     return F.floor((F.col(col) - F.lit(lo)) / F.lit(width)).cast("long")
 
 
-def chunked_running_sum(
-    df: DataFrame,
-    key: str,
-    chunk: str,
-    order: Sequence[str],
-    value: str,
-    out: str,
-) -> DataFrame:
-    """Add ``out`` = running sum of ``value`` per ``key`` in ``order``.
+def chunked_running_sums(df: DataFrame, key: str, chunk: str, order: Sequence[str], sums: dict[str, str]) -> DataFrame:
+    """Add for each ``out: value`` of ``sums`` the running sum ``out`` of ``value`` per ``key`` in ``order``.
 
     ``chunk`` must be non-decreasing along ``order`` within a key.
     """
-    totals = df.groupBy(key, chunk).agg(F.sum(value).alias("_chunk_total"))
+    totals = df.groupBy(key, chunk).agg(*(F.sum(value).alias(f"_total_{out}") for out, value in sums.items()))
     before = Window.partitionBy(key).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         F.col(key).alias("_ok"),
         F.col(chunk).alias("_oc"),
-        F.coalesce(F.sum("_chunk_total").over(before), F.lit(0)).cast("long").alias("_offset"),
+        *(F.coalesce(F.sum(f"_total_{out}").over(before), F.lit(0)).alias(f"_offset_{out}") for out in sums),
     )
     within = Window.partitionBy(key, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     joined = df.join(offsets, (F.col(key) == F.col("_ok")) & (F.col(chunk) == F.col("_oc")))
-    return joined.withColumn(out, (F.col("_offset") + F.sum(value).over(within)).cast("long")).drop(
-        "_ok", "_oc", "_offset"
-    )
+    running = {out: F.col(f"_offset_{out}") + F.sum(value).over(within) for out, value in sums.items()}
+    return joined.withColumns(running).drop("_ok", "_oc", *(f"_offset_{out}" for out in sums))
+
+
+def chunked_running_sum(
+    df: DataFrame,
+    key: str,
+    chunk: str,
+    order: Sequence[str],
+    value: str,
+    out: str,
+) -> DataFrame:
+    """Add ``out`` = running sum of the integers ``value`` per ``key`` in ``order``."""
+    return chunked_running_sums(df, key, chunk, order, {out: value}).withColumn(out, F.col(out).cast("long"))

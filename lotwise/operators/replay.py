@@ -19,6 +19,7 @@ import heapq
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -40,6 +41,8 @@ SOURCE_LOT, SOURCE_SALE, SOURCE_CHANGE = "lot_changes", "sale_requests", "sale_c
 #   sale        standing at the end: id (target_id), product, units, cost of goods
 #   allocation  of such a sale (target_id) from a lot: units, cost of one (cogs)
 #   lot_units   open units that lot records added to a product, net
+#   movement    what a record (seq) that succeeded added to a product's open units and to their value (cogs), at
+#               ``updated``; fields_seq names the record whose sale fields it replaced (only if asked for)
 # ``fields_seq`` names the record that holds the current fields (-1: the opening
 # lot); ``created`` and ``updated`` are microseconds (-1: as in the opening lot).
 REPLAYED = StructType(
@@ -64,6 +67,7 @@ REPLAYED = StructType(
 )
 
 _COLS = ["comp", "kind", "seq", "source", "op", "target", "product_id", "day", "qty", "cost", "vreason", "named", "at", "lot", "created", "locks"]
+_SALE_FIELDS = ["seq", "product_id", "sale_date", "quantity_sold", "sale_price_php", "delivery_cost_php", "notes", "received_at"]
 
 
 @dataclass(slots=True)
@@ -102,17 +106,28 @@ class _Books:
         self.lot_units: dict[int, int] = defaultdict(int)
         # Per product (day, id) of lots that may hold units; checked when popped.
         self.queues: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        # Per product, open units and their value that the record at hand added.
+        self.moved: dict[int, list] = {}
+
+    def _shift(self, lot: _Lot, before: int, after: int) -> None:
+        """Note that a lot holds ``after`` units and no longer ``before``."""
+        units = max(after, 0) - max(before, 0)
+        self.open[lot.product] += units
+        moved = self.moved.setdefault(lot.product, [0, 0.0])
+        moved[0] += units
+        if units:
+            moved[1] += units * lot.cost
 
     def place(self, lot_id: int, lot: _Lot) -> int:
         """Put a lot on the shelf; returns its open units."""
         self.lots[lot_id] = lot
-        self.open[lot.product] += max(lot.left, 0)
+        self._shift(lot, 0, lot.left)
         heapq.heappush(self.queues[lot.product], (lot.day, lot_id))
         return max(lot.left, 0)
 
     def unplace(self, lot_id: int) -> None:
         lot = self.lots.pop(lot_id)
-        self.open[lot.product] -= max(lot.left, 0)
+        self._shift(lot, lot.left, 0)
         self.lot_units[lot.product] -= max(lot.left, 0)
 
     def take(self, product: int, needed: int) -> list[tuple[int, int, float]]:
@@ -136,7 +151,7 @@ class _Books:
         before = lot.left
         lot.left += units
         lot.locks += 1 if units < 0 else -1
-        self.open[lot.product] += max(lot.left, 0) - max(before, 0)
+        self._shift(lot, before, lot.left)
         if before <= 0 < lot.left:
             heapq.heappush(self.queues[lot.product], (lot.day, lot_id))
 
@@ -226,7 +241,7 @@ def _sale_rows(sale_id: int, sale: _Sale) -> Iterator[tuple]:
         yield ("allocation", -1, None, None, sale_id, None, None, units, cost, sale.product, lot_id, -1, -1, -1, -1, -1)
 
 
-def _replay_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _replay_fold(batches: Iterator[pd.DataFrame], movements: bool = False) -> Iterator[pd.DataFrame]:
     comp, books = None, _Books()
     for batch in batches:
         rows: list[tuple] = []
@@ -244,6 +259,8 @@ def _replay_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if r["kind"] == K_SALE:
                 books.add_taken(r)
                 continue
+            books.moved.clear()
+            replaced = books.sales.get(r["target"]) if r["source"] == SOURCE_CHANGE else None
             if r["source"] == SOURCE_LOT:
                 result = books.lot_record(r)
             elif r["source"] == SOURCE_CHANGE:
@@ -256,6 +273,10 @@ def _replay_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 elif sale is not None:
                     rows.extend(_sale_rows(r["target"], sale))
             rows.append(("outcome", r["seq"], r["source"], r["op"], r["target"], *result, r["product_id"], -1, -1, -1, -1, -1, -1))
+            if movements and result[0] != "rejected":
+                for product, (units, value) in books.moved.items():
+                    fields = replaced.fields_seq if replaced and replaced.product == product else -1
+                    rows.append(("movement", r["seq"], r["source"], r["op"], r["target"], None, None, units, value, product, -1, fields, -1, r["at"], -1, -1))
         yield pd.DataFrame(rows, columns=REPLAYED.names)
     yield pd.DataFrame(list(books.closing_rows()), columns=REPLAYED.names)
 
@@ -311,17 +332,32 @@ class Replay:
             .unionByName(recorded.withColumn("created_at", F.coalesce("created", "created_at")).select(columns))
         )
 
+    @property
+    def movements(self) -> DataFrame:
+        """What every record that succeeded added to the open units of a product, and to their value.
+
+        ``replaced_seq`` names the record that held the sale's fields before, if
+        it was a sale of this product.  ``product_id`` is -1 for lots without one.
+        """
+        return self._rows("movement").select(
+            "product_id", "seq", "table_name", "op", F.timestamp_micros("updated").alias("received_at"), F.col("units").alias("units_change"),
+            F.col("cogs").alias("value_change"), F.when(F.col("fields_seq") != -1, F.col("fields_seq")).alias("replaced_seq"),
+        )
+
+    @property
+    def stated_sales(self) -> DataFrame:
+        """The typed fields of every valid sale request and edit, by ``seq``."""
+        edits = self.sale_changes.where("op = 'edit'").select(_SALE_FIELDS)
+        return validate_sales(self.sale_requests.select(_SALE_FIELDS)).unionByName(validate_sales(edits)).where("valid")
+
     @property
     def sales(self) -> DataFrame:
         """The sales standing at the end, as the ledger's ``sales``, with their ``cogs``."""
-        fields = ["seq", "product_id", "sale_date", "quantity_sold", "sale_price_php", "delivery_cost_php", "notes", "received_at"]
-        edits = self.sale_changes.where("op = 'edit'").select(fields)
-        stated = validate_sales(self.sale_requests.select(fields)).unionByName(validate_sales(edits)).where("valid")
         standing = self._rows("sale").select(
             F.col("target_id").alias("id"), F.col("fields_seq").alias("seq"), "cogs",
             F.when(F.col("created") != -1, F.timestamp_micros("created")).alias("created_at"),
         )
-        return standing.join(stated, "seq").select("id", *fields[1:-1], "created_at", "cogs")
+        return standing.join(self.stated_sales, "seq").select("id", *_SALE_FIELDS[1:-1], "created_at", "cogs")
 
     @property
     def allocations(self) -> DataFrame:
@@ -430,15 +466,20 @@ def rows_in_order(
     return rows
 
 
-def fold_rows(rows: DataFrame) -> DataFrame:
+def fold_rows(rows: DataFrame, movements: bool = False) -> DataFrame:
     """Apply records to what each group starts from; the result is stored."""
     # Products, lots and earlier sales come first, then records by seq.
-    return materialize(sorted_fold(rows.select(_COLS), ["comp"], ["kind", "seq", "target"], _replay_fold, REPLAYED))
+    fold = partial(_replay_fold, movements=movements)
+    return materialize(sorted_fold(rows.select(_COLS), ["comp"], ["kind", "seq", "target"], fold, REPLAYED))
 
 
 def replay_changes(
-    products: DataFrame, lots: DataFrame, lot_changes: DataFrame, sale_requests: DataFrame, sale_changes: DataFrame
+    products: DataFrame, lots: DataFrame, lot_changes: DataFrame, sale_requests: DataFrame, sale_changes: DataFrame,
+    movements: bool = False,
 ) -> Replay:
-    """Apply every distinct record of the three change tables to the opening lots, each as the books then stand."""
+    """Apply every distinct record of the three change tables to the opening lots, each as the books then stand.
+
+    :attr:`Replay.movements` has rows only if ``movements`` is set.
+    """
     rows = rows_in_order(products, opening_lots(lots), None, lot_changes, sale_requests, sale_changes)
-    return Replay(fold_rows(rows), lots, lot_changes, sale_requests, sale_changes)
+    return Replay(fold_rows(rows, movements), lots, lot_changes, sale_requests, sale_changes)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,12 @@ from lotwise.session import materialize
 from lotwise.sources.tables import read_table, write_table
 
 LOT_PAIR = "AUD/PHP"
+RECORD_TABLES = ("product_changes", "lot_changes", "sale_requests", "sale_changes")
 
 
-def _replay(spark: SparkSession, data_dir: str) -> Replay:
+def _replay(spark: SparkSession, data_dir: str, movements: bool = False) -> Replay:
     names = ("products", "purchase_batches", "lot_changes", "sale_requests", "sale_changes")
-    return replay_changes(*(read_table(spark, data_dir, name) for name in names))
+    return replay_changes(*(read_table(spark, data_dir, name) for name in names), movements=movements)
 
 
 def _still_active(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +69,26 @@ def restock_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = _replay(spark, data_dir)
     now = latest_rate(parse_rate_quotes(read_table(spark, data_dir, "rate_payloads"))).where(F.col("pair") == LOT_PAIR).first()
     return closing.restock_margin(_still_active(spark, data_dir), replay.lots, replay.sales, now and now.rate)
+
+
+def stock_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every movement of stock per product, with the balance and its value after it."""
+    replay = _replay(spark, data_dir, movements=True)
+    return closing.stock_card(replay.lots_before, replay.movements)
+
+
+def currency_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's profit, divided into what trade earned and what the exchange rate's move since purchase added."""
+    replay = _replay(spark, data_dir)
+    quotes = parse_rate_quotes(read_table(spark, data_dir, "rate_payloads")).where(F.col("pair") == LOT_PAIR)
+    return closing.currency_effect(replay.sales, replay.allocations, replay.lots, quotes)
+
+
+def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening stock value, purchases, cost of sales, closing value and profit of every month of arrival."""
+    replay = _replay(spark, data_dir, movements=True)
+    posted = replay.outcomes.where("status in ('accepted', 'edited')")
+    sums = closing.month_sums(replay.movements, posted, replay.stated_sales)
+    opening_value = replay.lots_before.agg(F.sum(closing.open_value())).first()[0] or 0.0
+    arrivals = [read_table(spark, data_dir, name).select("received_at") for name in RECORD_TABLES]
+    return closing.month_end_report(sums, opening_value, closing.months_of(reduce(DataFrame.unionByName, arrivals)))

@@ -1,10 +1,12 @@
 """Replaying all change records, against a loop that applies one record after the other."""
 
 import datetime as dt
+from bisect import bisect_left
 from collections import defaultdict
 
 import pytest
 
+from lotwise.operators import closing
 from lotwise.operators.replay import replay_changes
 from lotwise.operators.validate import validate_lots, validate_sales
 from lotwise.plans import closing_jobs, ledger_jobs, rate_jobs
@@ -34,9 +36,32 @@ class Simulation:
         records = [("lot", r.asDict()) for r in validate_lots(t["lot_changes"]).collect()]
         records += [("sale", r.asDict() | {"op": "request", "sale_seq": r.seq}) for r in validate_sales(t["sale_requests"]).collect()]
         records += [("sale", r.asDict()) for r in validate_sales(t["sale_changes"].drop("op", "sale_seq")).join(changes, "seq").collect()]
+        self.card, self.months = {}, defaultdict(lambda: defaultdict(float))
         for kind, r in sorted(records, key=lambda x: x[1]["seq"]):
+            old = self.lots.get(r["lot_id"]) if kind == "lot" else self.sales.get(r["sale_seq"])
+            named = None if r["op"] in ("void", "delete") else r["product_id"]
+            concerned = {named, old and old["product_id"]} - {None}
+            before = {k: self.shelf(k) for k in concerned}
+            takings = old if kind == "sale" else None
             reason = self.lot(r) if kind == "lot" else self.sale(r)
             self.outcomes[r["seq"]] = reason
+            if reason is None:
+                self.note(kind, r, before, takings)
+
+    def shelf(self, product):
+        lots = [x for k in self.by_product[product] if (x := self.lots[k])["remaining_qty"] > 0]
+        return sum(x["remaining_qty"] for x in lots), sum(x["remaining_qty"] * cost(x) for x in lots)
+
+    def note(self, kind, r, before, old):
+        month = self.months[r["received_at"].date().replace(day=1)]
+        for product, (units, value) in before.items():
+            now = self.shelf(product)
+            self.card[product, r["seq"]] = ("sale" if r["op"] == "request" else r["op"], now[0] - units, *now)
+            month["purchases_php" if kind == "lot" else "stock_sold"] += now[1] - value
+        for sign, sale in ((-1, old), (1, self.sales.get(r["sale_seq"]) if kind == "sale" else None)):
+            if sale:
+                month["revenue"] += sign * sale["quantity_sold"] * sale["sale_price_php"]
+                month["delivery_costs"] += sign * sale["delivery_cost_php"]
 
     def stock(self):
         open_units = defaultdict(int)
@@ -175,6 +200,54 @@ def test_cover_and_restock_margin(spark, simulated):
             assert r.restock_margin_pct == pytest.approx((r.last_price_php - again) / r.last_price_php * 100 if r.last_price_php > 0 else 0)
 
 
+def test_stock_card_shows_every_movement(spark, simulated):
+    data_dir, want = simulated
+    rows = closing_jobs.stock_card(spark, data_dir).collect()
+    assert len(rows) == len(want.card)
+    for r in rows:
+        op, change, units, value = want.card[r.product_id, r.seq]
+        assert (r.op, r.units_change, r.units_after) == (op, change, units)
+        assert r.value_after_php == pytest.approx(value, abs=1e-5) and (units or r.value_after_php == 0)
+
+
+def test_stock_card_in_many_chunks(spark, small_dir):
+    replay = replay_changes(*(read_table(spark, small_dir, n) for n in TABLES), movements=True)
+    whole, chunked = (closing.stock_card(replay.lots_before, replay.movements, n).drop("value_after_php") for n in (10**6, 50))
+    assert sorted(whole.collect()) == sorted(chunked.collect())
+
+
+def test_months_lead_from_opening_to_closing_value(spark, simulated):
+    data_dir, want = simulated
+    rows = sorted(closing_jobs.month_end_close(spark, data_dir).collect())
+    assert set(want.months) <= {r.month for r in rows}
+    for r, following in zip(rows, [*rows[1:], None]):
+        month = want.months[r.month]
+        assert (r.purchases_php, r.cogs) == pytest.approx((month["purchases_php"], -month["stock_sold"]), abs=1e-4)
+        assert (r.revenue, r.delivery_costs) == pytest.approx((month["revenue"], month["delivery_costs"]), abs=1e-4)
+        assert r.net_profit == pytest.approx(r.revenue - r.cogs - r.delivery_costs, abs=1e-4)
+        assert r.opening_value_php + r.purchases_php - r.cogs == pytest.approx(r.closing_value_php)
+        assert following is None or following.opening_value_php == pytest.approx(r.closing_value_php)
+    assert rows[-1].closing_value_php == pytest.approx(sum(want.shelf(k)[1] for k in list(want.by_product)))
+
+
+def test_currency_gain_of_each_month(spark, simulated):
+    data_dir, want = simulated
+    quotes = sorted((q.fetched_at, q.id, q.rate) for q in rate_jobs.parse_rate_quotes(spark, data_dir).where("pair = 'AUD/PHP'").collect())
+    times, months = [q[0] for q in quotes], defaultdict(lambda: [0, 0, 0.0, 0.0])
+    for sale in want.sales.values():
+        found = bisect_left(times, dt.datetime.combine(sale["sale_date"], dt.time()) + dt.timedelta(1))
+        month = months[sale["sale_date"].replace(day=1)]
+        month[0] += sale["quantity_sold"]
+        month[1] += 0 if found else sale["quantity_sold"]
+        month[2] += sale["quantity_sold"] * sale["sale_price_php"] - sale["cogs"] - sale["delivery_cost_php"]
+        month[3] += sum(n * (cost(want.lots[k], quotes[found - 1][2]) - cost(want.lots[k])) for k, n in sale["taken"]) if found else 0
+    rows = closing_jobs.currency_effect(spark, data_dir).collect()
+    assert {r.month for r in rows} == set(months)
+    for r in rows:
+        assert r[1:5] == pytest.approx(tuple(months[r.month]), abs=1e-4)
+        assert r.trading_profit_php + r.currency_gain_php == pytest.approx(r.net_profit, abs=1e-6)
+
+
 def test_requests_alone_replay_as_posting(spark, odd_dir):
     products, lots, lot_changes, requests, sale_changes = (read_table(spark, odd_dir, n) for n in TABLES)
     out = replay_changes(products, lots, lot_changes.limit(0), requests, sale_changes.limit(0)).outcomes.toPandas().set_index("seq")
@@ -192,3 +265,5 @@ def test_books_without_change_records(spark, small_dir, tmp_path):
     assert rows and all(r.opening_units == r.closing_units and r.lot_units == r.units_sold == r.net_profit == 0 for r in rows)
     assert all(r.units_sold == 0 and r.days_left is None for r in closing_jobs.days_of_cover(spark, str(tmp_path)).collect())
     assert all(r.lot_id and r.restock_cost_php is None for r in closing_jobs.restock_margin(spark, str(tmp_path)).collect())
+    for job in (closing_jobs.stock_card, closing_jobs.month_end_close, closing_jobs.currency_effect):
+        assert job(spark, str(tmp_path)).isEmpty()

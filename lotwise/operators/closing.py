@@ -104,13 +104,14 @@ def stock_card(lots_before: DataFrame, movements: DataFrame, rows_per_chunk: int
     )
 
 
-def _month(ts: str | Column) -> Column:
+def month_of(ts: str | Column) -> Column:
+    """First day of the UTC month of a timestamp."""
     return F.trunc(utc_date(ts), "month")
 
 
 def months_of(records: DataFrame) -> DataFrame:
     """Every ``month`` from the first to the last ``received_at`` of ``records``."""
-    span = records.agg(_month(F.min("received_at")).alias("first"), _month(F.max("received_at")).alias("last")).where("first is not null")
+    span = records.agg(month_of(F.min("received_at")).alias("first"), month_of(F.max("received_at")).alias("last")).where("first is not null")
     return span.select(F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
 
 
@@ -126,7 +127,7 @@ def month_sums(movements: DataFrame, posted: DataFrame, stated_sales: DataFrame)
     """
     bought = F.col("table_name") == "lot_changes"
     stock = movements.select(
-        _month("received_at").alias("month"), F.when(bought, F.col("value_change")).alias("purchases_php"),
+        month_of("received_at").alias("month"), F.when(bought, F.col("value_change")).alias("purchases_php"),
         F.when(~bought, -F.col("value_change")).alias("cogs"),
     )
     taken_back = movements.where("replaced_seq is not null").select(
@@ -134,7 +135,7 @@ def month_sums(movements: DataFrame, posted: DataFrame, stated_sales: DataFrame)
     )
     entries = posted.select("seq", F.lit(1).alias("sign")).unionByName(taken_back, allowMissingColumns=True)
     sales = entries.join(stated_sales, "seq").select(
-        _month(F.coalesce("at", "received_at")).alias("month"),
+        month_of(F.coalesce("at", "received_at")).alias("month"),
         (F.col("sign") * F.col("quantity_sold") * F.col("sale_price_php")).alias("revenue"),
         (F.col("sign") * F.col("delivery_cost_php")).alias("delivery_costs"),
     )

@@ -12,6 +12,7 @@ from lotwise.operators import closing
 from lotwise.operators.catalogue import apply_records, catalogue_after, still_active
 from lotwise.operators.rates import latest_rate, parse_rate_quotes
 from lotwise.operators.replay import Replay, replay_changes
+from lotwise.plans.month_store import close_months
 from lotwise.session import materialize
 from lotwise.sources.tables import read_table, write_table
 
@@ -84,11 +85,17 @@ def currency_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return closing.currency_effect(replay.sales, replay.allocations, replay.lots, quotes)
 
 
-def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Opening stock value, purchases, cost of sales, closing value and profit of every month of arrival."""
-    replay = _replay(spark, data_dir, movements=True)
-    posted = replay.outcomes.where("status in ('accepted', 'edited')")
-    sums = closing.month_sums(replay.movements, posted, replay.stated_sales)
-    opening_value = replay.lots_before.agg(F.sum(closing.open_value())).first()[0] or 0.0
-    arrivals = [read_table(spark, data_dir, name).select("received_at") for name in RECORD_TABLES]
-    return closing.month_end_report(sums, opening_value, closing.months_of(reduce(DataFrame.unionByName, arrivals)))
+def month_end_close(spark: SparkSession, data_dir: str, books_dir: str | None = None) -> DataFrame:
+    """Opening stock value, purchases, cost of sales, closing value and profit of every month of arrival.
+
+    With ``books_dir``, the ledger of each month's end is stored there, and
+    months that it holds already are not worked out again.
+    """
+    months = closing.months_of(reduce(DataFrame.unionByName, (read_table(spark, data_dir, name).select("received_at") for name in RECORD_TABLES)))
+    opening_value = read_table(spark, data_dir, "purchase_batches").agg(F.sum(closing.open_value())).first()[0] or 0.0
+    if books_dir:
+        sums = close_months(spark, data_dir, books_dir, months)
+    else:
+        replay = _replay(spark, data_dir, movements=True)
+        sums = closing.month_sums(replay.movements, replay.outcomes.where("status in ('accepted', 'edited')"), replay.stated_sales)
+    return closing.month_end_report(sums, opening_value, months)

@@ -63,78 +63,94 @@ def _about(events: DataFrame) -> DataFrame:
     return events.select("seq", "source", exploded.alias("x")).select("seq", "source", "x.*").where("id >= 0")
 
 
+def apply_batch(
+    spark: SparkSession, batch: DataFrame, batch_id: int, products: DataFrame, lots: DataFrame, sinks: dict[str, str], movements: bool = False
+) -> dict[str, DataFrame]:
+    """What the records of ``batch`` add to each of the ``sinks``, which hold all batches with a lower id.
+
+    ``source`` names the table of a record.  With ``movements``, the result has those of the replay too.
+    """
+
+    def before(name: str, schema=_STORED) -> DataFrame:
+        return read_sink(spark, sinks[name], schema).where(F.col("batch") < batch_id)
+
+    def tables(rows: DataFrame) -> list[DataFrame]:
+        return [rows.where(F.col("source") == name).select(TABLES[name].names) for name in SOURCES]
+
+    new = materialize(batch)
+    lot_changes, requests, sale_changes = tables(new)
+
+    # Where the named sales and lots stand.
+    named = sale_changes.select(F.col("sale_seq").alias("target_id")).distinct()
+    sales = _newest(before("sale").join(named, "target_id", "left_semi"), "target_id")
+    sales = materialize(sales.select("target_id", "batch", "fields_seq", "created"))
+    taken = _allocations(before("allocation"), sales).drop("fields_seq", "created").join(sales.drop("batch"), "target_id")
+    taken = materialize(taken.select(REPLAYED.names))
+    first = opening_lots(lots)
+    unchanged = first.withColumns({"gone": F.lit(False), "batch": F.lit(-1)})
+    lots_now = _newest(unchanged.unionByName(before("lot")), "target_id").select(REPLAYED.names)
+    referred = lot_changes.select(F.col("lot_id").alias("target_id")).union(taken.select("lot_id")).distinct().withColumn("referred", F.lit(True))
+    lots_now = materialize(lots_now.join(referred, "target_id", "left").where("units > 0 or referred").select(REPLAYED.names))
+
+    rows = rows_in_order(products, lots_now, taken, lot_changes, requests, sale_changes)
+    events = materialize(rows.where(F.col("kind") == K_EVENT))
+    start = rows.where(F.col("kind") != K_EVENT).join(events.select("comp").distinct(), "comp", "left_semi")
+
+    # A record is late if a later one about the same product, lot or sale has been applied.
+    about = _about(events)
+    last = before("seen", _SEEN).groupBy("about", "id").agg(F.max("last_seq").alias("last_seq"))
+    late = materialize(about.join(last, ["about", "id"]).where("last_seq > seq").select("seq").distinct())
+    replaced = [
+        start.where(F.col("kind") == K_LOT).select(F.lit("lot").alias("row"), F.col("target").alias("target_id")),
+        taken.select(F.lit("sale").alias("row"), "target_id").distinct(),
+    ]
+    restarted = None
+    if not late.isEmpty():
+        landed = before("records", _RECORDS).drop("batch").unionByName(new)
+        history = materialize(rows_in_order(products, first, None, *tables(landed)))
+        groups = history.where(F.col("kind") == K_EVENT).join(late, "seq", "left_semi").select("comp").distinct()
+        again = materialize(history.join(groups, "comp", "left_semi"))
+        restarted = again.where(F.col("kind").isin(K_PRODUCT, K_LOT)).select("product_id").distinct()
+        events = events.join(again.where(F.col("kind") == K_EVENT).select("seq"), "seq", "left_anti")
+        start = start.join(restarted, "product_id", "left_anti")
+        rows = start.unionByName(events).unionByName(again)
+        replaced += [before(row).join(restarted, "product_id", "left_semi").select("row", "target_id").distinct() for row in ("lot", "sale")]
+    else:
+        rows = start.unionByName(events)
+
+    done = fold_rows(rows, movements).withColumn("gone", F.lit(False))
+    gone = reduce(DataFrame.unionByName, replaced).distinct().withColumn("gone", F.lit(True))
+    if restarted is not None:
+        gone = gone.unionByName(restarted.select(F.lit("lot_units").alias("row"), "product_id", F.lit(True).alias("gone")), allowMissingColumns=True)
+    done = done.unionByName(gone, allowMissingColumns=True)
+    # Requests need no entry of their own: a later record about the sale finds its product.
+    own = (F.col("source") == SOURCE_SALE) & (F.col("about") == "sale")
+    return {
+        "records": new,
+        "seen": about.where(~own).groupBy("about", "id").agg(F.max("seq").alias("last_seq")),
+        **{row: done.where(F.col("row") == row) for row in (*ROWS, *(["movement"] if movements else []))},
+    }
+
+
 def change_stream(spark: SparkSession, records: dict[str, DataFrame], products: DataFrame, lots: DataFrame, sinks: dict[str, str], checkpoint: str):
     """Apply the streams ``records``, named as in :data:`SOURCES`, to the opening ``lots``; returns the writer."""
 
     def build(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        def before(name: str, schema=_STORED) -> DataFrame:
-            return read_sink(spark, sinks[name], schema).where(F.col("batch") < batch_id)
-
-        def tables(rows: DataFrame) -> list[DataFrame]:
-            return [rows.where(F.col("source") == name).select(TABLES[name].names) for name in SOURCES]
-
-        new = materialize(batch)
-        lot_changes, requests, sale_changes = tables(new)
-
-        # Where the named sales and lots stand.
-        named = sale_changes.select(F.col("sale_seq").alias("target_id")).distinct()
-        sales = _newest(before("sale").join(named, "target_id", "left_semi"), "target_id")
-        sales = materialize(sales.select("target_id", "batch", "fields_seq", "created"))
-        taken = _allocations(before("allocation"), sales).drop("fields_seq", "created").join(sales.drop("batch"), "target_id")
-        taken = materialize(taken.select(REPLAYED.names))
-        first = opening_lots(lots)
-        unchanged = first.withColumns({"gone": F.lit(False), "batch": F.lit(-1)})
-        lots_now = _newest(unchanged.unionByName(before("lot")), "target_id").select(REPLAYED.names)
-        referred = lot_changes.select(F.col("lot_id").alias("target_id")).union(taken.select("lot_id")).distinct().withColumn("referred", F.lit(True))
-        lots_now = materialize(lots_now.join(referred, "target_id", "left").where("units > 0 or referred").select(REPLAYED.names))
-
-        rows = rows_in_order(products, lots_now, taken, lot_changes, requests, sale_changes)
-        events = materialize(rows.where(F.col("kind") == K_EVENT))
-        start = rows.where(F.col("kind") != K_EVENT).join(events.select("comp").distinct(), "comp", "left_semi")
-
-        # A record is late if a later one about the same product, lot or sale has been applied.
-        about = _about(events)
-        last = before("seen", _SEEN).groupBy("about", "id").agg(F.max("last_seq").alias("last_seq"))
-        late = materialize(about.join(last, ["about", "id"]).where("last_seq > seq").select("seq").distinct())
-        replaced = [
-            start.where(F.col("kind") == K_LOT).select(F.lit("lot").alias("row"), F.col("target").alias("target_id")),
-            taken.select(F.lit("sale").alias("row"), "target_id").distinct(),
-        ]
-        restarted = None
-        if not late.isEmpty():
-            landed = before("records", _RECORDS).drop("batch").unionByName(new)
-            history = materialize(rows_in_order(products, first, None, *tables(landed)))
-            groups = history.where(F.col("kind") == K_EVENT).join(late, "seq", "left_semi").select("comp").distinct()
-            again = materialize(history.join(groups, "comp", "left_semi"))
-            restarted = again.where(F.col("kind").isin(K_PRODUCT, K_LOT)).select("product_id").distinct()
-            events = events.join(again.where(F.col("kind") == K_EVENT).select("seq"), "seq", "left_anti")
-            start = start.join(restarted, "product_id", "left_anti")
-            rows = start.unionByName(events).unionByName(again)
-            replaced += [before(row).join(restarted, "product_id", "left_semi").select("row", "target_id").distinct() for row in ("lot", "sale")]
-        else:
-            rows = start.unionByName(events)
-
-        done = fold_rows(rows).withColumn("gone", F.lit(False))
-        gone = reduce(DataFrame.unionByName, replaced).distinct().withColumn("gone", F.lit(True))
-        if restarted is not None:
-            gone = gone.unionByName(restarted.select(F.lit("lot_units").alias("row"), "product_id", F.lit(True).alias("gone")), allowMissingColumns=True)
-        done = done.unionByName(gone, allowMissingColumns=True)
-        # Requests need no entry of their own: a later record about the sale finds its product.
-        own = (F.col("source") == SOURCE_SALE) & (F.col("about") == "sale")
-        return {
-            "records": new,
-            "seen": about.where(~own).groupBy("about", "id").agg(F.max("seq").alias("last_seq")),
-            **{row: done.where(F.col("row") == row) for row in ROWS},
-        }
+        return apply_batch(spark, batch, batch_id, products, lots, sinks)
 
     tagged = [records[name].withColumn("source", F.lit(name)) for name in SOURCES]
     stream = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged).dropDuplicates(["source", "seq"])
     return stream.writeStream.foreachBatch(batch_writer(sinks, build)).option("checkpointLocation", checkpoint)
 
 
-def replayed(spark: SparkSession, sinks: dict[str, str], lots: DataFrame) -> Replay:
-    """The books after all records applied so far; ``lots`` are the opening ones."""
-    stored = {row: read_sink(spark, sinks[row], _STORED) for row in ROWS}
+def replayed(spark: SparkSession, sinks: dict[str, str], lots: DataFrame, until: int | None = None) -> Replay:
+    """The books after all records applied so far, or up to the batch ``until``; ``lots`` are the opening ones."""
+
+    def so_far(name: str, schema=_STORED) -> DataFrame:
+        found = read_sink(spark, sinks[name], schema)
+        return found if until is None else found.where(F.col("batch") <= until)
+
+    stored = {row: so_far(row) for row in ROWS}
     sales = _newest(stored["sale"], "target_id")
     # Products without a record so far keep their opening lots.
     unchanged = opening_lots(lots).withColumns({"gone": F.lit(False), "batch": F.lit(-1)})
@@ -147,7 +163,7 @@ def replayed(spark: SparkSession, sinks: dict[str, str], lots: DataFrame) -> Rep
         _allocations(stored["allocation"], sales),
         units,
     ]
-    records = read_sink(spark, sinks["records"], _RECORDS)
+    records = so_far("records", _RECORDS)
     landed = [records.where(F.col("source") == name).select(TABLES[name].names) for name in SOURCES]
     together = reduce(DataFrame.unionByName, (r.select(REPLAYED.names) for r in rows))
     return Replay(together, lots, *landed)

@@ -12,12 +12,12 @@ from lotwise.operators import closing
 from lotwise.operators.catalogue import apply_records, catalogue_after, still_active
 from lotwise.operators.rates import latest_rate, parse_rate_quotes
 from lotwise.operators.replay import Replay, replay_changes
+from lotwise.plans.file_jobs import RECORD_TABLES
 from lotwise.plans.month_store import close_months
 from lotwise.session import materialize
 from lotwise.sources.tables import read_table, write_table
 
 LOT_PAIR = "AUD/PHP"
-RECORD_TABLES = ("product_changes", "lot_changes", "sale_requests", "sale_changes")
 
 
 def _replay(spark: SparkSession, data_dir: str, movements: bool = False) -> Replay:

@@ -19,7 +19,7 @@ from lotwise.operators.validate import distinct_records, validate_sales
 from lotwise.sources.ledger import read_ledger, write_ledger
 from lotwise.sources.schemas import LEDGER_TABLES
 from lotwise.functions.exprs import margin_pct
-from lotwise.sources.tables import read_table, write_report, write_table
+from lotwise.sources.tables import read_table, table_exists, write_report, write_table
 
 
 def posting(spark: SparkSession, data_dir: str, product_id: int | None = None) -> Posting:
@@ -38,9 +38,12 @@ def posting(spark: SparkSession, data_dir: str, product_id: int | None = None) -
     return post_sales(ledger, requests, materialize_fold=True)
 
 
-def _profit_rows(spark, data_dir, product_id=None, start=None, end=None, keep=()):
-    p = posting(spark, data_dir)
-    return rep.sale_profit(p.sales, p.allocations, p.ledger.products, product_id, start, end, keep)
+def _profit_rows(spark, data_dir, product_id=None, start=None, end=None, posted: Posting | None = None):
+    """Posted sales with their profit: read from a posted ledger, worked out from requests elsewhere."""
+    if table_exists(spark, data_dir, "posted_sales"):
+        return rep.filter_sales(read_table(spark, data_dir, "posted_sales"), product_id, start, end)
+    p = posted or posting(spark, data_dir)
+    return rep.sale_profit(p.sales, p.allocations, p.ledger.products, product_id, start, end)
 
 
 # ---- loading and validation ------------------------------------------------
@@ -101,9 +104,15 @@ def post_and_write(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
     The posted sales keep their request ``seq`` as id; allocations are keyed
     by ``(sale_id, batch_id)`` with frozen landed cost; lots carry their
     depleted ``remaining_qty``.
+
+    ``posted_sales`` holds each sale with its cost and profit, in order of date.
+    Sales reports on ``out_dir`` read it and do not post the sales again; a date
+    range skips the parts of the table outside it.
     """
     p = posting(spark, data_dir)
     write_ledger(p.posted_ledger, out_dir)
+    rows = rep.sale_profit(p.sales, p.allocations, p.ledger.products)
+    write_table(rows.repartitionByRange("sale_date", "id").sortWithinPartitions("sale_date", "product_id"), out_dir, "posted_sales")
     write_table(p.status.filter(F.col("status") == "rejected"), out_dir, "sale_rejects")
     return spark.read.parquet(f"{out_dir}/sale_rejects.parquet")
 
@@ -254,9 +263,7 @@ def monthly_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profit_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit per product category, uncategorised products together."""
-    p = posting(spark, data_dir)
-    rows = rep.sale_profit(p.sales, p.allocations, p.ledger.products)
-    return rep.profit_by_category(rows, p.ledger.products)
+    return rep.profit_by_category(_profit_rows(spark, data_dir), read_table(spark, data_dir, "products"))
 
 
 def sales_totals(spark: SparkSession, data_dir: str, product_id=None, start=None, end=None) -> DataFrame:
@@ -278,7 +285,7 @@ def avg_revenue_per_sale(spark: SparkSession, data_dir: str, start=None, end=Non
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row overview of sales and stock."""
     p = posting(spark, data_dir)
-    rows = rep.sale_profit(p.sales, p.allocations, p.ledger.products)
+    rows = _profit_rows(spark, data_dir, posted=p)
     sales = rows.agg(
         F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue"),
         F.coalesce(F.sum("net_profit"), F.lit(0.0)).alias("net_profit"),

@@ -154,7 +154,25 @@ RATE_PAYLOADS = _schema(
     ("payload", S, True),
 )
 
+# Posted sales with their costs, as the sales reports read them.
+POSTED_SALES = _schema(
+    ("id", L, True),
+    ("product_id", L, True),
+    ("product_name", S, True),
+    ("sku", S, True),
+    ("sale_date", DT, True),
+    ("quantity_sold", L, True),
+    ("sale_price_php", D, True),
+    ("delivery_cost_php", D, True),
+    ("revenue", D, True),
+    ("cogs", D, True),
+    ("gross_profit", D, True),
+    ("net_profit", D, True),
+    ("allocation_rows", L, True),
+)
+
 TABLES: dict[str, StructType] = {
+    "posted_sales": POSTED_SALES,
     "products": PRODUCTS,
     "purchase_batches": PURCHASE_BATCHES,
     "sales": SALES,

@@ -2,7 +2,10 @@
 
 import pandas as pd
 
+import pytest
+
 from lotwise.plans import ledger_jobs, sale_change_jobs, sheet_jobs
+from tests.compare import assert_same_rows
 
 
 def _read(folder, name):
@@ -53,3 +56,30 @@ def test_import_and_write(spark, small_dir, tmp_path):
     assert products.id.is_unique and lots.id.is_unique and sales.id.is_unique
     assert set(lots.product_id) <= set(products.id) | set(_read(small_dir, "purchase_batches").product_id)
     assert len(_read(out, "import_warnings")) > 0
+
+
+@pytest.fixture(scope="module")
+def posted(spark, small_dir, tmp_path_factory):
+    out = str(tmp_path_factory.mktemp("ledger") / "posted")
+    ledger_jobs.post_and_write(spark, small_dir, out)
+    return out
+
+
+@pytest.mark.parametrize("job", ["sale_profit", "pnl_summary", "pnl_summary_fanout", "profit_by_product", "avg_revenue_per_sale", "sales_totals"])
+@pytest.mark.parametrize("dates", [{}, {"start": "2024-03-05", "end": "2024-06-30"}], ids=["all", "range"])
+def test_reports_on_a_posted_ledger(spark, small_dir, posted, job, dates):
+    report = getattr(ledger_jobs, job)
+    assert_same_rows(report(spark, posted, **dates).toPandas(), report(spark, small_dir, **dates).toPandas())
+
+
+@pytest.mark.parametrize("job", ["profit_by_category", "monthly_pnl", "dashboard_kpis"])
+def test_overviews_of_a_posted_ledger(spark, small_dir, posted, job):
+    report = getattr(ledger_jobs, job)
+    assert_same_rows(report(spark, posted).toPandas(), report(spark, small_dir).toPandas())
+
+
+def test_date_range_reaches_the_scan_of_a_posted_ledger(spark, posted, capsys):
+    ledger_jobs.pnl_summary(spark, posted, start="2024-03-05", end="2024-06-30").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(sale_date,2024-03-05)" in plan and "LessThanOrEqual(sale_date,2024-06-30)" in plan
+    assert "SortMergeJoin" not in plan and "Python" not in plan and "InPandas" not in plan

@@ -167,3 +167,22 @@ def test_busy_unknown_product_keeps_every_request(spark, small_dir):
     decided = {r.seq: r.reason for r in p.decided.collect()}
     assert set(decided) == set(range(10))
     assert {decided[k] for k in range(9)} == {"unknown_product"}
+
+
+def test_busy_products_read_each_request_a_few_times(spark):
+    """The plan for busy products stores what it needs more than once."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    # Invented requests, each twice, of 1 to 5 units for a stock of 19.
+    rows = [(k, 1, "2024-02-10", 1 + k % 5, 100.0, 0.0) for k in range(1, 201)]
+    requests = _requests(spark, rows + rows)
+    p = post_sales(_ledger(spark), requests.mapInPandas(counted, requests.schema), hot_threshold=10, rows_per_chunk=20)
+    accepted = {r.seq: r.available for r in p.admission.where("accepted").collect()}
+    assert accepted == {1: 19, 2: 17, 3: 14, 4: 10, 5: 5, 6: 4, 10: 2, 15: 1}
+    assert sum(r.units_taken for r in p.allocations.collect()) == 19
+    assert read.value <= 4 * 400

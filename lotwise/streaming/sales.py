@@ -27,7 +27,7 @@ from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, Lo
 
 from lotwise.operators.posting import post_sales
 from lotwise.operators.validate import validate_sales
-from lotwise.session import materialize
+from lotwise.session import stored
 from lotwise.sources.ledger import Ledger
 from lotwise.sources.schemas import SALES, TABLES
 from lotwise.streaming.common import batch_writer, read_sink
@@ -87,13 +87,14 @@ def posting_stream(spark: SparkSession, requests: DataFrame, ledger: Ledger, sin
         def before(name: str, schema) -> DataFrame:
             return read_sink(spark, sinks[name], schema).where(F.col("batch") < batch_id)
 
-        new = materialize(batch.withColumn("product", _product()))
+        new = stored(batch.withColumn("product", _product()), "landed")
         last = before("products", "product long, last_seq long, batch int").groupBy("product").agg(F.max("last_seq").alias("last_seq"))
         named = new.groupBy("product").agg(F.min("seq").alias("first"), F.max("seq").alias("highest"))
-        touched = materialize(
+        touched = stored(
             named.join(last, "product", "left").select(
                 "product", F.coalesce(F.col("first") < F.col("last_seq"), F.lit(False)).alias("again"), F.greatest("highest", "last_seq").alias("last_seq")
-            )
+            ),
+            "touched",
         )
         landed = before("requests", log_schema).drop("batch").join(touched.where("again"), "product", "left_semi")
         left = before("lots", "id long, remaining_qty long, batch int").groupBy("id").agg(F.max_by("remaining_qty", "batch").alias("left"))
@@ -102,11 +103,11 @@ def posting_stream(spark: SparkSession, requests: DataFrame, ledger: Ledger, sin
         lots_now = lots.withColumn("product", _product()).join(touched, "product").join(left, "id", "left").withColumn("remaining_qty", units)
         products = ledger.products.join(touched, F.col("id") == F.col("product"), "left_semi")
         posting = post_sales(
-            ledger.replace(products=products, purchase_batches=materialize(lots_now.select(lots.columns))),
+            ledger.replace(products=products, purchase_batches=stored(lots_now.select(lots.columns), "lots")),
             new.unionByName(landed.select(new.columns)).drop("product"),
             materialize_fold=True,
-        )
-        status = materialize(posting.status)
+        ).with_stored_allocations()
+        status = stored(posting.status, "status")
         sales = posting.sales.join(status.select(F.col("seq").alias("id"), "cogs"), "id")
         # Earlier totals of products that are posted again count as nothing, but are still replaced.
         earlier = _newest(before("totals", f"{TOTALS}, batch int"), "product_id").join(touched, F.col("product_id") == F.col("product"))

@@ -186,3 +186,13 @@ def test_busy_products_read_each_request_a_few_times(spark):
     assert accepted == {1: 19, 2: 17, 3: 14, 4: 10, 5: 5, 6: 4, 10: 2, 15: 1}
     assert sum(r.units_taken for r in p.allocations.collect()) == 19
     assert read.value <= 4 * 400
+
+
+def test_stored_allocations_are_read_and_not_worked_out_again(spark, capsys):
+    p = post_sales(_ledger(spark), _requests(spark))
+    kept = p.with_stored_allocations()
+    capsys.readouterr()
+    kept.allocations.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan parquet" in plan and "Window" not in plan
+    assert sorted(kept.allocations.collect()) == sorted(p.allocations.collect())

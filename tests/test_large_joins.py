@@ -3,6 +3,8 @@
 import datetime as dt
 
 from lotwise.operators import sale_changes
+from lotwise.operators.prefix import chunked_running_sum
+from lotwise.operators.ranges import bucket_width, overlap_join
 from lotwise.operators.replay import opening_lots, rows_in_order
 from lotwise.operators.sale_changes import apply_sale_changes
 from lotwise.sources.ledger import empty_table
@@ -62,3 +64,19 @@ def test_posted_sales_are_not_broadcast_and_allocations_are_read_once(spark, cap
     assert [(r.status, r.units_returned, r.cogs_reversed) for r in outcomes] == [("voided", 2, 6.0)]
     assert read.value == 1
     assert "BroadcastHashJoin [sale_seq" not in plans["sale-changes"]
+
+
+def test_offsets_of_running_sums_are_not_broadcast(spark, capsys):
+    rows = spark.range(3).selectExpr("id div 2 as product", "id % 2 as chunk", "id as seq", "5 + id as units")
+    summed = chunked_running_sum(rows, "product", "chunk", ["seq"], "units", "so_far")
+    assert "BroadcastHashJoin" not in _plan(summed, capsys)
+    assert sorted((r.seq, r.so_far) for r in summed.collect()) == [(0, 5), (1, 11), (2, 7)]
+
+
+def test_lots_are_not_broadcast_to_find_those_that_a_sale_took(spark, capsys):
+    sales = spark.range(2).selectExpr("1L as product", "10 + id as sale", "3 * id as lo", "3 + 6 * id as hi")
+    lots = spark.range(2).selectExpr("1L as product", "7 + id as lot", "5 * id as lo", "5 + 4 * id as hi")
+    pairs = overlap_join(sales, lots, "product", bucket_width(lots, "product"))
+    plan = _plan(pairs, capsys)
+    assert "SortMergeJoin [product" in plan and "_bucket" in plan.split("SortMergeJoin [product", 1)[1].split("\n", 1)[0]
+    assert sorted((r.sale, r.lot, r.overlap) for r in pairs.collect()) == [(10, 7, 3), (11, 7, 2), (11, 8, 4)]

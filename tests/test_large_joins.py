@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from lotwise.operators import sale_changes
 from lotwise.operators.prefix import chunked_running_sum
 from lotwise.operators.ranges import bucket_width, overlap_join
-from lotwise.operators.replay import opening_lots, rows_in_order
+from lotwise.operators.replay import REPLAYED, Replay, opening_lots, rows_in_order
 from lotwise.operators.sale_changes import apply_sale_changes
 from lotwise.sources.ledger import empty_table
 from lotwise.streaming.changes import _allocations
@@ -80,3 +82,11 @@ def test_lots_are_not_broadcast_to_find_those_that_a_sale_took(spark, capsys):
     plan = _plan(pairs, capsys)
     assert "SortMergeJoin [product" in plan and "_bucket" in plan.split("SortMergeJoin [product", 1)[1].split("\n", 1)[0]
     assert sorted((r.sale, r.lot, r.overlap) for r in pairs.collect()) == [(10, 7, 3), (11, 7, 2), (11, 8, 4)]
+
+
+def test_lots_and_sales_of_the_books_are_not_broadcast(spark, capsys):
+    rows = spark.range(1).select(*(F.col("id").cast(f.dataType).alias(f.name) for f in REPLAYED))
+    books = Replay(rows, *(empty_table(spark, name) for name in ("purchase_batches", "lot_changes", "sale_requests", "sale_changes")))
+    for table in (books.lots, books.sales):
+        plan = _plan(table, capsys)
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan

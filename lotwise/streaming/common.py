@@ -40,18 +40,33 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
+def batch_path(sink: str, batch_id: int) -> str:
+    """Where a sink keeps the rows of one micro-batch."""
+    return os.path.join(sink, f"batch={batch_id}")
+
+
+def kept_in(sink: str, batch_id: int, df: DataFrame) -> DataFrame:
+    """Write what a micro-batch adds to ``sink`` and read it back, for outputs that other outputs are built from.
+
+    A replayed batch replaces its own earlier attempt.
+    """
+    path = batch_path(sink, batch_id)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def batch_writer(sinks: dict[str, str], build):
     """A ``foreachBatch`` function writing each output of ``build`` to its sink.
 
     ``build(batch_df, batch_id)`` returns a dict of DataFrames keyed like
-    ``sinks``; each is written to ``<sink>/batch=<id>`` with overwrite, so
+    ``sinks``, without those it wrote itself with :func:`kept_in`; each is written to ``<sink>/batch=<id>`` with overwrite, so
     a replayed batch replaces its own earlier attempt.
     """
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
         outputs = build(batch_df, batch_id)
         for key, df in outputs.items():
-            df.write.mode("overwrite").parquet(os.path.join(sinks[key], f"batch={batch_id}"))
+            df.write.mode("overwrite").parquet(batch_path(sinks[key], batch_id))
 
     return write
 

@@ -20,6 +20,7 @@ that the micro-batch names.  Readers keep the newest outcome of each request.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from lotwise.operators.validate import validate_sales
 from lotwise.session import stored
 from lotwise.sources.ledger import Ledger
 from lotwise.sources.schemas import SALES, TABLES
-from lotwise.streaming.common import batch_writer, read_sink
+from lotwise.streaming.common import batch_writer, kept_in, read_sink
 
 _BATCH = StructField("batch", IntegerType())
 STATUS = "seq long, status string, reason string, available long, lots_used long, cogs double"
@@ -87,7 +88,10 @@ def posting_stream(spark: SparkSession, requests: DataFrame, ledger: Ledger, sin
         def before(name: str, schema) -> DataFrame:
             return read_sink(spark, sinks[name], schema).where(F.col("batch") < batch_id)
 
-        new = stored(batch.withColumn("product", _product()), "landed")
+        def kept(name: str, rows: DataFrame) -> DataFrame:
+            return kept_in(sinks[name], batch_id, rows)
+
+        new = kept("requests", batch.withColumn("product", _product()))
         last = before("products", "product long, last_seq long, batch int").groupBy("product").agg(F.max("last_seq").alias("last_seq"))
         named = new.groupBy("product").agg(F.min("seq").alias("first"), F.max("seq").alias("highest"))
         touched = stored(
@@ -106,8 +110,9 @@ def posting_stream(spark: SparkSession, requests: DataFrame, ledger: Ledger, sin
             ledger.replace(products=products, purchase_batches=stored(lots_now.select(lots.columns), "lots")),
             new.unionByName(landed.select(new.columns)).drop("product"),
             materialize_fold=True,
-        ).with_stored_allocations()
-        status = stored(posting.status, "status")
+        )
+        posting = replace(posting, allocation_rows=kept("allocations", posting.allocations))
+        status = kept("status", posting.status)
         sales = posting.sales.join(status.select(F.col("seq").alias("id"), "cogs"), "id")
         # Earlier totals of products that are posted again count as nothing, but are still replaced.
         earlier = _newest(before("totals", f"{TOTALS}, batch int"), "product_id").join(touched, F.col("product_id") == F.col("product"))
@@ -117,11 +122,8 @@ def posting_stream(spark: SparkSession, requests: DataFrame, ledger: Ledger, sin
             "cogs", F.col("delivery_cost_php").alias("delivery_costs"),
         )
         return {
-            "requests": new,
             "products": touched.select("product", "last_seq"),
             "lots": posting.lots.select("id", "remaining_qty"),
-            "status": status,
-            "allocations": posting.allocations,
             "sales": sales,
             "totals": posted_now.unionByName(earlier).groupBy("product_id").agg(*(F.sum(c).alias(c) for c in _SUMS)),
         }

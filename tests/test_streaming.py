@@ -7,11 +7,14 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from lotwise.operators import posting
 from lotwise.plans import closing_jobs as C
 from lotwise.plans import ledger_jobs as L
 from lotwise.plans import rate_jobs as R
 from lotwise.plans import sheet_jobs as SJ
 from lotwise.plans import stream_jobs as S
+from lotwise.session import stored
+from lotwise.streaming import sales
 from lotwise.streaming.sales import posted
 from tests.compare import assert_same_rows
 
@@ -142,3 +145,16 @@ def test_streamed_folder_is_read_by_uri(spark, small_dir, tmp_path):
         writer = rows.writeStream.option("checkpointLocation", str(tmp_path / out / "state")).trigger(availableNow=True)
         run_until_caught_up(writer.start(str(tmp_path / out / "rows")))
         assert spark.read.parquet(str(tmp_path / out / "rows")).count() == table.count()
+
+
+def test_outputs_of_a_micro_batch_are_stored_only_in_their_sinks(spark, small_dir, monkeypatch):
+    labels = []
+
+    def noted(df, label):
+        labels.append(label)
+        return stored(df, label)
+
+    for module in (posting, sales):
+        monkeypatch.setattr(module, "stored", noted)
+    assert S.stream_product_totals(spark, small_dir).count() > 0
+    assert "posting" in labels and not {"landed", "status", "allocations"} & set(labels)

@@ -1,13 +1,15 @@
 """Replaying all change records, against a loop that applies one record after the other."""
 
 import datetime as dt
+import sys
 from bisect import bisect_left
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 
-from lotwise.operators import closing
-from lotwise.operators.replay import replay_changes
+from lotwise.operators import closing, replay
+from lotwise.operators.replay import K_EVENT, K_LOT, K_PRODUCT, replay_changes
 from lotwise.operators.validate import validate_lots, validate_sales
 from lotwise.plans import closing_jobs, ledger_jobs, rate_jobs
 from lotwise.sources.tables import read_table
@@ -267,3 +269,25 @@ def test_books_without_change_records(spark, small_dir, tmp_path):
     assert all(r.lot_id and r.restock_cost_php is None for r in closing_jobs.restock_margin(spark, str(tmp_path)).collect())
     for job in (closing_jobs.stock_card, closing_jobs.month_end_close, closing_jobs.currency_effect):
         assert job(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_request_takes_few_steps():
+    """Requests are most of all records, and a group of linked products is worked through in order."""
+    n = 1000
+    blank = dict(comp=1, kind=K_EVENT, seq=-1, source=None, op=None, target=-1, product_id=1, day=0, qty=1, cost=2.0, vreason=None, named=False, at=5, lot=-1, created=-1, locks=0)
+    start = [blank | {"kind": K_PRODUCT}, blank | {"kind": K_LOT, "target": 7, "qty": n}]
+    requests = [blank | {"seq": i, "target": i, "source": "sale_requests", "op": "request"} for i in range(n)]
+    steps = 0
+
+    def count(frame, event, _):
+        nonlocal steps
+        steps += event == "call" and frame.f_code.co_filename == replay.__file__
+
+    before = sys.getprofile()
+    sys.setprofile(count)
+    try:
+        rows = pd.concat(replay._replay_fold(iter([pd.DataFrame(start + requests)])))
+    finally:
+        sys.setprofile(before)
+    assert rows.groupby("row").size().to_dict() == {"outcome": n, "sale": n, "allocation": n, "lot": 1}
+    assert steps < 3 * n

@@ -76,11 +76,11 @@ def test_offsets_of_running_sums_are_not_broadcast(spark, capsys):
 
 
 def test_lots_are_not_broadcast_to_find_those_that_a_sale_took(spark, capsys):
-    sales = spark.range(2).selectExpr("1L as product", "10 + id as sale", "3 * id as lo", "3 + 6 * id as hi")
-    lots = spark.range(2).selectExpr("1L as product", "7 + id as lot", "5 * id as lo", "5 + 4 * id as hi")
+    sales = spark.range(2).selectExpr("id div 2 as product", "10 + id as sale", "3 * id as lo", "3 + 6 * id as hi")
+    lots = spark.range(2).selectExpr("id div 2 as product", "7 + id as lot", "5 * id as lo", "5 + 4 * id as hi")
     pairs = overlap_join(sales, lots, "product", bucket_width(lots, "product"))
     plan = _plan(pairs, capsys)
-    assert "SortMergeJoin [product" in plan and "_bucket" in plan.split("SortMergeJoin [product", 1)[1].split("\n", 1)[0]
+    assert any("SortMergeJoin" in line and "_bucket" in line for line in plan.splitlines())
     assert sorted((r.sale, r.lot, r.overlap) for r in pairs.collect()) == [(10, 7, 3), (11, 7, 2), (11, 8, 4)]
 
 

@@ -7,11 +7,13 @@ from collections import defaultdict
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from lotwise.operators import closing, replay
 from lotwise.operators.replay import K_EVENT, K_LOT, K_PRODUCT, replay_changes
 from lotwise.operators.validate import validate_lots, validate_sales
 from lotwise.plans import closing_jobs, ledger_jobs, rate_jobs
+from lotwise.session import stored
 from lotwise.sources.tables import read_table
 from tests.test_catalogue_order import expected as catalogue_outcomes
 
@@ -271,6 +273,33 @@ def test_books_without_change_records(spark, small_dir, tmp_path):
         assert job(spark, str(tmp_path)).isEmpty()
 
 
+def test_gathered_requests_replay_as_single_ones(spark, odd_dir):
+    """With stock that runs out, refused requests, and changes of lots and sales in between."""
+    products, lots, *changes = (read_table(spark, odd_dir, n) for n in TABLES)
+    scarce = lots.withColumn("remaining_qty", F.col("remaining_qty") % 7)
+    for opening in (lots, scarce):
+        rows = stored(replay.rows_in_order(products, replay.opening_lots(opening), None, *changes), "rows")
+        exact = [c for c in replay.REPLAYED.names if c != "cogs"]
+        one, many = (replay.fold_rows(rows, True, large_group=n, requests_per_row=40).select(*exact, F.round("cogs", 4)) for n in (10**9, 0))
+        assert "insufficient_stock" in {r.reason for r in one.select("reason").distinct().collect()}
+        assert one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()
+
+
+def test_a_large_group_hands_on_runs_of_requests():
+    """The fold of a group goes through its records in order, so requests are not to pass through it one by one."""
+    n = 1000
+    requests = pd.DataFrame({"comp": 1, "product_id": 1, "part": 0, "seq": range(n), "at": 5, "qty": 1})
+    gathered = pd.concat(replay._gather(iter([requests])))
+    blank = dict.fromkeys(replay._COLS, -1) | dict(comp=1, product_id=1, source=None, op=None, cost=2.0, vreason=None, named=False, requests=None)
+    run = blank | dict(kind=K_EVENT, source="sale_requests", op=replay.MANY_REQUESTS, requests=gathered["requests"].iloc[0])
+    start = [blank | {"kind": K_PRODUCT}, blank | {"kind": K_LOT, "target": 7, "qty": n, "locks": 0}]
+    rows = pd.concat(replay._fold_to_runs(iter([pd.DataFrame([*start, run])]), False))
+    assert len(gathered) == 1 and rows.groupby("row").size().to_dict() == {"run": 1, "lot": 1}
+    assert rows.set_index("row").loc["lot", ["units", "locks"]].tolist() == [0, n]
+    settled = pd.concat(replay._settle_runs(iter([rows[rows["row"] == "run"]]), False))
+    assert settled.groupby("row").size().to_dict() == {"outcome": n, "sale": n, "allocation": n}
+
+
 def test_a_request_takes_few_steps():
     """Requests are most of all records, and a group of linked products is worked through in order."""
     n = 1000
